@@ -16,3 +16,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run inside Spark tasks (Arrow folds, stateful
+# stream handlers) are shipped to the workers by value, so the workers need no
+# copy of the package on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -69,3 +69,31 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     """Keep the first row per key in ``order`` (a deterministic dropDuplicates)."""
     w = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
+def running_by_key(df: DataFrame, key: str, order_col: str, value: Column, how: str,
+                   inclusive: bool, name: str, block: int = 1 << 20) -> DataFrame:
+    """Running max or sum of ``value`` per ``key`` in ``order_col`` order.
+
+    Rows with the same order value count together (a range frame), and the
+    current row is included only when ``inclusive``.  Each key is cut into
+    blocks of ``block`` order values: the running figure is taken inside each
+    (key, block), and the figure of all earlier blocks comes from a small
+    per-block table.  A key holding a large share of all rows is therefore
+    spread over many tasks.
+    """
+    agg = {"max": F.max, "sum": F.sum}[how]
+    d = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block))).withColumn("_v", value)
+    w = (Window.partitionBy(key, "_blk").orderBy(order_col)
+         .rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    d = d.withColumn("_in", agg("_v").over(w))
+    per_block = d.groupBy(key, "_blk").agg(agg("_v").alias("_b"))
+    earlier = Window.partitionBy(key).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_block.select(F.col(key).alias("_pk"), F.col("_blk").alias("_pb"),
+                              agg("_b").over(earlier).alias("_pre"))
+    j = d.join(prefix, (d[key] == prefix["_pk"]) & (d["_blk"] == prefix["_pb"]), "inner")
+    if how == "max":
+        combined = F.greatest(F.col("_in"), F.col("_pre"))
+    else:
+        combined = F.coalesce(F.col("_in"), F.lit(0)) + F.coalesce(F.col("_pre"), F.lit(0))
+    return j.withColumn(name, combined).drop("_blk", "_v", "_in", "_pk", "_pb", "_pre")
