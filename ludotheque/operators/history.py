@@ -61,9 +61,11 @@ def history_lines(rentals: DataFrame, lines: DataFrame, games: DataFrame, as_of:
         D.history_rank(F.col("returned_date"), F.col("due_date"), as_of).alias("_rank"))
 
 
-HISTORY_ORDER = [F.col("_rank").asc(), F.col("start_date").desc_nulls_last(),
-                 F.col("rental_id").asc(), F.col("game_id").asc(),
-                 F.col("quantity").asc_nulls_first(), F.col("returned_date").asc_nulls_first()]
+def history_order() -> list[Column]:
+    """Page order within a user."""
+    return [F.col("_rank").asc(), F.col("start_date").desc_nulls_last(),
+            F.col("rental_id").asc(), F.col("game_id").asc(),
+            F.col("quantity").asc_nulls_first(), F.col("returned_date").asc_nulls_first()]
 
 HISTORY_COLUMNS = ["user_id", "rental_id", "game_id", "name", "daily_price", "line_price",
                    "quantity", "duration_days", "start_date", "due_date", "returned_date",
@@ -75,7 +77,7 @@ def rental_history(rentals: DataFrame, lines: DataFrame, games: DataFrame, as_of
     overdue, then the rest, newest start first.  Rentals without a user form
     one group.  Each user's lines are numbered per (rank, start day), so a
     heavy renter or the user-less group is spread over many tasks."""
-    numbered = number_rows(history_lines(rentals, lines, games, as_of), HISTORY_ORDER,
+    numbered = number_rows(history_lines(rentals, lines, games, as_of), history_order(),
                            ["user_id"], ["_rank", "start_date"], name="position")
     return numbered.select(*HISTORY_COLUMNS)
 

@@ -15,12 +15,14 @@ from ludotheque.functions import dates as D
 from ludotheque.functions import text as X
 from ludotheque.schema import FLAT_FEE_PER_DAY, MAX_INVOICES_PER_RENTAL
 
-OPEN = F.col("returned_date").isNull()
+def is_open() -> Column:
+    """A line is open while it has no return date."""
+    return F.col("returned_date").isNull()
 
 
 def distinct_open_lines(lines: DataFrame) -> DataFrame:
     """Open lines, each exact repeated row once."""
-    return lines.filter(OPEN).distinct()
+    return lines.filter(is_open()).distinct()
 
 
 def open_units_by_user(rentals: DataFrame, lines: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def late_fee_rental(lines: DataFrame, per_day: float = FLAT_FEE_PER_DAY) -> Data
     positive, else null."""
     per_rental = lines.groupBy("rental_id").agg(
         F.max(_lateness()).cast("int").alias("max_days_late"),
-        F.count_if(OPEN).alias("_open"))
+        F.count_if(is_open()).alias("_open"))
     worst = F.col("max_days_late")
     return (per_rental.filter(F.col("_open") == 0)
             .select("rental_id", "max_days_late",
@@ -85,7 +87,7 @@ def late_fee_rental(lines: DataFrame, per_day: float = FLAT_FEE_PER_DAY) -> Data
 
 def same_day_rental(rentals: DataFrame, lines: DataFrame, day: Column) -> DataFrame:
     """Per user, the lowest rental with an open line started on ``day``."""
-    started = (lines.filter(OPEN & (F.col("start_date") == day))
+    started = (lines.filter(is_open() & (F.col("start_date") == day))
                .select("rental_id").distinct())
     return (started.join(rentals.filter(F.col("user_id").isNotNull()), "rental_id")
             .groupBy("user_id").agg(F.min("rental_id").alias("rental_id")))
@@ -111,7 +113,7 @@ def owned_units(games: DataFrame, lines: DataFrame) -> DataFrame:
 
 def overdue_report(users: DataFrame, rentals: DataFrame, lines: DataFrame, as_of: Column) -> DataFrame:
     """Per user, overdue lines on ``as_of`` with days late and both fees."""
-    overdue = lines.filter(OPEN & (F.col("due_date") < as_of)).distinct()
+    overdue = lines.filter(is_open() & (F.col("due_date") < as_of)).distinct()
     late = F.datediff(as_of, F.col("due_date"))
     per_rental = overdue.groupBy("rental_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"),

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ludotheque.functions import dates as D
 from ludotheque.functions import text as X
 from ludotheque.operators.ids import assign_ids, next_id
-from ludotheque.operators.rentals import OPEN, distinct_open_lines
+from ludotheque.operators.rentals import distinct_open_lines, is_open
 from ludotheque.schema import BANKS, MAX_INVOICES_PER_RENTAL
 
 
@@ -169,8 +169,8 @@ def invoice_rentals(rentals: DataFrame, lines: DataFrame, invoices: DataFrame, a
     The lines are read once with one conditional aggregate."""
     d = lines.distinct()
     per_rental = d.groupBy("rental_id").agg(
-        F.count_if(OPEN).alias("_open"),
-        F.sum(F.when(OPEN, F.col("line_price"))).alias("_open_amount"),
+        F.count_if(is_open()).alias("_open"),
+        F.sum(F.when(is_open(), F.col("line_price"))).alias("_open_amount"),
         F.max(F.datediff("returned_date", "due_date")).alias("_worst"))
     counts = invoices.groupBy("rental_id").agg(F.count(F.lit(1)).alias("_inv"))
     j = (rentals.select("rental_id").join(per_rental, "rental_id", "left")
@@ -239,7 +239,7 @@ def return_lines(lines: DataFrame, games: DataFrame, invoices: DataFrame,
     accepted = decided.filter(F.col("outcome") == "ACCEPTED")
     closing = accepted.select("rental_id", "game_id", F.col("today").alias("_closed_on"))
     new_lines = (lines.join(closing, ["rental_id", "game_id"], "left")
-                 .withColumn("returned_date", F.when(OPEN & F.col("_closed_on").isNotNull(),
+                 .withColumn("returned_date", F.when(is_open() & F.col("_closed_on").isNotNull(),
                                                      F.col("_closed_on"))
                              .otherwise(F.col("returned_date")))
                  .drop("_closed_on"))

@@ -89,3 +89,79 @@ def cart_sessions(events):
         s["n"] += 1
         s["units"] = r["units_after"]
     return sessions
+
+
+def rent_serial(users, games, rentals, lines, invoices, requests, cap=5, days=2, max_inv=2):
+    """Requests handled one at a time in (o1, o2) order, straight from the
+    rules.  requests: dicts with o1, o2, user_id, game_id, quantity, today and
+    optional pre_code, post_code, strict_stock.  Returns {(o1, o2): (outcome,
+    line_price, invoice_amount)}."""
+    import datetime as dt
+
+    active = {u["user_id"]: u["is_active"] for u in users}
+    stock = {g["game_id"]: g["stock"] for g in games}
+    price = {g["game_id"]: g["daily_price"] for g in games}
+    owner = {r["rental_id"]: r["user_id"] for r in rentals}
+    distinct = {tuple(sorted(l.items())) for l in lines}
+    lines = [dict(t) for t in distinct]
+    n_inv = defaultdict(int)
+    for i in invoices:
+        n_inv[i["rental_id"]] += 1
+    next_rental = max([r["rental_id"] for r in rentals] + [0]) + 1
+    out = {}
+    for r in sorted(requests, key=lambda r: (r["o1"], r["o2"])):
+        u, g, q, today = r["user_id"], r["game_id"], r["quantity"], r["today"]
+        mine = [l for l in lines if l["rental_id"] in owner and u is not None
+                and owner[l["rental_id"]] == u]
+        held = sum(l["quantity"] or 0 for l in mine if l["returned_date"] is None)
+        same_day = sorted({l["rental_id"] for l in mine
+                           if l["returned_date"] is None and l["start_date"] == today})
+        sd = same_day[0] if same_day else None
+        st = stock.get(g)
+        strict = r.get("strict_stock", False)
+        stock_ok = (st is not None and st >= 1 and (q is None or st >= q)) if strict else (
+            st is None or q is None or st >= q)
+        code = None
+        if r.get("pre_code"):
+            code = r["pre_code"]
+        elif strict and not stock_ok:
+            code = "OUT_OF_STOCK"
+        elif r.get("post_code"):
+            code = r["post_code"]
+        elif q is None or q < 1:
+            code = "INVALID_QUANTITY"
+        elif active.get(u) is False:
+            code = "NOT_MEMBER"
+        elif q + held > cap:
+            code = "OVER_LIMIT"
+        elif not stock_ok:
+            code = "INSUFFICIENT_STOCK"
+        elif sd is None and active.get(u) is not True:
+            code = "INACTIVE_USER"
+        elif g not in stock:
+            code = "UNKNOWN_GAME"
+        elif sd is not None and any(l["rental_id"] == sd and l["game_id"] == g for l in lines):
+            code = "DUPLICATE_LINE"
+        lp = amount = None
+        if code is None:
+            if sd is None:
+                sd = next_rental
+                next_rental += 1
+                owner[sd] = u
+            lp = None if price[g] is None else price[g] * float(q) * float(days)
+            lines.append({"rental_id": sd, "game_id": g, "quantity": q, "duration_days": days,
+                          "line_price": lp, "start_date": today,
+                          "due_date": today + dt.timedelta(days=days), "returned_date": None})
+            if st is not None:
+                stock[g] = st - q
+            if n_inv[sd] >= max_inv:
+                code = "ACCEPTED_NO_INVOICE"
+            else:
+                n_inv[sd] += 1
+                prices = [l["line_price"] for l in lines
+                          if l["rental_id"] == sd and l["returned_date"] is None
+                          and l["line_price"] is not None]
+                amount = sum(prices) if prices else None
+                code = "ACCEPTED"
+        out[(r["o1"], r["o2"])] = (code, lp, amount)
+    return out
