@@ -219,6 +219,74 @@ def with_segments(events: DataFrame) -> DataFrame:
     return seg.withColumn("segment", F.coalesce(F.col("segment"), F.lit(_NO_SEGMENT)))
 
 
+class CartState:
+    """One cart's contents: game_id -> [quantity, limit, name, price]."""
+
+    __slots__ = ("items", "units", "cap")
+
+    def __init__(self, cap: int = MAX_CART_UNITS, items: dict | None = None):
+        self.items = items if items is not None else {}
+        self.units = sum(v[0] for v in self.items.values())
+        self.cap = cap
+
+    def total(self) -> float:
+        return sum((v[3] or 0.0) * v[0] if v[3] is not None else 0.0 for v in self.items.values())
+
+    def apply(self, action, gid, name, price, stock) -> dict:
+        """Apply one normalised action; return the per-event results."""
+        items = self.items
+        row: dict = {}
+        if action == "add":
+            it = items.get(gid)
+            if name is None:
+                row["outcome"] = "UNKNOWN_GAME"
+            elif stock is None or stock <= 0:
+                row["outcome"] = "OUT_OF_STOCK"
+            elif self.units >= self.cap:
+                row["outcome"] = "CART_FULL"
+            elif it is not None and it[0] >= stock:
+                row["outcome"] = "STOCK_REACHED"
+            else:
+                row["outcome"] = "ACCEPTED"
+                if it is None:
+                    items[gid] = [1, stock, name, price]
+                else:
+                    it[0] += 1
+                self.units += 1
+            it = items.get(gid)
+            row["quantity_after"] = 0 if it is None else it[0]
+        elif action == "increment" or action == "decrement":
+            it = items.get(gid)
+            applied = False
+            if it is not None:
+                if action == "increment":
+                    if self.units < self.cap and it[0] < it[1]:
+                        it[0] += 1
+                        self.units += 1
+                        applied = True
+                else:
+                    it[0] -= 1
+                    self.units -= 1
+                    applied = True
+                    if it[0] <= 0:
+                        del items[gid]
+            it = items.get(gid)
+            row["applied"] = applied
+            row["quantity_after"] = 0 if it is None else it[0]
+        elif action == "remove":
+            it = items.pop(gid, None)
+            removed = 0 if it is None else it[0]
+            self.units -= removed
+            row["removed_units"] = removed
+        elif action in RESET_ACTIONS:
+            row["items_cleared"] = len(items)
+            row["units_cleared"] = self.units
+            items.clear()
+            self.units = 0
+        row["units_after"] = self.units
+        return row
+
+
 def _fold_batches(batches, cap: int):
     """Replay sorted (cart, segment, seq) rows; yields Arrow batches of
     FOLD_SCHEMA rows: one 'event' row per distinct seq and one 'item' row per
@@ -226,13 +294,14 @@ def _fold_batches(batches, cap: int):
     out = {f.name: [] for f in FOLD_SCHEMA.fields}
     keys = list(out)
 
-    def emit(**row):
+    def emit(row):
         for k in keys:
             out[k].append(row.get(k))
 
-    def flush_items(cart, items):
-        for gid, (qty, _limit, name, price) in items.items():
-            emit(kind="item", cart_id=cart, game_id=gid, name=name, price=price, quantity=qty)
+    def flush_items(cart, state):
+        for gid, (qty, _limit, name, price) in state.items.items():
+            emit({"kind": "item", "cart_id": cart, "game_id": gid, "name": name, "price": price,
+                  "quantity": qty})
 
     def drain():
         batch = pa.RecordBatch.from_pydict(out, schema=_ARROW_SCHEMA)
@@ -240,10 +309,7 @@ def _fold_batches(batches, cap: int):
             out[k] = []
         return batch
 
-    cur = None
-    items: dict = {}
-    units = 0
-    last_seq = None
+    cur, state, last_seq = None, None, None
     for batch in batches:
         cols = {n: batch.column(n).to_pylist() for n in
                 ("seq", "cart_id", "segment", "game_id", "name", "price", "stock", "action")}
@@ -251,66 +317,19 @@ def _fold_batches(batches, cap: int):
             cart, seg, seq = cols["cart_id"][i], cols["segment"][i], cols["seq"][i]
             if (cart, seg) != cur:
                 if cur is not None:
-                    flush_items(cur[0], items)
-                cur, items, units, last_seq = (cart, seg), {}, 0, None
+                    flush_items(cur[0], state)
+                cur, state, last_seq = (cart, seg), CartState(cap), None
             if seq == last_seq:
                 continue
             last_seq = seq
             action, gid = cols["action"][i], cols["game_id"][i]
-            row = {"kind": "event", "seq": seq, "cart_id": cart, "game_id": gid, "action": action}
-            if action == "add":
-                stock = cols["stock"][i]
-                it = items.get(gid)
-                if cols["name"][i] is None:
-                    row["outcome"] = "UNKNOWN_GAME"
-                elif stock is None or stock <= 0:
-                    row["outcome"] = "OUT_OF_STOCK"
-                elif units >= cap:
-                    row["outcome"] = "CART_FULL"
-                elif it is not None and it[0] >= stock:
-                    row["outcome"] = "STOCK_REACHED"
-                else:
-                    row["outcome"] = "ACCEPTED"
-                    if it is None:
-                        items[gid] = [1, stock, cols["name"][i], cols["price"][i]]
-                    else:
-                        it[0] += 1
-                    units += 1
-                it = items.get(gid)
-                row["quantity_after"] = 0 if it is None else it[0]
-            elif action == "increment" or action == "decrement":
-                it = items.get(gid)
-                applied = False
-                if it is not None:
-                    if action == "increment":
-                        if units < cap and it[0] < it[1]:
-                            it[0] += 1
-                            units += 1
-                            applied = True
-                    else:
-                        it[0] -= 1
-                        units -= 1
-                        applied = True
-                        if it[0] <= 0:
-                            del items[gid]
-                it = items.get(gid)
-                row["applied"] = applied
-                row["quantity_after"] = 0 if it is None else it[0]
-            elif action == "remove":
-                it = items.pop(gid, None)
-                removed = 0 if it is None else it[0]
-                units -= removed
-                row["removed_units"] = removed
-            elif action in RESET_ACTIONS:
-                row["items_cleared"] = len(items)
-                row["units_cleared"] = units
-                items, units = {}, 0
-            row["units_after"] = units
-            emit(**row)
+            row = state.apply(action, gid, cols["name"][i], cols["price"][i], cols["stock"][i])
+            row.update(kind="event", seq=seq, cart_id=cart, game_id=gid, action=action)
+            emit(row)
         if len(out["kind"]) >= 8192:
             yield drain()
     if cur is not None:
-        flush_items(cur[0], items)
+        flush_items(cur[0], state)
     if out["kind"]:
         yield drain()
 
