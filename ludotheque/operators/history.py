@@ -62,10 +62,13 @@ def history_lines(rentals: DataFrame, lines: DataFrame, games: DataFrame, as_of:
 
 
 def history_order() -> list[Column]:
-    """Page order within a user."""
+    """Page order within a user.  Rows equal on the page's keys are ordered
+    by their remaining columns, so numbering is deterministic."""
     return [F.col("_rank").asc(), F.col("start_date").desc_nulls_last(),
             F.col("rental_id").asc(), F.col("game_id").asc(),
-            F.col("quantity").asc_nulls_first(), F.col("returned_date").asc_nulls_first()]
+            F.col("quantity").asc_nulls_first(), F.col("returned_date").asc_nulls_first(),
+            F.col("due_date").asc_nulls_first(), F.col("duration_days").asc_nulls_first(),
+            F.col("line_price").asc_nulls_first()]
 
 HISTORY_COLUMNS = ["user_id", "rental_id", "game_id", "name", "daily_price", "line_price",
                    "quantity", "duration_days", "start_date", "due_date", "returned_date",

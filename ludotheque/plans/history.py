@@ -90,7 +90,8 @@ RENTAL_HISTORY_SQL = f"""
 SELECT user_id, rental_id, game_id, name, daily_price, line_price, quantity, duration_days,
        start_date, due_date, returned_date, status,
        row_number() OVER (PARTITION BY user_id ORDER BY rnk, start_date DESC NULLS LAST,
-           rental_id, game_id, quantity NULLS FIRST, returned_date NULLS FIRST) AS position
+           rental_id, game_id, quantity NULLS FIRST, returned_date NULLS FIRST,
+           due_date NULLS FIRST, duration_days NULLS FIRST, line_price NULLS FIRST) AS position
 FROM ({_HISTORY_BASE_SQL}) h
 """
 
