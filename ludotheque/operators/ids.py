@@ -26,24 +26,27 @@ def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (
     directions; rows are numbered inside each (group, split) and shifted by
     the count of the group's rows in earlier splits.  Rows that tie on every
     order key get distinct numbers in arbitrary order.
+
+    The (group, split) key is one struct column (struct equality treats nulls
+    as equal), so the numbering window and the join back to the offsets share
+    one shuffle of the rows; the per-split counts come from the numbered rows.
     """
     group, split = list(group), list(split)
     order = list(order)
     if not split:
         w = Window.partitionBy(*group).orderBy(*order)
         return df.withColumn(name, (F.row_number().over(w) + F.lit(start - 1)).cast("long"))
-    keys = group + split
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(*group).orderBy(*order[:len(split)]).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    local = Window.partitionBy(*keys).orderBy(*order[len(split):] or [F.lit(1)])
-    numbered = df.withColumn("_local", F.row_number().over(local))
-    cond = [numbered[k].eqNullSafe(offsets[f"_k_{k}"]) for k in keys]
-    out = numbered.join(offsets, cond, "inner")
+    keyed = df.withColumn("_key", F.struct(*[F.col(k) for k in group + split]))
+    local = Window.partitionBy("_key").orderBy(*order[len(split):] or [F.lit(1)])
+    numbered = keyed.withColumn("_local", F.row_number().over(local))
+    counts = (numbered.groupBy("_key").agg(F.max("_local").alias("_n"))
+              .select("_key", "_key.*", "_n"))
+    before = Window.partitionBy(*group).orderBy(*order[:len(split)]) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_key", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    out = numbered.join(offsets, "_key", "inner")
     return (out.withColumn(name, (F.col("_off") + F.col("_local") + F.lit(start - 1)).cast("long"))
-            .drop("_local", "_off", *[f"_k_{k}" for k in keys]))
+            .drop("_key", "_local", "_off"))
 
 
 def assign_ids(rows: DataFrame, order_col: str, name: str, first_id: int,
