@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from ludotheque.functions import text as X
 from ludotheque.schema import BANKS, CATEGORIES, SHOP_TABLES
-from ludotheque.session import checkpoint_dir
 from ludotheque.sources.tables import Shop
 
 # (table, key name, key columns, text columns among them)
@@ -175,57 +174,37 @@ def cascade_delete_rentals(shop: Shop) -> CascadeDelete:
 
 # ---------------------------------------------------------------- snapshot load
 
-@dataclass
-class SnapshotLoad:
-    loaded: dict[str, DataFrame]
-    quarantined: dict[str, DataFrame]  # each with a ``reason`` column
-    rows_read: dict[str, DataFrame]
-
-
-def _first_reason(*reasons: Column) -> Column:
-    return F.coalesce(*reasons)
-
-
-def load_snapshot(raw: Shop) -> SnapshotLoad:
-    """Split each table's distinct rows into loaded and quarantined ones, in
-    parent-to-child order so a quarantined parent quarantines its children."""
-    checkpoint_dir(raw.users.sparkSession)
-    loaded: dict[str, DataFrame] = {}
-    quarantined: dict[str, DataFrame] = {}
-    for t in SHOP_TABLES:
-        df = raw.table(t)
-        cols = df.columns
-        d = df.distinct()
-        v = domain_violations(t)
-        reason = F.when(F.size(v) > 0, F.concat(v[0]["rule"], F.lit(":"), v[0]["column_name"]))
-        d = d.withColumn("_domain", reason)
-        key_reasons = []
-        for i, (table, name, kcols, text_cols) in enumerate(k for k in UNIQUE_KEYS if k[0] == t):
-            flag = f"_dup{i}"
-            keys = _key_exprs(kcols, text_cols)
-            knames = [f"_k{j}" for j in range(len(kcols))]
-            counted = (d.filter(F.forall(F.array(*[F.col(c).isNotNull() for c in kcols]), lambda b: b))
-                       .select(*keys).groupBy(*knames).count().filter("count > 1")
-                       .select(*[F.col(k).alias(f"{flag}_{k}") for k in knames],
-                               F.lit(f"DUPLICATE_KEY:{name}").alias(flag)))
-            cond = None
-            for j, k in enumerate(keys):
-                c = k == F.col(f"{flag}_{knames[j]}")
-                cond = c if cond is None else cond & c
-            d = d.join(counted, cond, "left").drop(*[f"{flag}_{k}" for k in knames])
-            key_reasons.append(F.col(flag))
-        fk_reasons = []
-        for i, (child, name, col, parent, pcol) in enumerate(f for f in FOREIGN_KEYS if f[0] == t):
-            flag = f"_fk{i}"
-            parents = loaded[parent].select(F.col(pcol).alias(f"{flag}_p")).distinct()
-            d = (d.join(parents, F.col(col) == F.col(f"{flag}_p"), "left")
-                 .withColumn(flag, F.when(F.col(col).isNotNull() & F.col(f"{flag}_p").isNull(),
-                                          F.lit(f"FOREIGN_KEY:{name}")))
-                 .drop(f"{flag}_p"))
-            fk_reasons.append(F.col(flag))
-        d = d.withColumn("reason", _first_reason(F.col("_domain"), *key_reasons, *fk_reasons))
-        d = d.checkpoint()
-        loaded[t] = d.filter(F.col("reason").isNull()).select(*cols)
-        quarantined[t] = d.filter(F.col("reason").isNotNull()).select(*cols, "reason")
-    rows_read = {t: raw.table(t) for t in SHOP_TABLES}
-    return SnapshotLoad(loaded, quarantined, rows_read)
+def classify_rows(table: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Distinct rows of ``table`` with ``reason``: null for a row the shop's
+    database would accept, else the first rule it breaks (a domain rule, a
+    key value shared with another distinct row, or a reference to a parent
+    row missing from ``parents``, the already loaded parent tables)."""
+    cols = rows.columns
+    d = rows.distinct()
+    v = domain_violations(table)
+    d = d.withColumn("_domain", F.when(F.size(v) > 0, F.concat(v[0]["rule"], F.lit(":"),
+                                                                v[0]["column_name"])))
+    reasons = [F.col("_domain")]
+    for i, (_t, name, kcols, text_cols) in enumerate(k for k in UNIQUE_KEYS if k[0] == table):
+        flag = f"_dup{i}"
+        keys = _key_exprs(kcols, text_cols)
+        knames = [f"_k{j}" for j in range(len(kcols))]
+        shared = (d.filter(F.forall(F.array(*[F.col(c).isNotNull() for c in kcols]), lambda b: b))
+                  .select(*keys).groupBy(*knames).count().filter("count > 1")
+                  .select(*[F.col(k).alias(f"{flag}_{k}") for k in knames],
+                          F.lit(f"DUPLICATE_KEY:{name}").alias(flag)))
+        cond = None
+        for j, k in enumerate(keys):
+            c = k == F.col(f"{flag}_{knames[j]}")
+            cond = c if cond is None else cond & c
+        d = d.join(shared, cond, "left").drop(*[f"{flag}_{k}" for k in knames])
+        reasons.append(F.col(flag))
+    for i, (_c, name, col, parent, pcol) in enumerate(f for f in FOREIGN_KEYS if f[0] == table):
+        flag = f"_fk{i}"
+        keys = parents[parent].select(F.col(pcol).alias(f"{flag}_p")).distinct()
+        d = (d.join(keys, F.col(col) == F.col(f"{flag}_p"), "left")
+             .withColumn(flag, F.when(F.col(col).isNotNull() & F.col(f"{flag}_p").isNull(),
+                                      F.lit(f"FOREIGN_KEY:{name}")))
+             .drop(f"{flag}_p"))
+        reasons.append(F.col(flag))
+    return d.select(*cols, F.coalesce(*reasons).alias("reason"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ludotheque.operators import quality as Q
 from ludotheque.schema import SCHEMAS, SHOP_TABLES
@@ -36,26 +37,31 @@ def write_cascade_delete(result: Q.CascadeDelete, out_dir: str) -> None:
 
 def load_shop_snapshot(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Load the six raw tables into ``target`` (a new folder under the
-    checkpoint folder by default): loaded rows under ``loaded/<table>``,
-    quarantined rows with their failed rule under ``quarantine/<table>``.
-    Each target is replaced whole, so a rerun leaves the same tables.
-    Returns the per-table counts, read back from what was written."""
+    checkpoint folder by default), parents first.  Each table is written once
+    as ``<target>/<table>`` partitioned by ``status`` (``loaded`` or
+    ``quarantined``, the latter with the failed rule in ``reason``) and
+    replaced whole, so a rerun leaves the same tables.  Children check their
+    references against the parents' loaded rows as written.  Returns the
+    per-table counts, read back from what was written."""
     target = (target or scratch_path(spark, "shop-load")).rstrip("/")
     raw = read_shop(spark, base_dir)
-    result = Q.load_snapshot(raw)
-    for t in SHOP_TABLES:
-        result.loaded[t].write.mode("overwrite").parquet(f"{target}/loaded/{t}")
-        result.quarantined[t].write.mode("overwrite").parquet(f"{target}/quarantine/{t}")
+    loaded: dict[str, DataFrame] = {}
     parts = []
     for t in SHOP_TABLES:
-        n_read = raw.table(t).agg(F.count(F.lit(1)).alias("rows_read"))
-        n_loaded = spark.read.schema(SCHEMAS[t]).parquet(f"{target}/loaded/{t}").agg(
-            F.count(F.lit(1)).alias("rows_loaded"))
-        n_quar = spark.read.parquet(f"{target}/quarantine/{t}").agg(
-            F.count(F.lit(1)).alias("rows_quarantined"))
-        parts.append(n_read.join(n_loaded, how="inner").join(n_quar, how="inner")
-                     .select(F.lit(t).alias("table_name"), "rows_read", "rows_loaded",
-                             "rows_quarantined"))
+        classified = Q.classify_rows(t, raw.table(t), loaded)
+        status = F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("quarantined"))
+        (classified.withColumn("status", status)
+         .write.mode("overwrite").partitionBy("status").parquet(f"{target}/{t}"))
+        written_schema = T.StructType(SCHEMAS[t].fields + [
+            T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())])
+        written = spark.read.schema(written_schema).parquet(f"{target}/{t}")
+        loaded[t] = written.filter(F.col("status") == "loaded").select(*SCHEMAS[t].fieldNames())
+        counts = written.groupBy().agg(
+            F.count_if(F.col("status") == "loaded").alias("rows_loaded"),
+            F.count_if(F.col("status") == "quarantined").alias("rows_quarantined"))
+        n_read = raw.table(t).groupBy().agg(F.count(F.lit(1)).alias("rows_read"))
+        parts.append(n_read.join(counts, how="inner").select(
+            F.lit(t).alias("table_name"), "rows_read", "rows_loaded", "rows_quarantined"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
