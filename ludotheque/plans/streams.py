@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ludotheque.session import scratch_path
 from ludotheque.streaming import carts as S
+from ludotheque.streaming import rentals as RS
 
 
 def cart_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
@@ -18,3 +19,15 @@ def cart_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None,
     checkpoint = checkpoint or f"{run}/stream-checkpoint"
     S.run_cart_stream(spark, base_dir, out_dir, checkpoint, file_glob="cart_events.parquet")
     return S.current_carts(spark, out_dir)
+
+
+def rental_stream(spark: SparkSession, base_dir: str, state_dir: str | None = None,
+                  checkpoint: str | None = None) -> DataFrame:
+    """Stream rent_requests and return_requests of ``base_dir`` against its
+    shop snapshot; return every command's outcome with its batch id."""
+    run = scratch_path(spark, "rental-stream")
+    state_dir = state_dir or f"{run}/state"
+    checkpoint = checkpoint or f"{run}/stream-checkpoint"
+    RS.run_rental_stream(spark, base_dir, base_dir, state_dir, checkpoint,
+                         rent_glob="rent_requests.parquet", return_glob="return_requests.parquet")
+    return RS.stream_outcomes(spark, state_dir)
