@@ -116,8 +116,9 @@ _USER_ARROW = pa.schema([("o1", pa.int64()), ("o2", pa.int64()), ("user_pass", p
 
 GAME_FOLD_SCHEMA = T.StructType([
     T.StructField("o1", T.LongType()), T.StructField("o2", T.LongType()),
-    T.StructField("stock_ok", T.BooleanType())])
-_GAME_ARROW = pa.schema([("o1", pa.int64()), ("o2", pa.int64()), ("stock_ok", pa.bool_())])
+    T.StructField("stock_ok", T.BooleanType()), T.StructField("changed", T.BooleanType())])
+_GAME_ARROW = pa.schema([("o1", pa.int64()), ("o2", pa.int64()), ("stock_ok", pa.bool_()),
+                         ("changed", pa.bool_())])
 
 
 def _code(r, stock_ok, over, inactive, dup):
@@ -211,7 +212,7 @@ def _user_fold(batches, cap: int, days: int, max_invoices: int):
 
 
 def _game_fold(batches):
-    fields = ("game_id", "o1", "o2", "quantity", "stock0", "strict_stock", "user_pass")
+    fields = ("game_id", "o1", "o2", "quantity", "stock0", "strict_stock", "user_pass", "stock_ok")
     out = {n: [] for n in _GAME_ARROW.names}
     cur, left = object(), None
     for batch in batches:
@@ -232,6 +233,7 @@ def _game_fold(batches):
             out["o1"].append(cols["o1"][i])
             out["o2"].append(cols["o2"][i])
             out["stock_ok"].append(ok)
+            out["changed"].append(ok != cols["stock_ok"][i])
         if len(out["o1"]) >= 8192:
             yield pa.RecordBatch.from_pydict(out, schema=_GAME_ARROW)
             out = {n: [] for n in _GAME_ARROW.names}
@@ -245,13 +247,16 @@ def _run_user_fold(ctx: DataFrame, stock_ok: DataFrame, cap: int, days: int, max
     return ordered.mapInArrow(lambda it: _user_fold(it, cap, days, max_inv), USER_FOLD_SCHEMA)
 
 
-def _run_game_fold(ctx: DataFrame, user_pass: DataFrame) -> DataFrame:
+def _run_game_fold(ctx: DataFrame, user_pass: DataFrame, stock_ok: DataFrame) -> DataFrame:
+    """New stock verdicts, each flagged when it differs from ``stock_ok``."""
     tracked = F.col("game_known") & F.col("stock0").isNotNull()
-    j = ctx.join(user_pass, ORDER, "left").withColumn(
-        "user_pass", F.coalesce("user_pass", F.lit(False)))
-    fixed = j.filter(~tracked).select(*ORDER, (~F.col("strict_stock")).alias("stock_ok"))
+    j = (ctx.join(user_pass, ORDER, "left").join(stock_ok, ORDER)
+         .withColumn("user_pass", F.coalesce("user_pass", F.lit(False))))
+    fixed_ok = ~F.col("strict_stock")
+    fixed = j.filter(~tracked).select(*ORDER, fixed_ok.alias("stock_ok"),
+                                      (fixed_ok != F.col("stock_ok")).alias("changed"))
     folded = (j.filter(tracked).repartition("game_id").sortWithinPartitions("game_id", "o1", "o2")
-              .select("game_id", *ORDER, "quantity", "stock0", "strict_stock", "user_pass")
+              .select("game_id", *ORDER, "quantity", "stock0", "strict_stock", "user_pass", "stock_ok")
               .mapInArrow(_game_fold, GAME_FOLD_SCHEMA))
     return folded.unionByName(fixed)
 
@@ -290,10 +295,9 @@ def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: Da
         if rounds > max_rounds:
             raise RuntimeError(f"rent admission did not settle within {max_rounds} rounds")
         passes = _run_user_fold(ctx, stock_ok, cap, days, max_invoices).select(*ORDER, "user_pass")
-        new_ok = _run_game_fold(ctx, passes).checkpoint()
-        changed = (new_ok.join(stock_ok.withColumnRenamed("stock_ok", "_prev"), ORDER)
-                   .filter(F.col("stock_ok") != F.col("_prev")).limit(1).count())
-        stock_ok = new_ok
+        new_ok = _run_game_fold(ctx, passes, stock_ok).checkpoint()
+        changed = new_ok.filter(F.col("changed")).limit(1).count()
+        stock_ok = new_ok.select(*ORDER, "stock_ok")
         if changed == 0:
             break
     decided = (_run_user_fold(ctx, stock_ok, cap, days, max_invoices)

@@ -56,12 +56,13 @@ def load_shop_snapshot(spark: SparkSession, base_dir: str, target: str | None =
             T.StructField("reason", T.StringType()), T.StructField("status", T.StringType())])
         written = spark.read.schema(written_schema).parquet(f"{target}/{t}")
         loaded[t] = written.filter(F.col("status") == "loaded").select(*SCHEMAS[t].fieldNames())
-        counts = written.groupBy().agg(
+        tagged = (raw.table(t).select(F.lit("read").alias("status"))
+                  .unionByName(written.select("status")))
+        parts.append(tagged.groupBy().agg(
+            F.count_if(F.col("status") == "read").alias("rows_read"),
             F.count_if(F.col("status") == "loaded").alias("rows_loaded"),
             F.count_if(F.col("status") == "quarantined").alias("rows_quarantined"))
-        n_read = raw.table(t).groupBy().agg(F.count(F.lit(1)).alias("rows_read"))
-        parts.append(n_read.join(counts, how="inner").select(
-            F.lit(t).alias("table_name"), "rows_read", "rows_loaded", "rows_quarantined"))
+            .select(F.lit(t).alias("table_name"), "rows_read", "rows_loaded", "rows_quarantined"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -47,28 +47,34 @@ def _apply_cart_events(key, frames, state):
         stored, last_seq = state.get
         items = {(None if k == "null" else int(k)): v for k, v in json.loads(stored).items()}
     cart = CartState(MAX_CART_UNITS, items)
-    events = pd.concat(list(frames), ignore_index=True).sort_values("seq", kind="stable")
+    frames = list(frames)
+    events = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    cols = {c: events[c].tolist() for c in ("seq", "action", "game_id", "name", "price", "stock")}
     late_seq, late_action = [], []
-    for seq, action, gid, name, price, stock in zip(
-            events["seq"].tolist(), events["action"].tolist(), events["game_id"].tolist(),
-            events["name"].tolist(), events["price"].tolist(), events["stock"].tolist()):
+    for i in sorted(range(len(cols["seq"])), key=cols["seq"].__getitem__):
+        seq, action = cols["seq"][i], cols["action"][i]
         if last_seq is not None and seq <= last_seq:
             late_seq.append(seq)
             late_action.append(action)
             continue
+        gid, stock, price = cols["game_id"][i], cols["stock"][i], cols["price"][i]
         gid = None if gid is None or gid != gid else int(gid)
         stock = None if stock is None or stock != stock else int(stock)
         price = None if price is None or price != price else float(price)
-        cart.apply(action, gid, name, price, stock)
+        cart.apply(action, gid, cols["name"][i], price, stock)
         last_seq = seq
     state.update((json.dumps({("null" if k is None else str(k)): v for k, v in cart.items.items()}),
                   last_seq))
-    rows = [{"kind": "cart", "cart_id": cart_id, "units": cart.units, "total": float(cart.total()),
-             "last_seq": last_seq, "seq": None, "action": None}]
-    rows += [{"kind": "late", "cart_id": cart_id, "units": None, "total": None, "last_seq": None,
-              "seq": s, "action": a} for s, a in zip(late_seq, late_action)]
-    yield pd.DataFrame(rows, columns=[f.name for f in OUTPUT.fields]).astype(
-        {"cart_id": "int64", "units": "Int32", "last_seq": "Int64", "seq": "Int64"})
+    n_late = len(late_seq)
+    yield pd.DataFrame({
+        "kind": ["cart"] + ["late"] * n_late,
+        "cart_id": [cart_id] * (n_late + 1),
+        "units": pd.array([cart.units] + [None] * n_late, dtype="Int32"),
+        "total": [float(cart.total())] + [None] * n_late,
+        "last_seq": pd.array([last_seq] + [None] * n_late, dtype="Int64"),
+        "seq": pd.array([None] + late_seq, dtype="Int64"),
+        "action": [None] + late_action,
+    })
 
 
 def cart_updates(events: DataFrame) -> DataFrame:
