@@ -87,11 +87,11 @@ CART_SNAPSHOT_ITEMS_SQL = """
 WITH c AS (
   SELECT seq, cart_json FROM checkouts
   WHERE cart_json IS NOT NULL AND json_valid(cart_json)
-    AND json_type(CAST(cart_json AS JSON)) = 'ARRAY'
-    AND NOT EXISTS (SELECT 1 FROM unnest(CAST(cart_json AS JSON[])) AS e(v)
+    AND json_type(TRY_CAST(cart_json AS JSON)) = 'ARRAY'
+    AND NOT EXISTS (SELECT 1 FROM unnest(TRY_CAST(cart_json AS JSON[])) AS e(v)
                     WHERE v IS NULL OR json_type(v) <> 'OBJECT')),
-e AS (SELECT seq, unnest(CAST(cart_json AS JSON[])) AS v,
-             generate_subscripts(CAST(cart_json AS JSON[]), 1) AS position FROM c)
+e AS (SELECT seq, unnest(TRY_CAST(cart_json AS JSON[])) AS v,
+             generate_subscripts(TRY_CAST(cart_json AS JSON[]), 1) AS position FROM c)
 SELECT seq, CAST(position AS INTEGER) AS position,
        TRY_CAST(v ->> 'id' AS BIGINT) AS id, v ->> 'name' AS name,
        TRY_CAST(v ->> 'price' AS DOUBLE) AS price, TRY_CAST(v ->> 'quantity' AS INTEGER) AS quantity,
@@ -99,3 +99,55 @@ SELECT seq, CAST(position AS INTEGER) AS position,
 FROM e
 """
 
+
+_WELL_FORMED_SNAPSHOTS = """
+  SELECT seq, cart_json FROM checkouts
+  WHERE cart_json IS NULL OR (json_valid(cart_json)
+    AND json_type(TRY_CAST(cart_json AS JSON)) = 'ARRAY'
+    AND NOT EXISTS (SELECT 1 FROM unnest(TRY_CAST(cart_json AS JSON[])) AS e(v)
+                    WHERE v IS NULL OR json_type(v) <> 'OBJECT'))
+"""
+
+CART_ITEM_COUNT_SQL = f"""
+WITH c AS ({_WELL_FORMED_SNAPSHOTS}),
+e AS (SELECT seq, unnest(TRY_CAST(cart_json AS JSON[])) AS v FROM c WHERE cart_json IS NOT NULL)
+SELECT c.seq, CAST(coalesce(sum(coalesce(TRY_CAST(e.v ->> 'quantity' AS INTEGER), 0)), 0) AS BIGINT)
+       AS units
+FROM c LEFT JOIN e ON e.seq = c.seq GROUP BY c.seq
+"""
+
+CART_TOTAL_SQL = f"""
+WITH c AS ({_WELL_FORMED_SNAPSHOTS}),
+e AS (SELECT seq, unnest(TRY_CAST(cart_json AS JSON[])) AS v FROM c WHERE cart_json IS NOT NULL)
+SELECT c.seq, coalesce(sum(coalesce(TRY_CAST(e.v ->> 'price' AS DOUBLE)
+                                    * TRY_CAST(e.v ->> 'quantity' AS INTEGER), 0.0)), 0.0) AS total
+FROM c LEFT JOIN e ON e.seq = c.seq GROUP BY c.seq
+"""
+
+_TOKENS = """
+  SELECT seq, t.token, t.position, string_split(t.token, ':') AS p
+  FROM (SELECT seq, unnest(items) AS token, generate_subscripts(items, 1) AS position
+        FROM checkouts WHERE game_id IS NULL AND items IS NOT NULL) t
+"""
+
+_INT_RE = "'^\\s*[+-]?[0-9]+\\s*$'"
+_DEC_RE = "'^\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*$'"
+
+PARSE_CHECKOUT_ITEMS_SQL = f"""
+WITH t AS ({_TOKENS}),
+k AS (SELECT *, regexp_matches(p[1], {_INT_RE}) AND regexp_matches(p[3], {_DEC_RE})
+                AND regexp_matches(p[4], {_INT_RE})
+                AND TRY_CAST(trim(p[1]) AS BIGINT) IS NOT NULL
+                AND TRY_CAST(trim(p[4]) AS INTEGER) IS NOT NULL AS ok
+      FROM t WHERE len(p) = 4),
+good AS (SELECT seq FROM k GROUP BY seq HAVING bool_and(ok))
+SELECT k.seq, CAST(k.position AS INTEGER) AS position, CAST(trim(p[1]) AS BIGINT) AS id,
+       p[2] AS name, CAST(trim(p[3]) AS DOUBLE) AS price, CAST(trim(p[4]) AS INTEGER) AS quantity
+FROM k JOIN good ON good.seq = k.seq
+"""
+
+CHARGE_LINE_ITEMS_SQL = f"""
+SELECT seq, position, 'eur' AS currency, name AS product_name,
+       CAST(trunc(price * 100.0) AS BIGINT) AS unit_amount, quantity
+FROM ({PARSE_CHECKOUT_ITEMS_SQL}) x
+"""

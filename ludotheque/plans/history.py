@@ -137,3 +137,13 @@ SELECT rental_id, game_id, days_late,
          CAST(coalesce(greatest(DATE '2024-07-01' - due_date, 0), 0) AS INTEGER) AS days_late
   FROM rental_lines WHERE returned_date IS NULL)
 """
+
+RENTAL_HISTORY_BY_EMAIL_SQL = f"""
+WITH c AS (SELECT r.user_id, count(*) AS n FROM rental_lines l JOIN rentals r USING (rental_id)
+           GROUP BY r.user_id),
+top AS (SELECT u.email FROM c JOIN users u USING (user_id) WHERE u.email IS NOT NULL
+        ORDER BY c.n DESC, u.user_id LIMIT 1),
+who AS (SELECT min(u.user_id) AS user_id FROM users u JOIN top
+          ON lower(strip_accents(u.email)) = lower(strip_accents(top.email)))
+SELECT h.* FROM ({RENTAL_HISTORY_SQL}) h JOIN who ON h.user_id = who.user_id
+"""
