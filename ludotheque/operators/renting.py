@@ -211,24 +211,115 @@ def _user_fold(batches, cap: int, days: int, max_invoices: int):
         yield pa.RecordBatch.from_pydict(out, schema=_USER_ARROW)
 
 
+def _run_user_fold(ctx: DataFrame, stock_ok: DataFrame, cap: int, days: int, max_inv: int) -> DataFrame:
+    members = ctx.filter(F.col("user_id").isNotNull()).join(stock_ok, ORDER)
+    ordered = members.repartition("user_id").sortWithinPartitions("user_id", "o1", "o2")
+    return ordered.mapInArrow(lambda it: _user_fold(it, cap, days, max_inv), USER_FOLD_SCHEMA)
+
+
+BLOCK_TABLE_SCHEMA = T.StructType([
+    T.StructField("game_id", T.LongType()), T.StructField("_blk", T.LongType()),
+    T.StructField("sumq", T.LongType()), T.StructField("table", T.ArrayType(T.LongType()))])
+_BLOCK_TABLE_ARROW = pa.schema([("game_id", pa.int64()), ("_blk", pa.int64()), ("sumq", pa.int64()),
+                                ("table", pa.list_(pa.int64()))])
+ENTRY_SCHEMA = T.StructType([
+    T.StructField("game_id", T.LongType()), T.StructField("_blk", T.LongType()),
+    T.StructField("r_in", T.LongType())])
+_ENTRY_ARROW = pa.schema([("game_id", pa.int64()), ("_blk", pa.int64()), ("r_in", pa.int64())])
+
+
+def _consumes(q, p) -> bool:
+    return bool(p) and q is not None and q >= 1
+
+
+def _stock_ok(left, q, strict) -> bool:
+    if left is None:
+        return not strict
+    if strict:
+        return left >= 1 and (q is None or left >= q)
+    return q is None or left >= q
+
+
+def _block_tables(batches):
+    """Per (game, block): where each possible entry stock ends after the
+    block.  Entry values 0..K-1 are simulated together with numpy, where K is
+    the smaller of stock + 1 and the block's total demand; any entry at or
+    above the total demand accepts every request and ends lower by it."""
+    import numpy as np
+
+    fields = ("game_id", "_blk", "quantity", "stock0", "strict_stock", "user_pass")
+    out = {n: [] for n in _BLOCK_TABLE_ARROW.names}
+    group, rows = None, []
+
+    def flush():
+        gid, blk = group
+        stock0 = rows[0][3]
+        demand = sum(q for q, p, _s in ((r[2], r[5], r[4]) for r in rows) if _consumes(q, p))
+        k = max(0, min(stock0 + 1, demand))
+        r = np.arange(k, dtype=np.int64)
+        for _g, _b, q, _s0, strict, p in rows:
+            if not _consumes(q, p):
+                continue
+            ok = r >= q
+            if strict:
+                ok &= r >= 1
+            r = np.where(ok, r - q, r)
+        out["game_id"].append(gid)
+        out["_blk"].append(blk)
+        out["sumq"].append(demand)
+        out["table"].append(r.tolist())
+
+    for batch in batches:
+        cols = [batch.column(n).to_pylist() for n in fields]
+        for row in zip(*cols):
+            key = (row[0], row[1])
+            if key != group:
+                if group is not None:
+                    flush()
+                group, rows = key, []
+            rows.append(row)
+    if group is not None:
+        flush()
+    if out["game_id"]:
+        yield pa.RecordBatch.from_pydict(out, schema=_BLOCK_TABLE_ARROW)
+
+
+def _chain_tables(batches):
+    """Per game, in block order: the stock each block starts with."""
+    out = {n: [] for n in _ENTRY_ARROW.names}
+    cur, left = object(), None
+    for batch in batches:
+        cols = [batch.column(n).to_pylist() for n in ("game_id", "_blk", "sumq", "table", "stock0")]
+        for gid, blk, demand, table, stock0 in zip(*cols):
+            if gid != cur:
+                cur, left = gid, stock0
+            out["game_id"].append(gid)
+            out["_blk"].append(blk)
+            out["r_in"].append(left)
+            if 0 <= left < len(table):
+                left = table[left]
+            elif left >= demand:
+                left -= demand
+    if out["game_id"]:
+        yield pa.RecordBatch.from_pydict(out, schema=_ENTRY_ARROW)
+
+
 def _game_fold(batches):
-    fields = ("game_id", "o1", "o2", "quantity", "stock0", "strict_stock", "user_pass", "stock_ok")
+    """Replay each game's (or each block's) requests in order from its entry
+    stock ``r_in``: the verdict per request, flagged when it changed."""
+    fields = ("game_id", "_blk", "o1", "o2", "quantity", "r_in", "strict_stock", "user_pass",
+              "stock_ok")
     out = {n: [] for n in _GAME_ARROW.names}
     cur, left = object(), None
     for batch in batches:
         cols = {n: batch.column(n).to_pylist() for n in fields}
         for i in range(batch.num_rows):
-            gid = cols["game_id"][i]
-            if gid != cur:
-                cur, left = gid, cols["stock0"][i]
+            key = (cols["game_id"][i], cols["_blk"][i])
+            if key != cur:
+                cur, left = key, cols["r_in"][i]
             q, strict = cols["quantity"][i], cols["strict_stock"][i]
-            if left is None:
-                ok = not strict
-            elif strict:
-                ok = left >= 1 and (q is None or left >= q)
-            else:
-                ok = q is None or left >= q
-            if ok and cols["user_pass"][i] and q is not None and q >= 1:
+            ok = _stock_ok(left, q, strict)
+            if ok and _consumes(q, cols["user_pass"][i]):
                 left -= q
             out["o1"].append(cols["o1"][i])
             out["o2"].append(cols["o2"][i])
@@ -241,24 +332,51 @@ def _game_fold(batches):
         yield pa.RecordBatch.from_pydict(out, schema=_GAME_ARROW)
 
 
-def _run_user_fold(ctx: DataFrame, stock_ok: DataFrame, cap: int, days: int, max_inv: int) -> DataFrame:
-    members = ctx.filter(F.col("user_id").isNotNull()).join(stock_ok, ORDER)
-    ordered = members.repartition("user_id").sortWithinPartitions("user_id", "o1", "o2")
-    return ordered.mapInArrow(lambda it: _user_fold(it, cap, days, max_inv), USER_FOLD_SCHEMA)
+_FOLD_COLUMNS = ["game_id", "_blk", *ORDER, "quantity", "r_in", "strict_stock", "user_pass", "stock_ok"]
+
 
+def _run_game_fold(ctx: DataFrame, user_pass: DataFrame, stock_ok: DataFrame,
+                   hot_games: DataFrame, block: int) -> DataFrame:
+    """New stock verdicts, each flagged when it differs from ``stock_ok``.
 
-def _run_game_fold(ctx: DataFrame, user_pass: DataFrame, stock_ok: DataFrame) -> DataFrame:
-    """New stock verdicts, each flagged when it differs from ``stock_ok``."""
+    Ordinary games are replayed whole, one game per group.  Games in
+    ``hot_games`` are cut into blocks of ``block`` sequence numbers: every
+    block computes where each possible entry stock ends (in parallel), the
+    small per-block tables are chained per game to find each block's entry
+    stock, and the blocks are then replayed in parallel.
+    """
     tracked = F.col("game_known") & F.col("stock0").isNotNull()
     j = (ctx.join(user_pass, ORDER, "left").join(stock_ok, ORDER)
          .withColumn("user_pass", F.coalesce("user_pass", F.lit(False))))
     fixed_ok = ~F.col("strict_stock")
     fixed = j.filter(~tracked).select(*ORDER, fixed_ok.alias("stock_ok"),
                                       (fixed_ok != F.col("stock_ok")).alias("changed"))
-    folded = (j.filter(tracked).repartition("game_id").sortWithinPartitions("game_id", "o1", "o2")
-              .select("game_id", *ORDER, "quantity", "stock0", "strict_stock", "user_pass", "stock_ok")
-              .mapInArrow(_game_fold, GAME_FOLD_SCHEMA))
-    return folded.unionByName(fixed)
+    live = j.filter(tracked).join(hot_games.withColumn("_hot", F.lit(True)), "game_id", "left")
+    cold = (live.filter(F.col("_hot").isNull())
+            .withColumn("_blk", F.lit(0).cast("long")).withColumn("r_in", F.col("stock0").cast("long"))
+            .repartition("game_id").sortWithinPartitions("game_id", *ORDER)
+            .select(*_FOLD_COLUMNS).mapInArrow(_game_fold, GAME_FOLD_SCHEMA))
+    hot = live.filter(F.col("_hot").isNotNull()).withColumn(
+        "_blk", F.floor(F.col("o1") / F.lit(block)).cast("long"))
+    tables = (hot.repartition("game_id", "_blk").sortWithinPartitions("game_id", "_blk", *ORDER)
+              .select("game_id", "_blk", "quantity", F.col("stock0").cast("long").alias("stock0"),
+                      "strict_stock", "user_pass")
+              .mapInArrow(_block_tables, BLOCK_TABLE_SCHEMA))
+    stock0 = hot.select("game_id", F.col("stock0").cast("long").alias("stock0")).distinct()
+    entries = (tables.join(stock0, "game_id").repartition("game_id")
+               .sortWithinPartitions("game_id", "_blk")
+               .select("game_id", "_blk", "sumq", "table", "stock0")
+               .mapInArrow(_chain_tables, ENTRY_SCHEMA))
+    replayed = (hot.join(entries, ["game_id", "_blk"])
+                .repartition("game_id", "_blk").sortWithinPartitions("game_id", "_blk", *ORDER)
+                .select(*_FOLD_COLUMNS).mapInArrow(_game_fold, GAME_FOLD_SCHEMA))
+    return cold.unionByName(replayed).unionByName(fixed)
+
+
+def hot_games(ctx: DataFrame, threshold: int) -> DataFrame:
+    """Games with more than ``threshold`` requests in the batch."""
+    return (ctx.filter(F.col("game_id").isNotNull()).groupBy("game_id").count()
+            .filter(F.col("count") > threshold).select("game_id"))
 
 
 def _static_outcome(ctx: DataFrame, stock_ok: DataFrame, cap: int) -> DataFrame:
@@ -282,12 +400,16 @@ def _static_outcome(ctx: DataFrame, stock_ok: DataFrame, cap: int) -> DataFrame:
 def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: DataFrame,
                invoices: DataFrame, requests: DataFrame, cap: int = MAX_UNITS_HELD,
                days: int = DEFAULT_RENTAL_DAYS, max_invoices: int = MAX_INVOICES_PER_RENTAL,
-               max_rounds: int = 100) -> RentRun:
-    """Admit requests in (o1, o2) order; see the module docstring."""
+               max_rounds: int = 100, hot_game_requests: int = 200_000,
+               block: int = 1 << 14) -> RentRun:
+    """Admit requests in (o1, o2) order; see the module docstring.  Games
+    with more than ``hot_game_requests`` requests have their stock replayed
+    in blocks of ``block`` sequence numbers."""
     spark = requests.sparkSession
     checkpoint_dir(spark)
     req = prepare_requests(requests)
     ctx = _snapshot_context(users, games, rentals, lines, invoices, req).checkpoint()
+    hot = hot_games(ctx, hot_game_requests).checkpoint()
     stock_ok = ctx.select(*ORDER, F.lit(True).alias("stock_ok"))
     rounds = 0
     while True:
@@ -295,7 +417,7 @@ def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: Da
         if rounds > max_rounds:
             raise RuntimeError(f"rent admission did not settle within {max_rounds} rounds")
         passes = _run_user_fold(ctx, stock_ok, cap, days, max_invoices).select(*ORDER, "user_pass")
-        new_ok = _run_game_fold(ctx, passes, stock_ok).checkpoint()
+        new_ok = _run_game_fold(ctx, passes, stock_ok, hot, block).checkpoint()
         changed = new_ok.filter(F.col("changed")).limit(1).count()
         stock_ok = new_ok.select(*ORDER, "stock_ok")
         if changed == 0:
