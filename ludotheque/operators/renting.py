@@ -211,10 +211,18 @@ def _user_fold(batches, cap: int, days: int, max_invoices: int):
         yield pa.RecordBatch.from_pydict(out, schema=_USER_ARROW)
 
 
-def _run_user_fold(ctx: DataFrame, stock_ok: DataFrame, cap: int, days: int, max_inv: int) -> DataFrame:
-    members = ctx.filter(F.col("user_id").isNotNull()).join(stock_ok, ORDER)
+def _run_user_fold(ctx: DataFrame, stock_ok: DataFrame, cap: int, days: int, max_inv: int,
+                   hot: DataFrame) -> DataFrame:
+    """The member fold: ordinary members replayed whole in one streaming
+    pass each; members in ``hot`` through the bounded-acceptance rounds."""
+    members = (ctx.filter(F.col("user_id").isNotNull())
+               .join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "user_id", "left")
+               .filter(F.col("_hot").isNull()).drop("_hot").join(stock_ok, ORDER))
     ordered = members.repartition("user_id").sortWithinPartitions("user_id", "o1", "o2")
-    return ordered.mapInArrow(lambda it: _user_fold(it, cap, days, max_inv), USER_FOLD_SCHEMA)
+    cold = ordered.mapInArrow(lambda it: _user_fold(it, cap, days, max_inv), USER_FOLD_SCHEMA)
+    if hot.limit(1).count() == 0:
+        return cold
+    return cold.unionByName(_hot_member_fold(ctx, stock_ok, hot, cap, days, max_inv))
 
 
 BLOCK_TABLE_SCHEMA = T.StructType([
@@ -228,6 +236,117 @@ ENTRY_SCHEMA = T.StructType([
 _ENTRY_ARROW = pa.schema([("game_id", pa.int64()), ("_blk", pa.int64()), ("r_in", pa.int64())])
 
 
+ACCEPTED_ENTRY = ("struct<o1:bigint,o2:bigint,today:date,game_id:bigint,quantity:int,"
+                  "line_price:double>")
+
+
+def _hot_member_fold(ctx: DataFrame, stock_ok: DataFrame, hot: DataFrame, cap: int, days: int,
+                     max_invoices: int) -> DataFrame:
+    """The member fold for members with very many requests, without putting
+    a member in one task.
+
+    A member's state changes only when a request is accepted, and every
+    acceptance adds at least one unit to the units held, so a member has at
+    most ``cap`` acceptances in a batch.  Each round finds, for every hot
+    member, the first request after its last acceptance that passes every
+    check under the current state: one filter and one per-member minimum,
+    combined map-side.  The state (units held and the accepted lines, at most
+    ``cap``) is one small row per hot member, broadcast; their number is
+    bounded by requests / threshold.  Every request's outcome then follows
+    from the acceptances before it, with array expressions.
+    """
+    rows = ctx.join(F.broadcast(hot), "user_id").join(stock_ok, ORDER)
+    q = F.col("quantity")
+    dp = F.col("daily_price")
+    static_ok = (F.col("pre_code").isNull() & F.col("post_code").isNull() & q.isNotNull() & (q >= 1)
+                 & ~F.col("is_active").eqNullSafe(F.lit(False)) & F.col("game_known"))
+    rows = rows.withColumn("_static_ok", static_ok).withColumn(
+        "_lp", dp * q.cast("double") * F.lit(float(days)))
+    state = (rows.groupBy("user_id").agg(F.first("held0").alias("held"))
+             .withColumn("acc", F.array().cast(f"array<{ACCEPTED_ENTRY}>")))
+
+    def before(acc_col):
+        return F.filter(acc_col, lambda a: (a["o1"] < F.col("o1")) | (
+            (a["o1"] == F.col("o1")) & (a["o2"] < F.col("o2"))))
+
+    def same_day(acc_col):
+        return F.filter(acc_col, lambda a: a["today"] == F.col("today"))
+
+    def checks(held, acc_day):
+        has_sd = F.col("sd_rental").isNotNull() | (F.size(acc_day) > 0)
+        dup = (F.coalesce(F.array_contains("sd_games", F.col("game_id")), F.lit(False))
+               | F.exists(acc_day, lambda a: a["game_id"] == F.col("game_id")))
+        over = q + held > cap
+        inactive = ~has_sd & ~F.col("is_active").eqNullSafe(F.lit(True))
+        return over, inactive, dup
+
+    rounds = 0
+    while True:
+        rounds += 1
+        j = rows.join(F.broadcast(state), "user_id")
+        last = F.aggregate("acc", F.struct(F.lit(-1).cast("long").alias("o1"),
+                                           F.lit(-1).cast("long").alias("o2")),
+                           lambda m, a: F.greatest(m, F.struct(a["o1"].alias("o1"), a["o2"].alias("o2"))))
+        after = (F.col("o1") > last["o1"]) | ((F.col("o1") == last["o1"]) & (F.col("o2") > last["o2"]))
+        over, inactive, dup = checks(F.col("held"), same_day(F.col("acc")))
+        ok = F.col("_static_ok") & F.col("stock_ok") & after & ~over & ~inactive & ~dup
+        nxt = (j.filter(ok).groupBy("user_id").agg(F.min(F.struct(
+            "o1", "o2", "today", "game_id", "quantity", F.col("_lp").alias("line_price"))).alias("_next")))
+        nxt = nxt.checkpoint()
+        if nxt.limit(1).count() == 0:
+            break
+        state = (state.join(nxt, "user_id", "left")
+                 .select("user_id",
+                         (F.col("held") + F.coalesce(F.col("_next.quantity"), F.lit(0))).alias("held"),
+                         F.when(F.col("_next").isNull(), F.col("acc"))
+                         .otherwise(F.concat("acc", F.array("_next"))).alias("acc"))
+                 .checkpoint())
+        if rounds > 10 * cap + 10:
+            raise RuntimeError("member fold did not settle")
+
+    j = rows.join(F.broadcast(state.withColumnRenamed("held", "_held_end")), "user_id")
+    j = j.withColumn("_before", before(F.col("acc")))
+    held0 = F.col("held0")
+    held_before = held0 + F.aggregate("_before", F.lit(0).cast("long"),
+                                      lambda m, a: m + a["quantity"].cast("long"))
+    day_before = same_day(F.col("_before"))
+    over, inactive, dup = checks(held_before, day_before)
+    stock = F.col("stock_ok")
+    accepted = F.exists("acc", lambda a: (a["o1"] == F.col("o1")) & (a["o2"] == F.col("o2")))
+    code = (F.when(F.col("pre_code").isNotNull(), F.col("pre_code"))
+            .when(F.col("strict_stock") & ~stock, F.lit("OUT_OF_STOCK"))
+            .when(F.col("post_code").isNotNull(), F.col("post_code"))
+            .when(q.isNull() | (q < 1), F.lit("INVALID_QUANTITY"))
+            .when(F.col("is_active").eqNullSafe(F.lit(False)), F.lit("NOT_MEMBER"))
+            .when(over, F.lit("OVER_LIMIT"))
+            .when(~stock, F.lit("INSUFFICIENT_STOCK"))
+            .when(inactive, F.lit("INACTIVE_USER"))
+            .when(~F.col("game_known"), F.lit("UNKNOWN_GAME"))
+            .when(dup, F.lit("DUPLICATE_LINE")))
+    user_pass = (F.col("_static_ok") & ~over & ~inactive & ~dup)
+    invoiced = accepted & ((F.col("sd_inv") + F.size(day_before)) < max_invoices)
+    prices = F.concat(F.transform(day_before, lambda a: a["line_price"]), F.array(F.col("_lp")))
+    known = F.filter(prices, lambda x: x.isNotNull())
+    open_sum = F.when((F.col("sd_cnt") == 0) & (F.size(known) == 0), F.lit(None).cast("double")) \
+        .otherwise(F.coalesce(F.col("sd_sum"), F.lit(0.0))
+                   + F.aggregate(known, F.lit(0.0), lambda m, x: m + x))
+    return j.select(
+        *ORDER, user_pass.alias("user_pass"),
+        F.when(accepted, F.when(invoiced, F.lit("ACCEPTED")).otherwise(F.lit("ACCEPTED_NO_INVOICE")))
+        .otherwise(code).alias("outcome"),
+        F.when(accepted, F.col("_lp")).alias("line_price"),
+        F.when(invoiced, open_sum).alias("invoice_amount"),
+        F.when(accepted, F.col("sd_rental")).alias("rental_id"),
+        (accepted & F.col("sd_rental").isNull()).alias("new_rental"),
+        invoiced.alias("invoiced"))
+
+
+def hot_members(ctx: DataFrame, threshold: int) -> DataFrame:
+    """Members with more than ``threshold`` requests in the batch."""
+    return (ctx.filter(F.col("user_id").isNotNull()).groupBy("user_id").count()
+            .filter(F.col("count") > threshold).select("user_id"))
+
+
 def _consumes(q, p) -> bool:
     return bool(p) and q is not None and q >= 1
 
@@ -401,28 +520,30 @@ def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: Da
                invoices: DataFrame, requests: DataFrame, cap: int = MAX_UNITS_HELD,
                days: int = DEFAULT_RENTAL_DAYS, max_invoices: int = MAX_INVOICES_PER_RENTAL,
                max_rounds: int = 100, hot_game_requests: int = 200_000,
-               block: int = 1 << 14) -> RentRun:
+               block: int = 1 << 14, hot_member_requests: int = 200_000) -> RentRun:
     """Admit requests in (o1, o2) order; see the module docstring.  Games
     with more than ``hot_game_requests`` requests have their stock replayed
-    in blocks of ``block`` sequence numbers."""
+    in blocks of ``block`` sequence numbers; members with more than
+    ``hot_member_requests`` requests are folded in bounded rounds."""
     spark = requests.sparkSession
     checkpoint_dir(spark)
     req = prepare_requests(requests)
     ctx = _snapshot_context(users, games, rentals, lines, invoices, req).checkpoint()
     hot = hot_games(ctx, hot_game_requests).checkpoint()
+    heavy = hot_members(ctx, hot_member_requests).checkpoint()
     stock_ok = ctx.select(*ORDER, F.lit(True).alias("stock_ok"))
     rounds = 0
     while True:
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"rent admission did not settle within {max_rounds} rounds")
-        passes = _run_user_fold(ctx, stock_ok, cap, days, max_invoices).select(*ORDER, "user_pass")
+        passes = _run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy).select(*ORDER, "user_pass")
         new_ok = _run_game_fold(ctx, passes, stock_ok, hot, block).checkpoint()
         changed = new_ok.filter(F.col("changed")).limit(1).count()
         stock_ok = new_ok.select(*ORDER, "stock_ok")
         if changed == 0:
             break
-    decided = (_run_user_fold(ctx, stock_ok, cap, days, max_invoices)
+    decided = (_run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy)
                .unionByName(_static_outcome(ctx, stock_ok, cap))).checkpoint()
     return _write_set(ctx, decided, games, rentals, invoices, days, rounds)
 
