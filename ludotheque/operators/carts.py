@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludotheque.functions import text as X
-from ludotheque.operators.ids import running_by_key
+from ludotheque.operators.ids import running_by_key, split_points
 from ludotheque.schema import CHARGE_CURRENCY, MAX_CART_UNITS
 
 # ---------------------------------------------------------------- snapshots
@@ -211,11 +211,18 @@ def normalized_actions(events: DataFrame) -> DataFrame:
                          F.lower(X.utrim(F.col("action"))).alias("action"))
 
 
-def with_segments(events: DataFrame) -> DataFrame:
+def seq_points(events: DataFrame, parts: int = 256) -> list:
+    """Split points of the event sequence numbers, shared by every blocked
+    running figure over the same log."""
+    return split_points(events.select("seq"), "seq", parts)
+
+
+def with_segments(events: DataFrame, points: list | None = None) -> DataFrame:
     """Attach ``segment``: the seq of the cart's latest emptying action
     strictly before the event (a fixed low value before the first)."""
     reset_seq = F.when(F.col("action").isin(*RESET_ACTIONS), F.col("seq"))
-    seg = running_by_key(events, "cart_id", "seq", reset_seq, "max", False, "segment")
+    seg = running_by_key(events, "cart_id", "seq", reset_seq, "max", False, "segment",
+                         points=points)
     return seg.withColumn("segment", F.coalesce(F.col("segment"), F.lit(_NO_SEGMENT)))
 
 
@@ -334,9 +341,10 @@ def _fold_batches(batches, cap: int):
         yield drain()
 
 
-def replay_carts(events: DataFrame, cap: int = MAX_CART_UNITS) -> DataFrame:
+def replay_carts(events: DataFrame, cap: int = MAX_CART_UNITS,
+                 points: list | None = None) -> DataFrame:
     """Fold every cart's log; FOLD_SCHEMA rows ('event' and 'item' kinds)."""
-    seg = with_segments(normalized_actions(events))
+    seg = with_segments(normalized_actions(events), points)
     ordered = (seg.repartition("cart_id", "segment")
                .sortWithinPartitions("cart_id", "segment", "seq"))
     cols = ordered.select("seq", "cart_id", "segment", "game_id", "name", "price", "stock", "action")
@@ -375,9 +383,10 @@ def cart_clears(events: DataFrame) -> DataFrame:
 def cart_sessions(events: DataFrame) -> DataFrame:
     """Sessions split at every login and logout, with units at the end of
     each.  session_no counts the cart's logins and logouts up to the event."""
-    ev = replay_carts(events).filter(F.col("kind") == "event")
+    points = seq_points(events)
+    ev = replay_carts(events, points=points).filter(F.col("kind") == "event")
     flag = F.when(F.col("action").isin(*SESSION_ACTIONS), F.lit(1)).otherwise(F.lit(0))
-    numbered = running_by_key(ev, "cart_id", "seq", flag, "sum", True, "session_no")
+    numbered = running_by_key(ev, "cart_id", "seq", flag, "sum", True, "session_no", points=points)
     last = F.max_by("units_after", "seq")
     return (numbered.groupBy("cart_id", F.col("session_no").cast("long").alias("session_no"))
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),

@@ -49,13 +49,42 @@ def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (
             .drop("_key", "_local", "_off"))
 
 
+def split_points(df: DataFrame, col: str, parts: int) -> list:
+    """About ``parts - 1`` increasing values of ``col`` cutting its rows into
+    parts of similar size, from an approximate quantile sketch (a partial
+    aggregate; only the split values reach the driver)."""
+    if parts <= 1:
+        return []
+    fractions = [i / parts for i in range(1, parts)]
+    accuracy = max(1000, 8 * parts)
+    got = df.agg(F.percentile_approx(col, fractions, accuracy).alias("p")).first()["p"]
+    return sorted({v for v in (got or []) if v is not None})
+
+
+def block_of(col: Column, points: Sequence) -> Column:
+    """Index of the part ``col`` falls in: the number of split points at or
+    below it, found by a balanced tree of comparisons (about log2 of the
+    number of points per row, inside generated code)."""
+    points = list(points)
+
+    def tree(lo: int, hi: int) -> Column:
+        # index among points[lo:hi], knowing points[lo-1] <= col < points[hi]
+        if lo >= hi:
+            return F.lit(lo).cast("long")
+        mid = (lo + hi) // 2
+        return F.when(col < F.lit(points[mid]), tree(lo, mid)).otherwise(tree(mid + 1, hi))
+
+    return tree(0, len(points))
+
+
 def assign_ids(rows: DataFrame, order_col: str, name: str, first_id: int,
-               block: int = 1 << 16) -> DataFrame:
+               parts: int = 256) -> DataFrame:
     """Give rows increasing keys ``first_id, first_id + 1, ...`` in the order
-    of the long column ``order_col`` (ties broken arbitrarily).  Rows are
-    split into blocks of ``order_col`` values; only the per-block counts are
-    put in a single ordered window."""
-    blocked = rows.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block)))
+    of ``order_col`` (ties broken arbitrarily).  Rows are cut into parts at
+    quantiles of ``order_col``; only the per-part counts meet in a single
+    ordered window."""
+    points = split_points(rows, order_col, parts)
+    blocked = rows.withColumn("_blk", block_of(F.col(order_col), points))
     out = number_rows(blocked, [F.col("_blk").asc(), F.col(order_col).asc()], (), ["_blk"],
                       name="_rank", start=0)
     return out.withColumn(name, (F.lit(first_id) + F.col("_rank")).cast("long")).drop("_rank", "_blk")
@@ -75,18 +104,22 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
 
 
 def running_by_key(df: DataFrame, key: str, order_col: str, value: Column, how: str,
-                   inclusive: bool, name: str, block: int = 1 << 20) -> DataFrame:
+                   inclusive: bool, name: str, parts: int = 256,
+                   points: Sequence | None = None) -> DataFrame:
     """Running max or sum of ``value`` per ``key`` in ``order_col`` order.
 
     Rows with the same order value count together (a range frame), and the
-    current row is included only when ``inclusive``.  Each key is cut into
-    blocks of ``block`` order values: the running figure is taken inside each
-    (key, block), and the figure of all earlier blocks comes from a small
-    per-block table.  A key holding a large share of all rows is therefore
-    spread over many tasks.
+    current row is included only when ``inclusive``.  The order values are
+    cut into ``parts`` blocks at their quantiles: the running figure is taken
+    inside each (key, block), and the figure of all earlier blocks comes from
+    a small per-block table (at most ``parts`` rows per key).  A key holding a
+    large share of all rows is therefore spread over many tasks.  ``points``
+    may be given when they are already known for the same order values.
     """
     agg = {"max": F.max, "sum": F.sum}[how]
-    d = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block))).withColumn("_v", value)
+    if points is None:
+        points = split_points(df, order_col, parts)
+    d = df.withColumn("_blk", block_of(F.col(order_col), points)).withColumn("_v", value)
     w = (Window.partitionBy(key, "_blk").orderBy(order_col)
          .rangeBetween(Window.unboundedPreceding, 0 if inclusive else -1))
     d = d.withColumn("_in", agg("_v").over(w))

@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludotheque.operators.ids import assign_ids, next_id
+from ludotheque.operators.ids import assign_ids, block_of, next_id, split_points
 from ludotheque.operators.rentals import is_open, open_units_by_user
 from ludotheque.schema import DEFAULT_RENTAL_DAYS, MAX_INVOICES_PER_RENTAL, MAX_UNITS_HELD
 from ludotheque.session import checkpoint_dir
@@ -455,11 +455,11 @@ _FOLD_COLUMNS = ["game_id", "_blk", *ORDER, "quantity", "r_in", "strict_stock",
 
 
 def _run_game_fold(ctx: DataFrame, user_pass: DataFrame, stock_ok: DataFrame,
-                   hot_games: DataFrame, block: int) -> DataFrame:
+                   hot_games: DataFrame, points: list) -> DataFrame:
     """New stock verdicts, each flagged when it differs from ``stock_ok``.
 
     Ordinary games are replayed whole, one game per group.  Games in
-    ``hot_games`` are cut into blocks of ``block`` sequence numbers: every
+    ``hot_games`` are cut into blocks at the split ``points`` of the order: every
     block computes where each possible entry stock ends (in parallel), the
     small per-block tables are chained per game to find each block's entry
     stock, and the blocks are then replayed in parallel.
@@ -475,8 +475,7 @@ def _run_game_fold(ctx: DataFrame, user_pass: DataFrame, stock_ok: DataFrame,
             .withColumn("_blk", F.lit(0).cast("long")).withColumn("r_in", F.col("stock0").cast("long"))
             .repartition("game_id").sortWithinPartitions("game_id", *ORDER)
             .select(*_FOLD_COLUMNS).mapInArrow(_game_fold, GAME_FOLD_SCHEMA))
-    hot = live.filter(F.col("_hot").isNotNull()).withColumn(
-        "_blk", F.floor(F.col("o1") / F.lit(block)).cast("long"))
+    hot = live.filter(F.col("_hot").isNotNull()).withColumn("_blk", block_of(F.col("o1"), points))
     tables = (hot.repartition("game_id", "_blk").sortWithinPartitions("game_id", "_blk", *ORDER)
               .select("game_id", "_blk", "quantity", F.col("stock0").cast("long").alias("stock0"),
                       "strict_stock", "user_pass")
@@ -520,10 +519,10 @@ def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: Da
                invoices: DataFrame, requests: DataFrame, cap: int = MAX_UNITS_HELD,
                days: int = DEFAULT_RENTAL_DAYS, max_invoices: int = MAX_INVOICES_PER_RENTAL,
                max_rounds: int = 100, hot_game_requests: int = 200_000,
-               block: int = 1 << 14, hot_member_requests: int = 200_000) -> RentRun:
+               blocks: int = 256, hot_member_requests: int = 200_000) -> RentRun:
     """Admit requests in (o1, o2) order; see the module docstring.  Games
     with more than ``hot_game_requests`` requests have their stock replayed
-    in blocks of ``block`` sequence numbers; members with more than
+    in ``blocks`` parallel blocks; members with more than
     ``hot_member_requests`` requests are folded in bounded rounds."""
     spark = requests.sparkSession
     checkpoint_dir(spark)
@@ -531,6 +530,9 @@ def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: Da
     ctx = _snapshot_context(users, games, rentals, lines, invoices, req).checkpoint()
     hot = hot_games(ctx, hot_game_requests).checkpoint()
     heavy = hot_members(ctx, hot_member_requests).checkpoint()
+    # at most (requests / hot_game_requests) hot games, so the list is small
+    hot_rows = ctx.join(F.broadcast(hot), "game_id", "left_semi")
+    points = split_points(hot_rows, "o1", blocks) if hot.limit(1).count() else []
     stock_ok = ctx.select(*ORDER, F.lit(True).alias("stock_ok"))
     rounds = 0
     while True:
@@ -538,7 +540,7 @@ def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: Da
         if rounds > max_rounds:
             raise RuntimeError(f"rent admission did not settle within {max_rounds} rounds")
         passes = _run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy).select(*ORDER, "user_pass")
-        new_ok = _run_game_fold(ctx, passes, stock_ok, hot, block).checkpoint()
+        new_ok = _run_game_fold(ctx, passes, stock_ok, hot, points).checkpoint()
         changed = new_ok.filter(F.col("changed")).limit(1).count()
         stock_ok = new_ok.select(*ORDER, "stock_ok")
         if changed == 0:

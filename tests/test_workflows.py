@@ -119,7 +119,7 @@ def test_split_folds_equal_serial_order(spark):
     rng = random.Random(11)
     for _ in range(2):
         frames, req = _random_shop(rng, spark)
-        run = RN.rent_batch(*frames, req, hot_game_requests=0, block=3, hot_member_requests=0)
+        run = RN.rent_batch(*frames, req, hot_game_requests=0, blocks=4, hot_member_requests=0)
         got = {(r.o1, r.o2): (r.outcome, r.line_price, r.invoice_amount) for r in run.outcomes.collect()}
         exp = M.rent_serial(*[[r.asDict() for r in f.collect()] for f in frames],
                             [r.asDict() for r in req.collect()])
