@@ -212,15 +212,16 @@ def _user_fold(batches, cap: int, days: int, max_invoices: int):
 
 
 def _run_user_fold(ctx: DataFrame, stock_ok: DataFrame, cap: int, days: int, max_inv: int,
-                   hot: DataFrame) -> DataFrame:
+                   hot: DataFrame, any_hot: bool) -> DataFrame:
     """The member fold: ordinary members replayed whole in one streaming
-    pass each; members in ``hot`` through the bounded-acceptance rounds."""
+    pass each; members in ``hot`` (when ``any_hot``) through the
+    bounded-acceptance rounds."""
     members = (ctx.filter(F.col("user_id").isNotNull())
                .join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "user_id", "left")
                .filter(F.col("_hot").isNull()).drop("_hot").join(stock_ok, ORDER))
     ordered = members.repartition("user_id").sortWithinPartitions("user_id", "o1", "o2")
     cold = ordered.mapInArrow(lambda it: _user_fold(it, cap, days, max_inv), USER_FOLD_SCHEMA)
-    if hot.limit(1).count() == 0:
+    if not any_hot:
         return cold
     return cold.unionByName(_hot_member_fold(ctx, stock_ok, hot, cap, days, max_inv))
 
@@ -533,19 +534,20 @@ def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: Da
     # at most (requests / hot_game_requests) hot games, so the list is small
     hot_rows = ctx.join(F.broadcast(hot), "game_id", "left_semi")
     points = split_points(hot_rows, "o1", blocks) if hot.limit(1).count() else []
+    any_heavy = heavy.limit(1).count() > 0
     stock_ok = ctx.select(*ORDER, F.lit(True).alias("stock_ok"))
     rounds = 0
     while True:
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"rent admission did not settle within {max_rounds} rounds")
-        passes = _run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy).select(*ORDER, "user_pass")
+        passes = _run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy, any_heavy).select(*ORDER, "user_pass")
         new_ok = _run_game_fold(ctx, passes, stock_ok, hot, points).checkpoint()
         changed = new_ok.filter(F.col("changed")).limit(1).count()
         stock_ok = new_ok.select(*ORDER, "stock_ok")
         if changed == 0:
             break
-    decided = (_run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy)
+    decided = (_run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy, any_heavy)
                .unionByName(_static_outcome(ctx, stock_ok, cap))).checkpoint()
     return _write_set(ctx, decided, games, rentals, invoices, days, rounds)
 
