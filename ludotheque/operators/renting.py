@@ -541,7 +541,8 @@ def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: Da
         rounds += 1
         if rounds > max_rounds:
             raise RuntimeError(f"rent admission did not settle within {max_rounds} rounds")
-        passes = _run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy, any_heavy).select(*ORDER, "user_pass")
+        passes = _run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy,
+                                any_heavy).select(*ORDER, "user_pass")
         new_ok = _run_game_fold(ctx, passes, stock_ok, hot, points).checkpoint()
         changed = new_ok.filter(F.col("changed")).limit(1).count()
         stock_ok = new_ok.select(*ORDER, "stock_ok")
