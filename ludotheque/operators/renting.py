@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from ludotheque.operators.ids import assign_ids, block_of, next_id, split_points
 from ludotheque.operators.rentals import is_open, open_units_by_user
 from ludotheque.schema import DEFAULT_RENTAL_DAYS, MAX_INVOICES_PER_RENTAL, MAX_UNITS_HELD
-from ludotheque.session import checkpoint_dir
+from ludotheque.session import checkpoint_dir, materialize
 
 ORDER = ["o1", "o2"]
 
@@ -293,15 +293,15 @@ def _hot_member_fold(ctx: DataFrame, stock_ok: DataFrame, hot: DataFrame, cap: i
         ok = F.col("_static_ok") & F.col("stock_ok") & after & ~over & ~inactive & ~dup
         nxt = (j.filter(ok).groupBy("user_id").agg(F.min(F.struct(
             "o1", "o2", "today", "game_id", "quantity", F.col("_lp").alias("line_price"))).alias("_next")))
-        nxt = nxt.checkpoint()
+        nxt = materialize(nxt, "rent-member-round")
         if nxt.limit(1).count() == 0:
             break
-        state = (state.join(nxt, "user_id", "left")
+        grown = (state.join(nxt, "user_id", "left")
                  .select("user_id",
                          (F.col("held") + F.coalesce(F.col("_next.quantity"), F.lit(0))).alias("held"),
                          F.when(F.col("_next").isNull(), F.col("acc"))
-                         .otherwise(F.concat("acc", F.array("_next"))).alias("acc"))
-                 .checkpoint())
+                         .otherwise(F.concat("acc", F.array("_next"))).alias("acc")))
+        state = materialize(grown, "rent-member-state")
         if rounds > 10 * cap + 10:
             raise RuntimeError("member fold did not settle")
 
@@ -528,9 +528,9 @@ def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: Da
     spark = requests.sparkSession
     checkpoint_dir(spark)
     req = prepare_requests(requests)
-    ctx = _snapshot_context(users, games, rentals, lines, invoices, req).checkpoint()
-    hot = hot_games(ctx, hot_game_requests).checkpoint()
-    heavy = hot_members(ctx, hot_member_requests).checkpoint()
+    ctx = materialize(_snapshot_context(users, games, rentals, lines, invoices, req), "rent-requests")
+    hot = materialize(hot_games(ctx, hot_game_requests), "rent-hot-games")
+    heavy = materialize(hot_members(ctx, hot_member_requests), "rent-hot-members")
     # at most (requests / hot_game_requests) hot games, so the list is small
     hot_rows = ctx.join(F.broadcast(hot), "game_id", "left_semi")
     points = split_points(hot_rows, "o1", blocks) if hot.limit(1).count() else []
@@ -543,13 +543,14 @@ def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: Da
             raise RuntimeError(f"rent admission did not settle within {max_rounds} rounds")
         passes = _run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy,
                                 any_heavy).select(*ORDER, "user_pass")
-        new_ok = _run_game_fold(ctx, passes, stock_ok, hot, points).checkpoint()
+        new_ok = materialize(_run_game_fold(ctx, passes, stock_ok, hot, points), "rent-stock-round")
         changed = new_ok.filter(F.col("changed")).limit(1).count()
         stock_ok = new_ok.select(*ORDER, "stock_ok")
         if changed == 0:
             break
-    decided = (_run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy, any_heavy)
-               .unionByName(_static_outcome(ctx, stock_ok, cap))).checkpoint()
+    decided = materialize(
+        _run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy, any_heavy)
+        .unionByName(_static_outcome(ctx, stock_ok, cap)), "rent-decided")
     return _write_set(ctx, decided, games, rentals, invoices, days, rounds)
 
 
