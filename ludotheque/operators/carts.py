@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ludotheque.functions import text as X
 from ludotheque.operators.ids import running_by_key, split_points
@@ -199,10 +200,7 @@ FOLD_SCHEMA = T.StructType([
     T.StructField("price", T.DoubleType()),
     T.StructField("quantity", T.IntegerType()),
 ])
-_ARROW_SCHEMA = pa.schema([pa.field(f.name, {
-    "StringType()": pa.string(), "LongType()": pa.int64(), "BooleanType()": pa.bool_(),
-    "IntegerType()": pa.int32(), "DoubleType()": pa.float64()}[str(f.dataType)])
-    for f in FOLD_SCHEMA.fields])
+_ARROW_SCHEMA = to_arrow_schema(FOLD_SCHEMA)
 
 
 def normalized_actions(events: DataFrame) -> DataFrame:

@@ -2,7 +2,6 @@
 only new files."""
 
 import os
-import shutil
 import tempfile
 
 import pyarrow.parquet as pq
