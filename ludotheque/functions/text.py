@@ -53,30 +53,53 @@ def round_cents_half_away(x: Column) -> Column:
         F.regexp_replace(two_decimals(x), ",", "").cast("double"))
 
 
+def _digits_and_point(text: Column) -> tuple[Column, Column]:
+    """Significant digits of a decimal text (plain or with an exponent) and
+    the position of the decimal point relative to the first of them."""
+    mantissa = F.regexp_extract(text, r"^([0-9.]+)", 1)
+    exponent = F.coalesce(F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    whole = F.regexp_extract(mantissa, r"^([0-9]*)", 1)
+    every = F.regexp_replace(mantissa, r"\.", "")
+    significant = F.regexp_replace(every, "^0+", "")
+    leading = F.length(every) - F.length(significant)
+    digits = F.regexp_replace(significant, "0+$", "")
+    return digits, F.length(whole) - leading + exponent
+
+
 def js_number_text(x: Column) -> Column:
-    """A double as a browser prints it: shortest round-trip digits, no '.0'
-    on whole numbers, plain notation from 1e-6 up to 1e21."""
-    s = F.abs(x).cast("string")
+    """A double as a browser prints it: the shortest digits that read back as
+    the same double, no '.0' on whole numbers, plain notation from 1e-6 up to
+    1e21, else an exponent such as '1e+21' or '1.5e-7'.
+
+    The JVM's own printing gives round-trip digits that are shortest for
+    nearly every value; one digit fewer is also tried, and kept when it reads
+    back as the same double."""
+    a = F.abs(x)
+    java_digits, java_point = _digits_and_point(a.cast("string"))
+    fewer = F.greatest(F.length(java_digits) - 2, F.lit(0)).cast("string")
+    shorter = F.call_function("format_string", F.concat(F.lit("%."), fewer, F.lit("e")), a)
+    short_digits, short_point = _digits_and_point(shorter)
+    use_short = (F.length(java_digits) >= 2) & (shorter.try_cast("double") == a)
+    digits = F.when(use_short, short_digits).otherwise(java_digits)
+    n = F.when(use_short, short_point).otherwise(java_point)
+    k = F.length(digits)
+    exp = n - 1
+    body = (F.when((k <= n) & (n <= 21), F.concat(digits, F.repeat(F.lit("0"), n - k)))
+            .when((n > 0) & (n <= 21), F.concat(F.substring(digits, F.lit(1), n), F.lit("."),
+                                                F.substr(digits, n + F.lit(1))))
+            .when((n > -6) & (n <= 0), F.concat(F.lit("0."), F.repeat(F.lit("0"), -n), digits))
+            .otherwise(F.concat(F.substring(digits, 1, 1),
+                                F.when(k > 1, F.concat(F.lit("."), F.substr(digits, F.lit(2))))
+                                .otherwise(F.lit("")),
+                                F.lit("e"), F.when(exp >= 0, F.lit("+")).otherwise(F.lit("-")),
+                                F.abs(exp).cast("string"))))
     sign = F.when(x < 0, F.lit("-")).otherwise(F.lit(""))
-    mant = F.regexp_replace(F.regexp_extract(s, r"^([0-9.]+)E(-?[0-9]+)$", 1), r"\.0$", "")
-    exp = F.regexp_extract(s, r"^([0-9.]+)E(-?[0-9]+)$", 2).cast("int")
-    digits = F.regexp_replace(mant, r"\.", "")
-    ndig = F.length(digits)
-    big_plain = F.when(ndig <= exp + 1, F.concat(digits, F.repeat(F.lit("0"), exp + 1 - ndig))) \
-        .otherwise(F.concat(F.substring(digits, 1, exp + 1), F.lit("."),
-                            F.substr(digits, exp + F.lit(2))))
-    small_plain = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    sci = F.concat(mant, F.lit("e"), F.when(exp >= 0, F.lit("+")).otherwise(F.lit("")),
-                   exp.cast("string"))
-    plain = F.regexp_replace(s, r"\.0$", "")
-    body = (F.when(F.isnan(x), F.lit("NaN"))
-            .when(F.abs(x) == F.lit(float("inf")), F.lit("Infinity"))
-            .when(~s.contains("E"), plain)
-            .when((exp >= 0) & (exp < 21), big_plain)
-            .when((exp < 0) & (exp >= -7) & (F.abs(x) >= F.lit(1e-6)), small_plain)
-            .otherwise(sci))
-    return F.when(x.isNull(), F.lit(None).cast("string")).when(F.isnan(x), body).otherwise(
-        F.concat(sign, body))
+    return (F.when(x.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(x), F.lit("NaN"))
+            .when(x == F.lit(float("inf")), F.lit("Infinity"))
+            .when(x == F.lit(float("-inf")), F.lit("-Infinity"))
+            .when(x == 0, F.lit("0"))
+            .otherwise(F.concat(sign, body)))
 
 
 def display_name(first: Column, last: Column) -> Column:

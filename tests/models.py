@@ -165,3 +165,36 @@ def rent_serial(users, games, rentals, lines, invoices, requests, cap=5, days=2,
                 code = "ACCEPTED"
         out[(r["o1"], r["o2"])] = (code, lp, amount)
     return out
+
+
+def js_number(x):
+    """A double as a browser prints it, from Python's shortest round-trip
+    digits."""
+    import math
+
+    if x is None:
+        return None
+    if math.isnan(x):
+        return "NaN"
+    if math.isinf(x):
+        return "Infinity" if x > 0 else "-Infinity"
+    if x == 0:
+        return "0"
+    sign = "-" if x < 0 else ""
+    mantissa, _, exp = repr(abs(x)).partition("e")
+    whole, _, frac = mantissa.partition(".")
+    every = whole + frac
+    leading = len(every) - len(every.lstrip("0"))
+    point = len(whole) - leading + (int(exp) if exp else 0)
+    digits = every.lstrip("0").rstrip("0") or "0"
+    k, n = len(digits), point
+    if k <= n <= 21:
+        body = digits + "0" * (n - k)
+    elif 0 < n <= 21:
+        body = digits[:n] + "." + digits[n:]
+    elif -6 < n <= 0:
+        body = "0." + "0" * (-n) + digits
+    else:
+        e = n - 1
+        body = digits[0] + ("." + digits[1:] if k > 1 else "") + "e" + ("+" if e >= 0 else "-") + str(abs(e))
+    return sign + body

@@ -52,3 +52,18 @@ def test_registration_rules(spark):
     assert v[3] == []
     missing = {r.seq: r.missing for r in W.required_fields(forms).collect()}
     assert missing == {2: ["first_name", "birth_date", "password_hash", "status"]}
+
+
+def test_number_text_matches_browser_printing(spark, data_root):
+    import os
+
+    from tests.models import js_number
+    edge = [0.1 + 0.2, 1e21, 1.5e-7, 123456789012345680000.0, 5e-324, 2.5e-6, 1e-6, 999999.5,
+            0.000001234, 1e20, 12.0, -7.25, 19.99 * 3, 29.25 * 2]
+    carts = spark.read.parquet(os.path.join(data_root, "odd", "checkouts.parquet"))
+    prices = (carts.select(F.explode(F.from_json("cart_json", "array<struct<price:double>>")).alias("i"))
+              .select("i.price").filter("price is not null").distinct())
+    values = edge + [r.price * d for r in prices.collect() for d in (1.0, 2.0)]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r.t for r in df.select(X.js_number_text(F.col("x")).alias("t")).collect()]
+    assert got == [js_number(v) for v in values]
