@@ -169,6 +169,15 @@ def parse_checkout_items(checkouts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return items, rejected
 
 
+def pending_purchases(items: DataFrame) -> DataFrame:
+    """Per checkout, its items reduced to (id, quantity) pairs in item order:
+    what is kept while the card payment is pending."""
+    packed = items.groupBy("seq").agg(F.sort_array(F.collect_list(
+        F.struct("position", "id", "quantity"))).alias("_items"))
+    return packed.select("seq", F.transform("_items", lambda i: F.struct(
+        i["id"].alias("id"), i["quantity"].alias("quantity"))).alias("items"))
+
+
 def charge_line_items(items: DataFrame) -> DataFrame:
     """Card-payment charge records: price in whole cents, truncated."""
     return items.select("seq", "position", F.lit(CHARGE_CURRENCY).alias("currency"),

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludotheque.operators.ids import assign_ids
-from ludotheque.schema import BANKS
+from ludotheque.schema import BANKS, CATEGORIES
 
 
 def draw(seed: int, tag: str, row: Column, modulo: int | Column) -> Column:
@@ -27,6 +27,52 @@ def draw(seed: int, tag: str, row: Column, modulo: int | Column) -> Column:
     return F.pmod(h, m.cast("long"))
 
 
+# Syllables from which member and game names are built.
+NAME_SYLLABLES = ("ba", "be", "bo", "ca", "ce", "da", "de", "di", "fa", "fe", "ga", "gi", "la",
+                  "le", "li", "lo", "ma", "me", "mi", "na", "ne", "no", "pa", "pe", "ra", "re",
+                  "ri", "ro", "sa", "se", "ta", "te", "to", "va", "ve", "za")
+GAME_WORDS = ("Pixel", "Citadelle", "Royaume", "Galaxie", "Odyssée", "Tempête", "Labyrinthe",
+              "Orbite", "Empire", "Quête")
+
+
+def _word(seed: int, tag: str, row: Column, syllables: int) -> Column:
+    arr = F.array(*[F.lit(s) for s in NAME_SYLLABLES])
+    parts = [F.element_at(arr, (draw(seed, f"{tag}{i}", row, len(NAME_SYLLABLES)) + 1).cast("int"))
+             for i in range(syllables)]
+    return F.initcap(F.concat(*parts))
+
+
+def generate_users(spark: SparkSession, n: int = 300, seed: int = 0,
+                   as_of: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+    """n members, ids 1..n: ages 18 to 60 on ``as_of``, even odds of being
+    active, and an email made unique by a numeric suffix."""
+    row = F.col("row")
+    first, last = _word(seed, "first", row, 2), _word(seed, "last", row, 3)
+    age_days = draw(seed, "age", row, (60 - 18) * 365) + 18 * 365
+    email = F.concat(F.lower(first), F.lit("."), F.lower(last), row.cast("string"), F.lit("@example.com"))
+    return _ids(spark, n).select(
+        row.alias("user_id"), last.alias("last_name"), first.alias("first_name"), email.alias("email"),
+        F.date_sub(F.lit(as_of), age_days.cast("int")).alias("birth_date"),
+        F.sha2(F.concat(F.lit(seed).cast("string"), row.cast("string")), 256).alias("password_hash"),
+        (draw(seed, "active", row, 2) == 1).alias("is_active"))
+
+
+def generate_games(spark: SparkSession, n: int = 300, seed: int = 0) -> DataFrame:
+    """n games, ids 1..n, each (name, category) unique because the name ends
+    with the id; price 5 to 30 with two decimals, stock 1 to 10."""
+    row = F.col("row")
+    words = F.array(*[F.lit(w) for w in GAME_WORDS])
+    name = F.concat(F.element_at(words, (draw(seed, "word", row, len(GAME_WORDS)) + 1).cast("int")),
+                    F.lit(" "), _word(seed, "name", row, 2), F.lit(" "), row.cast("string"))
+    categories = F.array(*[F.lit(c) for c in CATEGORIES])
+    return _ids(spark, n).select(
+        row.alias("game_id"), name.alias("name"),
+        F.element_at(categories, (draw(seed, "category", row, len(CATEGORIES)) + 1).cast("int"))
+        .alias("category"),
+        ((draw(seed, "price", row, 2501) + 500) / F.lit(100.0)).alias("daily_price"),
+        (draw(seed, "stock", row, 10) + 1).cast("int").alias("stock"))
+
+
 def _indexed(df: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` with a dense ``_idx`` 0.. in ``key`` order."""
     return assign_ids(df, key, "_idx", 0)

@@ -91,6 +91,17 @@ def new_emails(users: DataFrame, forms: DataFrame) -> DataFrame:
     return cand.join(taken, F.col("_fkey") == F.col("_key"), "left_anti").select("seq", "email")
 
 
+def new_games(games: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Candidate games whose (name, category) the catalogue does not already
+    hold, case and accents ignored."""
+    taken = games.select(X.ci_ai(F.col("name")).alias("_n"), X.ci_ai(F.col("category")).alias("_c")) \
+        .distinct()
+    keyed = candidates.withColumn("_cn", X.ci_ai(F.col("name"))).withColumn(
+        "_cc", X.ci_ai(F.col("category")))
+    cond = (F.col("_cn") == F.col("_n")) & (F.col("_cc") == F.col("_c"))
+    return keyed.join(taken, cond, "left_anti").drop("_cn", "_cc")
+
+
 def invoice_exists(invoices: DataFrame, requests: DataFrame) -> DataFrame:
     """Whether the invoice each payment request pays exists."""
     ids = invoices.select(F.col("invoice_id").alias("_iid")).distinct()

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ludotheque.functions import text as X
-from ludotheque.schema import BANKS, CATEGORIES, SHOP_TABLES
+from ludotheque.schema import BANKS, CATEGORIES, SCHEMAS, SHOP_TABLES
 from ludotheque.sources.tables import Shop
 
 # (table, key name, key columns, text columns among them)
@@ -78,6 +78,23 @@ def domain_violations(table: str) -> Column:
     return F.array_compact(F.array(*checks))
 
 
+# Column defaults of the shop schema: a rental line's duration is 2 days.
+DEFAULTS = {"rental_lines": {"duration_days": 2}}
+
+
+def apply_defaults(rows: DataFrame, table: str) -> DataFrame:
+    """Rows shaped to ``table``'s schema: an omitted column takes its default
+    (null when it has none); a column present with a null keeps the null."""
+    out = []
+    for field in SCHEMAS[table].fields:
+        if field.name in rows.columns:
+            out.append(F.col(field.name).cast(field.dataType).alias(field.name))
+        else:
+            default = DEFAULTS.get(table, {}).get(field.name)
+            out.append(F.lit(default).cast(field.dataType).alias(field.name))
+    return rows.select(*out)
+
+
 def check_domains(shop: Shop) -> DataFrame:
     """(table_name, column_name, rule, bad_value, rows) for every broken
     NOT NULL, enumeration or length rule."""

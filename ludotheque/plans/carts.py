@@ -55,6 +55,11 @@ def rejected_checkouts(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.parse_checkout_items(_checkouts(spark, base_dir))[1]
 
 
+def pending_purchases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ordered (id, quantity) pairs of every accepted cart checkout."""
+    return C.pending_purchases(C.parse_checkout_items(_checkouts(spark, base_dir))[0])
+
+
 def charge_line_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.charge_line_items(C.parse_checkout_items(_checkouts(spark, base_dir))[0])
 

@@ -157,3 +157,10 @@ def test_snapshots_rounding_and_tokens(spark):
     assert tokens == {(1, 1): "7:A:0.125:1", (1, 2): "8:B:C:2.675:1"}
     counts = {r.seq: r.units for r in C.cart_item_count(co).collect()}
     assert counts == {1: 2, 4: 0}
+
+
+def test_pending_purchases_keep_item_order(spark):
+    co = _checkouts(spark, [(1, ["9:B:1:2", "bad", "3:A:2:1"], None)])
+    items, _ = C.parse_checkout_items(co)
+    got = C.pending_purchases(items).first()
+    assert [(i.id, i.quantity) for i in got["items"]] == [(9, 2), (3, 1)]

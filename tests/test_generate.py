@@ -38,3 +38,17 @@ def test_invoices_and_payments(spark, data_root):
     p = G.generate_payments(spark, base, n=50)
     lengths = p.agg(F.min(F.length("card_number")), F.max(F.length("card_number"))).first()
     assert p.count() == 50 and lengths[0] >= 13 and lengths[1] <= 19
+
+
+def test_users_and_games_generators(spark):
+    from ludotheque.operators import generate as OG
+
+    users = OG.generate_users(spark, n=200, seed=1)
+    assert users.count() == 200 and users.select("email").distinct().count() == 200
+    ages = users.select(F.floor(F.datediff(F.lit("2024-07-01"), "birth_date") / 365).alias("a"))
+    lo, hi = ages.agg(F.min("a"), F.max("a")).first()
+    assert lo >= 18 and hi <= 60
+    games = OG.generate_games(spark, n=200, seed=1)
+    assert games.select("name", "category").distinct().count() == 200
+    p = games.agg(F.min("daily_price"), F.max("daily_price"), F.min("stock"), F.max("stock")).first()
+    assert p[0] >= 5 and p[1] <= 30 and p[2] >= 1 and p[3] <= 10

@@ -66,3 +66,19 @@ def test_reports_on_made_up_rows(spark):
     assert fks == {("rentals.user_id", 7): 1, ("rental_lines.game_id", 2): 1}
     removed = sorted((r.table_name, r.rental_id) for r in PQ.cascade_delete_rentals(spark, base).collect())
     assert removed == [("invoices", 11), ("payments", 11), ("rental_lines", 11), ("rentals", 11)]
+
+
+def test_defaults_and_new_games(spark):
+    from ludotheque.operators import lookups as L
+    from ludotheque.operators import quality as Q
+
+    lines = spark.createDataFrame([(1, 2, 3)], "rental_id long, game_id long, quantity int")
+    row = Q.apply_defaults(lines, "rental_lines").first()
+    assert row.duration_days == 2 and row.line_price is None
+    explicit = spark.createDataFrame([(1, 2, None)], "rental_id long, game_id long, duration_days int")
+    assert Q.apply_defaults(explicit, "rental_lines").first().duration_days is None
+    games = spark.createDataFrame([(1, "Échecs", "Classique", 5.0, 1)], SCHEMAS["games"])
+    cand = spark.createDataFrame([("echecs", "CLASSIQUE"), ("Échecs", "Console"), ("Go", "Classique")],
+                                 "name string, category string")
+    assert sorted((r.name, r.category) for r in L.new_games(games, cand).collect()) == [
+        ("Go", "Classique"), ("Échecs", "Console")]
