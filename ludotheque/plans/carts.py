@@ -156,3 +156,24 @@ SELECT seq, position, 'eur' AS currency, name AS product_name,
        CAST(trunc(price * 100.0) AS BIGINT) AS unit_amount, quantity
 FROM ({PARSE_CHECKOUT_ITEMS_SQL}) x
 """
+
+# Cents from the exact binary value, an exact half going away from zero.
+_ROUND_CENTS = """(CASE WHEN {x} IS NULL THEN NULL
+  WHEN {x} * 8 = floor({x} * 8) AND CAST(floor({x} * 8) AS HUGEINT) % 2 <> 0
+  THEN sign({x}) * (floor(abs({x}) * 100) + 1) / 100
+  ELSE CAST(printf('%.2f', {x}) AS DOUBLE) END)"""
+
+CART_TOTAL_ROUNDED_SQL = f"""
+WITH c AS ({_WELL_FORMED_SNAPSHOTS}),
+e AS (SELECT seq, unnest(TRY_CAST(cart_json AS JSON[])) AS v,
+             generate_subscripts(TRY_CAST(cart_json AS JSON[]), 1) AS pos
+      FROM c WHERE cart_json IS NOT NULL),
+l AS (SELECT seq, pos, coalesce({_ROUND_CENTS.format(
+          x="(TRY_CAST(v ->> 'price' AS DOUBLE) * TRY_CAST(v ->> 'quantity' AS INTEGER))")}, 0.0) AS r
+      FROM e),
+t AS (SELECT c.seq, coalesce(list_reduce(list(l.r ORDER BY l.pos), lambda a, b: a + b), 0.0) AS s
+      FROM c LEFT JOIN l ON l.seq = c.seq GROUP BY c.seq)
+SELECT seq, {_ROUND_CENTS.format(x="s")} AS total_rounded,
+       printf('%.2f', {_ROUND_CENTS.format(x="s")}) || ' $' AS total_text
+FROM t
+"""
