@@ -19,8 +19,6 @@ restart leaves the same files.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +26,7 @@ from pyspark.sql import types as T
 from ludotheque.operators import renting as RN
 from ludotheque.operators import workflows as W
 from ludotheque.schema import SCHEMAS
+from ludotheque.session import path_exists
 from ludotheque.sources.tables import read_table
 
 CLOSURES = T.StructType([
@@ -49,7 +48,7 @@ COMMANDS = T.StructType([
 
 def _deltas(spark: SparkSession, path: str, schema: T.StructType, before: int) -> DataFrame:
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    if not os.path.isdir(path) and "://" not in path:
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return (spark.read.schema(full).parquet(path).filter(F.col("batch_id") < before)
             .select(*schema.fieldNames()))
@@ -75,7 +74,7 @@ def current_state(spark: SparkSession, snapshot_dir: str, state_dir: str, batch_
              .drop("_over", "_close"))
     games = read_table(spark, snapshot_dir, "games")
     versions = f"{s}/games"
-    if os.path.isdir(versions) or "://" in versions:
+    if path_exists(spark, versions):
         stored = spark.read.parquet(versions).filter(F.col("batch_id") < batch_id)
         latest = stored.agg(F.max("batch_id")).first()[0]
         if latest is not None:
