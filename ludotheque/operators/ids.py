@@ -29,7 +29,8 @@ def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (
 
     The (group, split) key is one struct column (struct equality treats nulls
     as equal), so the numbering window and the join back to the offsets share
-    one shuffle of the rows; the per-split counts come from the numbered rows.
+    one shuffle of the rows; the per-split counts are a partial aggregate, so
+    only (key, count) pairs cross the network for them.
     """
     group, split = list(group), list(split)
     order = list(order)
@@ -39,7 +40,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (
     keyed = df.withColumn("_key", F.struct(*[F.col(k) for k in group + split]))
     local = Window.partitionBy("_key").orderBy(*order[len(split):] or [F.lit(1)])
     numbered = keyed.withColumn("_local", F.row_number().over(local))
-    counts = (numbered.groupBy("_key").agg(F.max("_local").alias("_n"))
+    counts = (keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
               .select("_key", "_key.*", "_n"))
     before = Window.partitionBy(*group).orderBy(*order[:len(split)]) \
         .rowsBetween(Window.unboundedPreceding, -1)
