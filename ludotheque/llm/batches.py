@@ -7,6 +7,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def by_bytes(batch: pa.RecordBatch, text: str = "text", most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
@@ -24,3 +26,10 @@ def by_bytes(batch: pa.RecordBatch, text: str = "text", most: int = 1 << 20) ->
 def texts_of(batch: pa.RecordBatch, text: str = "text") -> list[str]:
     """The texts of a batch, null as empty."""
     return batch.column(text).fill_null("").to_pylist()
+
+
+def block_pairs(block: Column, blocks: Column) -> Column:
+    """All pairs (left, right) with left <= right that one block of several forms with the
+    blocks 0 to ``blocks`` - 1.  A row in each pair brings any two rows together."""
+    return F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
+        F.least(block, other).alias("left"), F.greatest(block, other).alias("right")))

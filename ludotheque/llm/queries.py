@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludotheque.llm import (byte_pairs, exact_dedup, language, licenses, line_dedup, mixing, token_counts,
+from ludotheque.llm import (byte_pairs, cover_tree, exact_dedup, language, licenses, line_dedup, mixing, ngram_join, token_counts,
                             token_files)
 from ludotheque.session import scratch_path
 
@@ -74,3 +74,13 @@ def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     token_files.write_token_files(documents(spark, base_dir), path)
     return token_files.checksums(token_files.read_token_files(spark, path))
+
+
+def near_copy_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and components of near copies among all embeddings of one label."""
+    return cover_tree.near_copies(spark.read.parquet(f"{base_dir.rstrip('/')}/embeddings.parquet"), 0.93)
+
+
+def similar_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents that share at least 85 % of their four-word sequences."""
+    return ngram_join.similar_documents(documents(spark, base_dir), width=4, percent=85)
