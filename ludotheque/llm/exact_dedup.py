@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludotheque.llm.bloom import may_match
 from ludotheque.llm.words import mixed
 from ludotheque.session import materialize, scratch_path
 
@@ -172,7 +173,7 @@ def screened(groups: DataFrame, snapshot: Snapshot) -> DataFrame:
 
 def _one_text(pairs: DataFrame, docs: DataFrame, keep_id: str, name: str) -> DataFrame:
     """The text of the row that stays in each group of ``pairs``: digest, ``name``."""
-    whole = docs.select("doc_id", F.coalesce("text", F.lit("")).alias(name))
+    whole = docs.where(may_match(pairs.select(keep_id), F.col("doc_id"))).select("doc_id", F.coalesce("text", F.lit("")).alias(name))
     whole = whole.withColumn("own", F.unhex(F.sha2(name, 256)))
     return (pairs.join(whole, (F.col("digest") == F.col("own")) & F.col(keep_id).eqNullSafe(F.col("doc_id")))
             .dropDuplicates(["digest"]).select("digest", name))

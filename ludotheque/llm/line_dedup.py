@@ -1,9 +1,9 @@
 """Drop lines that many documents share.
 
-Two Bloom filters note which line hashes were seen once and which twice.  They have a fixed
-size, are built by tasks side by side and merged slice by slice; only lines that the second
-filter suspects of repeating are shuffled, where their texts are counted exactly.  A filter
-that is too small for the data lets more lines pass as suspects and changes no result.
+Two Bloom filters of a fixed size note which line hashes were seen once and which twice; only
+lines that the second one suspects of repeating are shuffled, where their texts are counted
+exactly.  A filter that is too small for the data lets more lines pass as suspects and changes
+no result.
 """
 
 from __future__ import annotations
@@ -19,14 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from ludotheque.llm.batches import by_bytes, texts_of
+from ludotheque.llm.bloom import FILTER_BITS, build_filters, may_hold, may_match
 from ludotheque.session import materialize
 
-#: Size of each filter: 2^26 bits are 8 MB, enough for some 10 million distinct lines.
-FILTER_BITS = 26
-#: Filters travel in so many slices.
-SLICES = 64
-#: Tasks that build filters: each holds and sends one pair of them, whatever it reads.
-FILTER_TASKS = 64
 _WHITE = b" \t\n\x0b\x0c\r"
 
 
@@ -37,59 +32,22 @@ def _keys(text: str, least: int) -> list[bytes]:
     return [k if len(k) >= least and (k.isascii() or len(k.decode()) >= least) else b"" for k in keys]
 
 
-def _places(keys: Iterable[bytes], bits: int) -> np.ndarray:
-    """Two places in a filter for each key, as rows."""
-    hashes = np.array([xxhash.xxh3_64_intdigest(k) for k in keys], dtype=np.uint64)
-    return np.stack([hashes >> np.uint64(64 - bits), hashes & np.uint64((1 << bits) - 1)], axis=1).astype(np.int64)
-
-
-def _seen(lines: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Which keys a filter (one bit a place) may hold."""
-    return ((lines[places >> 3] >> (places & 7).astype(np.uint8)) & 1).all(axis=1)
-
-
-def _note(lines: np.ndarray, places: np.ndarray) -> None:
-    np.bitwise_or.at(lines, places.ravel() >> 3, np.uint8(1) << (places.ravel() & 7).astype(np.uint8))
-
-
 def _line_keys(rows: pa.RecordBatch, least: int) -> list[set[bytes]]:
     return [{*_keys(text, least)} - {b""} for text in texts_of(rows)]
 
 
+def _hashes(keys: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64)
+
+
 def repeated_filter(docs: DataFrame, least: int, bits: int = FILTER_BITS) -> bytes:
     """A Bloom filter that holds at least every line key found in two or more documents."""
-    size = (1 << bits) // 8
+    def keys(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows in by_bytes(batch):
+            counts = Counter(key for keys in _line_keys(rows, least) for key in keys)
+            yield _hashes(counts), np.fromiter(counts.values(), int)
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(size, np.uint8), np.zeros(size, np.uint8)
-        for batch in batches:
-            for rows in by_bytes(batch):
-                counts = Counter(key for keys in _line_keys(rows, least) for key in keys)
-                if counts:
-                    places = _places(counts, bits)
-                    _note(twice, places[_seen(once, places) | (np.fromiter(counts.values(), int) > 1)])
-                    _note(once, places)
-        for i, (a, b) in enumerate(zip(np.split(once, SLICES), np.split(twice, SLICES))):
-            if a.any():
-                yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "once": [a.tobytes()], "twice": [b.tobytes()]})
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for row in batch.to_pylist():
-                once, twice = (np.frombuffer(row[k], np.uint8) for k in ("once", "twice"))
-                if row["slice"] in found:
-                    before = found[row["slice"]]
-                    once, twice = before[0] | once, before[1] | twice | before[0] & once
-                found[row["slice"]] = once, twice
-        for i, (_, twice) in found.items():
-            yield pa.RecordBatch.from_pydict({"slice": pa.array([i], pa.int32()), "twice": [twice.tobytes()]})
-
-    built = docs.select("text").coalesce(FILTER_TASKS).mapInArrow(build, "slice int, once binary, twice binary")
-    whole = np.zeros((SLICES, size // SLICES), np.uint8)
-    for row in built.repartition(SLICES, "slice").mapInArrow(merge, "slice int, twice binary").collect():
-        whole[row["slice"]] = np.frombuffer(row["twice"], np.uint8)
-    return whole.tobytes()
+    return build_filters(docs.select("text"), keys, bits)[1]
 
 
 def suspected_lines(docs: DataFrame, least: int, bits: int = FILTER_BITS) -> DataFrame:
@@ -97,14 +55,13 @@ def suspected_lines(docs: DataFrame, least: int, bits: int = FILTER_BITS) -> Dat
     lines = docs.sparkSession.sparkContext.broadcast(repeated_filter(docs, least, bits))
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        twice = np.frombuffer(lines.value, np.uint8)
         for batch in batches:
             for rows in by_bytes(batch):
                 held = _line_keys(rows, least)
                 owner = np.repeat(np.arange(len(held)), [len(keys) for keys in held])
                 flat = [key for keys in held for key in keys]
                 if flat:
-                    hits = np.flatnonzero(_seen(twice, _places(flat, bits)))
+                    hits = np.flatnonzero(may_hold(lines.value, _hashes(flat)))
                     yield pa.RecordBatch.from_arrays(
                         [rows.column("doc_id").take(pa.array(owner[hits])), pa.array([flat[i] for i in hits], pa.binary())],
                         ["doc_id", "key"])
@@ -132,8 +89,8 @@ def drop_repeated_lines(docs: DataFrame, least: int = 40, documents: int = 5, bi
     n_dropped, which replace columns of these names.
     """
     suspects = materialize(suspected_lines(docs, least, bits), "suspected-lines")
-    lost = (suspects.join(repeated_lines(suspects, documents), "key").where("doc_id < keep_id")
-            .groupBy("doc_id").agg(F.collect_set("key").alias("keys")))
+    lost = materialize(suspects.join(repeated_lines(suspects, documents), "key").where("doc_id < keep_id")
+            .groupBy("doc_id").agg(F.collect_set("key").alias("keys")), "lost-lines")
     docs = docs.drop("n_lines", "n_dropped")
     names = docs.columns
     text = names.index("text")
@@ -157,5 +114,8 @@ def drop_repeated_lines(docs: DataFrame, least: int = 40, documents: int = 5, bi
                     [*columns, pa.array(before, pa.int64()), pa.array(dropped, pa.int64())], [*names, "n_lines", "n_dropped"])
 
     schema = StructType(docs.schema.fields).add("n_lines", LongType()).add("n_dropped", LongType())
-    joined = docs.join(lost, docs["doc_id"] == lost["doc_id"], "left")
-    return joined.select(*[docs[c] for c in names], lost["keys"].alias("lost keys")).mapInArrow(drop, schema)
+    may_lose = may_match(lost.select("doc_id"), docs["doc_id"])
+    some = docs.where(may_lose).join(lost, docs["doc_id"] == lost["doc_id"], "left").select(
+        *[docs[c] for c in names], lost["keys"].alias("lost keys"))
+    others = docs.where(~may_lose).select(*[docs[c] for c in names], F.lit(None).cast("array<binary>").alias("lost keys"))
+    return some.unionAll(others).mapInArrow(drop, schema)
