@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludotheque.llm import byte_pairs, language, line_dedup, mixing, ngram_join
+from ludotheque.llm.bloom import may_match
 from ludotheque.llm.queries import documents
 from ludotheque.session import materialize
 
@@ -36,8 +37,10 @@ def own_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document, that with the smallest doc_id, of each group of near copies."""
-    copies = ngram_join.similar_documents(docs, width=5, percent=80).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = materialize(ngram_join.similar_documents(docs, width=5, percent=80)
+                         .where("doc_id <> component_id").select("doc_id"), "copies")
+    may_go = may_match(copies, docs["doc_id"])
+    return docs.where(may_go).join(copies, "doc_id", "left_anti").select(*docs.columns).unionAll(docs.where(~may_go))
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
