@@ -138,12 +138,16 @@ def _gradients(net: Network, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
 
 
 def train_on(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> Network:
-    """Train on labelled documents: columns text and lang.  At most ``most`` of them, picked by
-    a hash of their text, come to the driver."""
-    sample = (docs.where("lang is not null and text is not null").select("text", "lang")
-              .orderBy(F.xxhash64("text"), "lang").limit(most).collect())
+    """Train on labelled documents: columns doc_id, text and lang.  About nine tenths of
+    ``most`` of them, picked by a hash of doc_id, come to the driver, and never more than
+    ``most``."""
+    labelled = docs.where("lang is not null and doc_id is not null")
+    picked = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * F.lit(2.0 ** -53)
+    share = 0.9 * most / max(labelled.count(), 1)
+    sample = labelled.where(picked < share).where("text is not null").select("doc_id", "text", "lang").limit(most).collect()
     if not sample:
         raise ValueError("no labelled text to learn from")
+    sample.sort(key=lambda r: (r["doc_id"], r["text"], r["lang"]))
     return train([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
