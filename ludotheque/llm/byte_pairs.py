@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ludotheque.llm.batches import by_bytes, texts_of
-from ludotheque.llm.tokenizer import KEPT_LENGTH, KEPT_WORDS, tokenizer_file
+from ludotheque.llm.tokenizer import forget_some, tokenizer_file
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How texts are split before merging: published with the vocabulary.
@@ -85,14 +85,10 @@ class BytePairs:
         for text in texts:
             first, *rest = [text] if _unsafe_space.search(text) else text.split(" ")
             cut.append([first, *[" " + chunk for chunk in rest]])
-        every = set().union(*cut)
-        if len(self._ids) + len(every) > KEPT_WORDS:
-            self._ids = {}
-        new = list(every - self._ids.keys())
+        new = list(set().union(*cut) - self._ids.keys())
         self._ids.update(zip(new, self._encode(new)))
         ids = [b"".join(map(self._ids.__getitem__, chunks)) for chunks in cut]
-        for chunk in [c for c in new if len(c) > KEPT_LENGTH]:
-            del self._ids[chunk]
+        forget_some(self._ids, new)
         return ids
 
     def decode(self, ids: bytes) -> bytes:

@@ -10,14 +10,13 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Iterable
 
-import numpy as np
-
-#: Words kept at most; beyond that the task starts anew, which costs time but no memory.
+#: Words kept by a task at most.  Words that come later are encoded in each batch they occur in.
 KEPT_WORDS = 400_000
-#: Longer words are encoded whenever they occur.
+#: Longer words are never kept.
 KEPT_LENGTH = 100
 
 _sign_after_word = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
@@ -28,6 +27,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def forget_some(kept: dict[str, bytes], new: Iterable[str]) -> None:
+    """Take words out again that would let a task's memory grow with its data."""
+    full = len(kept) > KEPT_WORDS
+    for word in [w for w in new if full or len(w) > KEPT_LENGTH]:
+        del kept[word]
+
+
 def _byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in vocabularies of byte-level tokens:
     visible Latin-1 characters stand for themselves, the others follow from U+0100 on."""
@@ -36,6 +42,10 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Encodes texts word by word with the tokenizers library.
 
@@ -70,20 +80,16 @@ class WordEncoder:
         found = {}
         for word in plain:
             mapped = word if word.isascii() else word.encode().decode("latin-1").translate(self._letters)
-            found[word] = np.array([t.id for t in self._model.tokenize(mapped)], dtype="<u4").tobytes()
+            found[word] = _packed([t.id for t in self._model.tokenize(mapped)])
         encoded = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
-        found.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(others, encoded))
+        found.update((w, _packed(e.ids)) for w, e in zip(others, encoded))
         return found
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The token ids of each text, as little-endian unsigned 32-bit integers."""
         split = [self._words(text) for text in texts]
-        every = set().union(*split)
-        if len(self._ids) + len(every) > KEPT_WORDS:
-            self._ids = {}
-        new = self._encode(every - self._ids.keys())
+        new = self._encode(set().union(*split) - self._ids.keys())
         self._ids.update(new)
         ids = [b"".join(map(self._ids.__getitem__, words)) for words in split]
-        for word in [w for w in new if len(w) > KEPT_LENGTH]:
-            del self._ids[word]
+        forget_some(self._ids, new)
         return ids
