@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludotheque.llm.batches import block_pairs, by_bytes
+from ludotheque.llm.bloom import may_match
 from ludotheque.llm.components import components
 from ludotheque.llm.words import mixed, shingle_sets, text_buffer, word_hashes
 from ludotheque.session import materialize
@@ -29,7 +30,7 @@ from ludotheque.session import materialize
 #: Each band of sizes ends at so many times its start.
 BAND = 1.3
 #: Sets in a block of a class: at least, and at most; in between a class has 64 blocks.
-BLOCK_ROWS = (128, 2048)
+BLOCK_ROWS = (512, 2048)
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -164,10 +165,10 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     by_signature = Window.partitionBy("signature").orderBy("name")
     meet = (texts.mapInArrow(sign, "signature long, name long")
             .select("name", F.first("name").over(by_signature).alias("other")).where("name <> other").distinct())
-    classes = components(meet)
+    classes = components(materialize(meet, "signature-links"))
     members = classes.unionAll(classes.select("component", "component").distinct()).toDF("name", "class")
     links = _compare(texts, materialize(members.join(nodes, "name").select("node", "class"), "classes"), width, percent)
-    found = components(links)
+    found = components(materialize(links, "similar-sets"))
     placed = nodes.join(found, nodes["node"] == found["node"], "left").select("name", F.coalesce("component", nodes["node"]).alias("component_id"))
     return (sets.join(placed.withColumnRenamed("name", "own"), (F.col("name") == F.col("own")) & (F.col("n") > 0), "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
@@ -212,7 +213,8 @@ def _compare(texts: DataFrame, members: DataFrame, width: int, percent: int) ->
                 yield pa.RecordBatch.from_arrays([_ints(names[moved]), _ints(roots[moved])], ["a", "b"])
 
     # A node may stand for several rows that repeat its doc_id; comparing more does no harm.
-    own = (texts.join(placed, texts["doc_id"] == placed["node"]).select("text", "node", "class", "blocks", "block")
+    some = texts.where(may_match(members.select("node"), F.col("doc_id")))
+    own = (some.join(placed, F.col("doc_id") == F.col("node")).select("text", "node", "class", "blocks", "block")
            .mapInArrow(collect, "node long, class long, blocks long, block long, elements array<long>"))
     return (own.select("node", "class", "block", "elements", F.inline(block_pairs(F.col("block"), F.col("blocks"))))
             .repartition("class", "left", "right").sortWithinPartitions("class", "left", "right")
