@@ -33,14 +33,18 @@ SNAPSHOT_ITEM = "array<struct<id:string,name:string,price:double,quantity:int,ma
 
 def snapshot_status(cart_json: Column) -> Column:
     """'empty' for a missing snapshot, 'ok' for a JSON array of objects,
-    'rejected' otherwise."""
-    trimmed = X.utrim(cart_json)
-    elements = F.from_json(cart_json, "array<string>")
-    objects = F.forall(elements, lambda e: e.isNotNull() & F.ltrim(e).startswith("{"))
-    well_formed = (trimmed.rlike(r"(?s)^\[.*\]$") & F.json_array_length(cart_json).isNotNull()
-                   & F.coalesce(objects, F.lit(False)))
+    'rejected' otherwise.
+
+    The JSON reader stops after the first value, so the text is read once
+    inside an array and once inside an object: text after its end breaks one
+    of the two, or makes a second element."""
+    strict = {"allowSingleQuotes": "false", "mode": "PERMISSIVE"}
+    in_array = F.from_json(F.concat(F.lit("["), cart_json, F.lit("]")), "array<array<map<string,string>>>", strict)
+    in_object = F.from_json(F.concat(F.lit('{"cart":'), cart_json, F.lit("}")), "cart array<map<string,string>>", strict)
+    well_formed = ((F.size(in_array) == 1) & F.forall(in_array[0], lambda e: e.isNotNull())
+                   & F.forall(in_object["cart"], lambda e: e.isNotNull()))
     return (F.when(cart_json.isNull(), F.lit("empty"))
-            .when(well_formed, F.lit("ok")).otherwise(F.lit("rejected")))
+            .when(F.coalesce(well_formed, F.lit(False)), F.lit("ok")).otherwise(F.lit("rejected")))
 
 
 def snapshot_carts(checkouts: DataFrame) -> DataFrame:
@@ -70,14 +74,10 @@ def snapshot_items(checkouts: DataFrame) -> DataFrame:
         F.col("it.maxStock").alias("max_stock"))
 
 
-def snapshot_json(items: DataFrame) -> DataFrame:
-    """Items back to one JSON snapshot per seq, ids written as strings, in
-    item order."""
-    packed = items.groupBy("seq").agg(F.sort_array(F.collect_list(F.struct(
-        "position", F.col("id").cast("string").alias("id"), "name", "price", "quantity",
-        F.col("max_stock").alias("maxStock")))).alias("arr"))
-    return packed.select("seq", F.to_json(F.transform(
-        "arr", lambda x: x.dropFields("position"))).alias("cart_json"))
+def snapshot_json(checkouts: DataFrame) -> DataFrame:
+    """Every readable snapshot written back as JSON text, with the ids as they
+    were stored; an empty or missing cart is an empty array."""
+    return snapshot_carts(checkouts).select("seq", F.to_json("items").alias("cart_json"))
 
 
 def cart_item_count(checkouts: DataFrame) -> DataFrame:
@@ -179,10 +179,11 @@ def pending_purchases(items: DataFrame) -> DataFrame:
 
 
 def charge_line_items(items: DataFrame) -> DataFrame:
-    """Card-payment charge records: price in whole cents, truncated."""
+    """Card-payment charge records: price in whole cents, truncated; null for a
+    price beyond what a whole number of cents can hold."""
     return items.select("seq", "position", F.lit(CHARGE_CURRENCY).alias("currency"),
                         F.col("name").alias("product_name"),
-                        (F.col("price") * F.lit(100.0)).cast("bigint").alias("unit_amount"),
+                        (F.col("price") * F.lit(100.0)).try_cast("bigint").alias("unit_amount"),
                         "quantity")
 
 

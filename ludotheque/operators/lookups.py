@@ -154,5 +154,7 @@ def owned_rental_lines(users: DataFrame, rentals: DataFrame, lines: DataFrame, g
     known = lines.join(games.select("game_id"), "game_id", "left_semi")
     out = owned.join(known, "rental_id").select("seq", "rental_id", "game_id", "quantity",
                                                 "due_date", "returned_date")
-    refused = req.select("seq").join(out.select("seq"), "seq", "left_anti")
+    code = F.when(F.col("rental_id").isNull(), F.lit("MISSING_ID")).otherwise(F.lit("NOT_FOUND_OR_NOT_OWNER"))
+    refused = (requests.filter(F.col("game_id").isNull()).join(out.select("seq"), "seq", "left_anti")
+               .select("seq", "rental_id", "email", code.alias("code")))
     return out, refused

@@ -215,3 +215,20 @@ def days_late_quantiles(lines: DataFrame, games: DataFrame, accuracy: int = 1000
     return (late.groupBy("category").agg(F.count(F.lit(1)).alias("lines"), q.alias("q"))
             .select("category", "lines", F.col("q")[0].cast("int").alias("p50"),
                     F.col("q")[1].cast("int").alias("p90"), F.col("q")[2].cast("int").alias("p99")))
+
+
+def monthly_sales(games: DataFrame, rentals: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines, units, value and distinct renters by month of start and game
+    category; repeated rows count once, and unknown games have no category.
+
+    Lines are first summed for each renter, month and category, so a large
+    category is spread over its renters before they are counted."""
+    by = [F.trunc("start_date", "month").alias("month"), F.col("category")]
+    per_renter = (lines.distinct().join(games.select("game_id", "category"), "game_id", "left")
+                  .join(rentals.select("rental_id", "user_id"), "rental_id", "left")
+                  .groupBy(*by, "user_id")
+                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
+                       F.sum("line_price").alias("sales")))
+    return per_renter.groupBy("month", "category").agg(
+        F.sum("lines").alias("lines"), F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"), F.count("user_id").alias("renters"))

@@ -281,9 +281,7 @@ def _hot_member_fold(ctx: DataFrame, stock_ok: DataFrame, hot: DataFrame, cap: i
         inactive = ~has_sd & ~F.col("is_active").eqNullSafe(F.lit(True))
         return over, inactive, dup
 
-    rounds = 0
     while True:
-        rounds += 1
         j = rows.join(F.broadcast(state), "user_id")
         last = F.aggregate("acc", F.struct(F.lit(-1).cast("long").alias("o1"),
                                            F.lit(-1).cast("long").alias("o2")),
@@ -302,8 +300,6 @@ def _hot_member_fold(ctx: DataFrame, stock_ok: DataFrame, hot: DataFrame, cap: i
                          F.when(F.col("_next").isNull(), F.col("acc"))
                          .otherwise(F.concat("acc", F.array("_next"))).alias("acc")))
         state = materialize(grown, "rent-member-state")
-        if rounds > 10 * cap + 10:
-            raise RuntimeError("member fold did not settle")
 
     j = rows.join(F.broadcast(state.withColumnRenamed("held", "_held_end")), "user_id")
     j = j.withColumn("_before", before(F.col("acc")))
@@ -519,12 +515,15 @@ def _static_outcome(ctx: DataFrame, stock_ok: DataFrame, cap: int) -> DataFrame:
 def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: DataFrame,
                invoices: DataFrame, requests: DataFrame, cap: int = MAX_UNITS_HELD,
                days: int = DEFAULT_RENTAL_DAYS, max_invoices: int = MAX_INVOICES_PER_RENTAL,
-               max_rounds: int = 100, hot_game_requests: int = 200_000,
+               hot_game_requests: int = 200_000,
                blocks: int = 256, hot_member_requests: int = 200_000) -> RentRun:
     """Admit requests in (o1, o2) order; see the module docstring.  Games
     with more than ``hot_game_requests`` requests have their stock replayed
     in ``blocks`` parallel blocks; members with more than
-    ``hot_member_requests`` requests are folded in bounded rounds."""
+    ``hot_member_requests`` requests are folded in bounded rounds.
+
+    Every round settles at least the first request still open in each chain of
+    dependent ones, so rounds need no limit."""
     spark = requests.sparkSession
     checkpoint_dir(spark)
     req = prepare_requests(requests)
@@ -539,8 +538,6 @@ def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: Da
     rounds = 0
     while True:
         rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"rent admission did not settle within {max_rounds} rounds")
         passes = _run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy,
                                 any_heavy).select(*ORDER, "user_pass")
         new_ok = materialize(_run_game_fold(ctx, passes, stock_ok, hot, points), "rent-stock-round")

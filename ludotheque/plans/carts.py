@@ -27,7 +27,7 @@ def rejected_cart_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cart_snapshot_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored carts written back as JSON text, ids as strings."""
-    return C.snapshot_json(C.snapshot_items(_checkouts(spark, base_dir)))
+    return C.snapshot_json(_checkouts(spark, base_dir))
 
 
 def cart_item_count(spark: SparkSession, base_dir: str) -> DataFrame:

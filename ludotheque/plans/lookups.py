@@ -64,6 +64,11 @@ def owned_rental_lines_with_refusals(spark: SparkSession, base_dir: str) -> tupl
                                              "games", "return_requests"))
 
 
+def refused_rental_returns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-rental return requests refused for a missing or foreign rental."""
+    return owned_rental_lines_with_refusals(spark, base_dir)[1]
+
+
 # DuckDB has no accent-insensitive collation key; lower(strip_accents(x))
 # states the same comparison for the shop's data.
 CATALOG_LISTING_SQL = """
@@ -144,3 +149,13 @@ JOIN rental_lines l ON l.rental_id = r.rental_id
 JOIN games g ON g.game_id = l.game_id
 WHERE q.game_id IS NULL AND lower(strip_accents(u.email)) = lower(strip_accents(q.email))
 """
+
+REFUSED_RENTAL_RETURNS_SQL = """
+SELECT q.seq, q.rental_id, q.email,
+       CASE WHEN q.rental_id IS NULL THEN 'MISSING_ID' ELSE 'NOT_FOUND_OR_NOT_OWNER' END AS code
+FROM return_requests q
+WHERE q.game_id IS NULL AND NOT EXISTS (
+  SELECT 1 FROM rentals r JOIN users u ON u.user_id = r.user_id
+  JOIN rental_lines l ON l.rental_id = r.rental_id JOIN games g ON g.game_id = l.game_id
+  WHERE r.rental_id = q.rental_id AND lower(strip_accents(u.email)) = lower(strip_accents(q.email)))
+"""

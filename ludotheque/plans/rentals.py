@@ -30,6 +30,11 @@ def max_days_late(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.max_days_late(*read_tables(spark, base_dir, "rental_lines"))
 
 
+def monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rental sales by month and game category."""
+    return R.monthly_sales(*read_tables(spark, base_dir, "games", "rentals", "rental_lines"))
+
+
 def late_fee_rental(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.late_fee_rental(*read_tables(spark, base_dir, "rental_lines"))
 
@@ -190,3 +195,12 @@ FROM rental_lines
 WHERE start_date IS NOT NULL AND duration_days IS NOT NULL
   AND (due_date IS NULL OR due_date <> start_date + duration_days)
 """
+
+MONTHLY_SALES_SQL = """
+SELECT CAST(date_trunc('month', l.start_date) AS DATE) AS month, g.category, count(*) AS lines,
+       CAST(coalesce(sum(l.quantity), 0) AS BIGINT) AS units, coalesce(sum(l.line_price), 0.0) AS sales,
+       count(DISTINCT r.user_id) AS renters
+FROM (SELECT DISTINCT * FROM rental_lines) l
+LEFT JOIN games g ON g.game_id = l.game_id LEFT JOIN rentals r ON r.rental_id = l.rental_id
+GROUP BY 1, 2
+"""

@@ -63,7 +63,7 @@ def checkout_single_run(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
         spark, base_dir, *_SNAPSHOT, "checkouts")
     run = RN.rent_batch(users, games, rentals, lines, invoices,
                         single_checkout_requests(users, games, checkouts))
-    charge = games.select("game_id", (F.col("daily_price") * F.lit(100.0)).cast("bigint").alias("_cents"),
+    charge = games.select("game_id", (F.col("daily_price") * F.lit(100.0)).try_cast("bigint").alias("_cents"),
                           F.concat(F.lit(CHARGE_PREFIX), F.col("name")).alias("_desc"))
     charged = ~F.col("outcome").isin("UNKNOWN_GAME", "OUT_OF_STOCK")
     out = (run.outcomes.join(charge, "game_id", "left")

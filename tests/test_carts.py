@@ -164,3 +164,20 @@ def test_pending_purchases_keep_item_order(spark):
     items, _ = C.parse_checkout_items(co)
     got = C.pending_purchases(items).first()
     assert [(i.id, i.quantity) for i in got["items"]] == [(9, 2), (3, 1)]
+
+
+def test_broken_snapshots_are_rejected_and_carts_written_back_whole(spark):
+    texts = {  # made-up carts
+        1: "[{'id': '1'}]", 2: '["{x"]', 3: '[{"id":"1"}],[{"id":"2"}]', 4: '[{"id":"1"}] more', 5: '[{"id":"1"}]]',
+        6: "[1]", 7: '{"id":"1"}', 8: '[{"id":"1"}', 9: "", 10: "[]", 11: None,
+        12: ' [{"id":"007","name":"Go"}, {"id":"abc"}] '}
+    df = spark.createDataFrame(list(texts.items()), "seq long, cart_json string")
+    assert sorted(r["seq"] for r in C.rejected_snapshots(df).collect()) == [*range(1, 10)]
+    assert {r["seq"]: r["cart_json"] for r in C.snapshot_json(df).collect()} == {
+        10: "[]", 11: "[]", 12: '[{"id":"007","name":"Go"},{"id":"abc"}]'}
+
+
+def test_a_price_beyond_whole_cents_gives_no_amount(spark):
+    df = spark.createDataFrame([(1, 1, "made up", 1e300, 1), (1, 2, "Go", 19.99, 1)],
+                               "seq long, position int, name string, price double, quantity int")
+    assert [r["unit_amount"] for r in C.charge_line_items(df).orderBy("position").collect()] == [None, 1998]
