@@ -68,7 +68,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     sizes = stored.groupBy("part").agg(F.max(F.col("start_in_part") + F.size("ids")).alias("in_part"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("in_part").over(before), F.lit(0)).alias("base"))
-    return stored.join(starts, "part").select(
+    # One row for each file: small for any number of documents.
+    return stored.join(F.broadcast(starts), "part").select(
         "doc_id", (F.col("base") + F.col("start_in_part")).alias("start"), "ids")
 
 
