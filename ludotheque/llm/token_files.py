@@ -21,6 +21,7 @@ VOCABULARY = "word_bpe_49k.json"
 #: ORC settings: rows between index entries, and the column with Bloom filters.
 FORMAT = {"compression": "zstd", "orc.row.index.stride": "1000", "orc.stripe.size": str(32 << 20),
           "orc.bloom.filter.columns": "doc_id", "orc.bloom.filter.fpp": "0.01"}
+SCHEMA = "part int, doc_id long, start_in_part long, n_tokens long, ids array<int>"
 
 
 def write_token_files(docs: DataFrame, path: str, end_id: int = 1, folder: str | None = None,
@@ -32,7 +33,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 1, folder: str |
     side, and those with a null doc_id come first.  ``path`` must not exist yet.
 
     Columns written: part (number of the file in document order), doc_id, start_in_part
-    (ids before the document in its file), ids.
+    (ids before the document in its file), n_tokens, ids.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
@@ -47,15 +48,15 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 1, folder: str |
                 values = np.frombuffer(b"".join(encoded), dtype="<i4")
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(encoded), part, np.int32)), rows.column("doc_id"),
-                     pa.array(ends[:-1] + start), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
-                    ["part", "doc_id", "start_in_part", "ids"])
+                     pa.array(ends[:-1] + start), pa.array(np.diff(ends)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
+                    ["part", "doc_id", "start_in_part", "n_tokens", "ids"])
                 start += int(ends[-1])
 
     spark = docs.sparkSession
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (docs.select("doc_id", "text").repartitionByRange(files, "doc_id")
                .sortWithinPartitions("doc_id"))
-    writer = ordered.mapInArrow(encode, "part int, doc_id long, start_in_part long, ids array<int>").write
+    writer = ordered.mapInArrow(encode, SCHEMA).write
     writer.options(**FORMAT).orc(path)
 
 
@@ -64,8 +65,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     Only the numbers of ids in each file are added up to find where a file starts.
     """
-    stored = spark.read.schema("part int, doc_id long, start_in_part long, ids array<int>").orc(path)
-    sizes = stored.groupBy("part").agg(F.max(F.col("start_in_part") + F.size("ids")).alias("in_part"))
+    stored = spark.read.schema(SCHEMA).orc(path)
+    sizes = stored.groupBy("part").agg(F.max(F.col("start_in_part") + F.col("n_tokens")).alias("in_part"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("part", F.coalesce(F.sum("in_part").over(before), F.lit(0)).alias("base"))
     # One row for each file: small for any number of documents.
