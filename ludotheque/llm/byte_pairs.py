@@ -8,6 +8,7 @@ merges pairs in rank order.
 from __future__ import annotations
 
 import base64
+import functools
 import re
 from collections.abc import Iterator
 
@@ -96,6 +97,12 @@ class BytePairs:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
+@functools.cache
+def byte_pairs(path: str) -> BytePairs:
+    """The encoder of a vocabulary file, shared by all tasks that a Python worker runs."""
+    return BytePairs(path)
+
+
 def encode_documents(docs: DataFrame, folder: str | None = None, vocabulary: str = VOCABULARY) -> DataFrame:
     """Encode every document to byte-pair token ids and decode them again.
 
@@ -105,7 +112,7 @@ def encode_documents(docs: DataFrame, folder: str | None = None, vocabulary: str
     Returns doc_id, ids (little-endian unsigned 32-bit integers), decoded (bytes).
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = BytePairs(tokenizer_file(vocabulary, folder))
+        pairs = byte_pairs(tokenizer_file(vocabulary, folder))
         for batch in batches:
             for rows in by_bytes(batch):
                 ids = pairs.encode(texts_of(rows))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from ludotheque.llm.batches import by_bytes, texts_of
-from ludotheque.llm.tokenizer import WordEncoder, tokenizer_file
+from ludotheque.llm.batches import by_bytes
+from ludotheque.llm.tokenizer import tokenizer_file, word_encoder
 
 VOCABULARY = "word_bpe_49k.json"
 
@@ -26,10 +27,10 @@ def token_counts(docs: DataFrame, limit: int = 2048, folder: str | None = None,
     Returns doc_id, n_bytes, n_tokens, over_limit.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file(vocabulary, folder))
+        encoder = word_encoder(tokenizer_file(vocabulary, folder))
         for batch in batches:
-            for part in by_bytes(batch):
-                tokens = pa.array([len(ids) // 4 for ids in encoder.encode(texts_of(part))], pa.int64())
+            for part in by_bytes(batch, most=8 << 20):
+                tokens = pa.array(np.diff(encoder.encode(part.column("text"))[1]))
                 size = pc.binary_length(part.column("text")).fill_null(0).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), size, tokens, pc.greater(tokens, limit)],

@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ludotheque.llm.batches import by_bytes, texts_of
-from ludotheque.llm.tokenizer import WordEncoder, tokenizer_file
+from ludotheque.llm.batches import by_bytes
+from ludotheque.llm.tokenizer import tokenizer_file, word_encoder
 
 VOCABULARY = "word_bpe_49k.json"
 #: ORC settings: rows between index entries, and the column with Bloom filters.
@@ -39,15 +39,14 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 1, folder: str |
         from pyspark import TaskContext
 
         part, start = TaskContext.get().partitionId(), 0
-        encoder = WordEncoder(tokenizer_file(vocabulary, folder))
-        end = np.array([end_id], dtype="<u4").tobytes()
+        encoder = word_encoder(tokenizer_file(vocabulary, folder))
         for batch in batches:
-            for rows in by_bytes(batch):
-                encoded = [ids + end for ids in encoder.encode(texts_of(rows))]
-                ends = np.concatenate([[0], np.cumsum([len(ids) // 4 for ids in encoded])])
-                values = np.frombuffer(b"".join(encoded), dtype="<i4")
+            for rows in by_bytes(batch, most=8 << 20):
+                ids, starts = encoder.encode(rows.column("text"))
+                values = np.insert(ids, starts[1:], end_id)
+                ends = starts + np.arange(len(starts))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(encoded), part, np.int32)), rows.column("doc_id"),
+                    [pa.array(np.full(rows.num_rows, part, np.int32)), rows.column("doc_id"),
                      pa.array(ends[:-1] + start), pa.array(np.diff(ends)), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)],
                     ["part", "doc_id", "start_in_part", "n_tokens", "ids"])
                 start += int(ends[-1])

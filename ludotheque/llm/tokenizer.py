@@ -1,25 +1,30 @@
 """Token ids of whole texts by a vocabulary whose tokens never span white space.
 
-Every word is encoded once for each task and kept: token ids of a text are those of its
-words in a row.  The vocabulary files meant here lower-case a text, drop its white space and
+Every word is encoded once for each Python worker and kept, also for the worker's next tasks:
+token ids of a text are those of its words in a row.  The vocabulary files meant here lower-case a text, drop its white space and
 split letters from signs, so cutting at a space, at a line end, or between a letter and the
 comma or full stop that ends a word changes nothing.
 """
 
 from __future__ import annotations
 
+import functools
 import os
-import re
 import struct
 import unicodedata
 from collections.abc import Iterable
 
-#: Words kept by a task at most.  Words that come later are encoded in each batch they occur in.
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+#: Words kept by a worker at most.  Words that come later are encoded in each batch they occur in.
 KEPT_WORDS = 400_000
 #: Longer words are never kept.
 KEPT_LENGTH = 100
 
-_sign_after_word = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
+#: Pattern and replacement that put a space before the sign that ends a word.
+_SIGN_AFTER_WORD = r"([a-z])([.,])([ \n])", r"\1 \2\3"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,7 +33,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def forget_some(kept: dict[str, bytes], new: Iterable[str]) -> None:
-    """Take words out again that would let a task's memory grow with its data."""
+    """Take words out again that would let a worker's memory grow with its data."""
     full = len(kept) > KEPT_WORDS
     for word in [w for w in new if full or len(w) > KEPT_LENGTH]:
         del kept[word]
@@ -64,10 +69,11 @@ class WordEncoder:
         self._letters = _byte_letters()
         self._ids: dict[str, bytes] = {}
 
-    def _words(self, text: str) -> list[str]:
-        if "<|" not in text:  # special strings are looked for before lower-casing
-            text = text.encode("utf-8", "replace").lower().decode()
-        return _sign_after_word.sub(r" \1", text).replace("\n", " ").split(" ")
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        # Special strings are looked for before lower-casing, so texts with one keep their case.
+        lower = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        apart = pc.replace_substring_regex(lower, *_SIGN_AFTER_WORD)
+        return pc.split_pattern(pc.replace_substring(apart, "\n", " "), " ")
 
     def _is_one_word(self, word: str) -> bool:
         """Whether the library's own preparation would hand this word to its model as it is."""
@@ -85,11 +91,26 @@ class WordEncoder:
         found.update((w, _packed(e.ids)) for w, e in zip(others, encoded))
         return found
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The token ids of each text, as little-endian unsigned 32-bit integers."""
-        split = [self._words(text) for text in texts]
-        new = self._encode(set().union(*split) - self._ids.keys())
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all texts in a row, and where each text starts among them, with the
+        end of the last one.  A null text has no tokens."""
+        split = self._words(texts.fill_null(""))
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_pylist()
+        new = self._encode([word for word in distinct if word not in self._ids])
         self._ids.update(new)
-        ids = [b"".join(map(self._ids.__getitem__, words)) for words in split]
+        of_word = [self._ids[word] for word in distinct]
         forget_some(self._ids, new)
-        return ids
+
+        sizes = np.fromiter(map(len, of_word), np.int64, len(of_word)) // 4
+        firsts = np.cumsum(sizes) - sizes
+        used = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[used])])
+        places = np.arange(ends[-1]) + np.repeat(firsts[used] - ends[:-1], sizes[used])
+        return np.frombuffer(b"".join(of_word), dtype="<i4")[places], ends[split.offsets.to_numpy()]
+
+
+@functools.cache
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of a vocabulary file, shared by all tasks that a Python worker runs."""
+    return WordEncoder(path)
