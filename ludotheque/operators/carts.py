@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from ludotheque.functions import text as X
 from ludotheque.operators.ids import running_by_key, split_points
-from ludotheque.schema import CHARGE_CURRENCY, MAX_CART_UNITS
+from ludotheque.schema import CHARGE_CURRENCY, DEFAULT_RENTAL_DAYS, MAX_CART_UNITS
 
 # ---------------------------------------------------------------- snapshots
 
@@ -187,6 +187,19 @@ def charge_line_items(items: DataFrame) -> DataFrame:
                         "quantity")
 
 
+def charge_gaps(items: DataFrame, games: DataFrame) -> DataFrame:
+    """What each cart was charged at the prices its browser sent, in whole cents, beside what the
+    catalogue bills for the rental."""
+    priced, quantity = F.col("daily_price").isNotNull(), F.col("quantity")
+    cents = F.col("price") * 100
+    catalogue = games.select(F.col("game_id").alias("id"), "daily_price")
+    return items.join(catalogue, "id", "left").groupBy("seq").agg(
+        (F.coalesce(F.sum(F.when(priced, (cents - cents % 1) * quantity)), F.lit(0.0)) / 100).alias("charged"),
+        F.coalesce(F.sum(F.when(priced, F.col("daily_price") * quantity * DEFAULT_RENTAL_DAYS)), F.lit(0.0)).alias("billed"),
+        F.count_if(priced & (F.col("price") != F.col("daily_price"))).alias("stale_items"),
+        F.count_if(~priced).alias("unpriced_items"))
+
+
 # ---------------------------------------------------------------- cart replay
 
 RESET_ACTIONS = ("clear", "checkout", "login", "logout")
@@ -305,7 +318,8 @@ class CartState:
 def _fold_batches(batches, cap: int):
     """Replay sorted (cart, segment, seq) rows; yields Arrow batches of
     FOLD_SCHEMA rows: one 'event' row per distinct seq and one 'item' row per
-    item left in a cart when its segment ends."""
+    item left in a cart when its segment ends; before an emptying action, one
+    'emptied' row per item in the cart."""
     out = {f.name: [] for f in FOLD_SCHEMA.fields}
     keys = list(out)
 
@@ -313,9 +327,9 @@ def _fold_batches(batches, cap: int):
         for k in keys:
             out[k].append(row.get(k))
 
-    def flush_items(cart, state):
+    def flush_items(cart, state, kind="item", action=None):
         for gid, (qty, _limit, name, price) in state.items.items():
-            emit({"kind": "item", "cart_id": cart, "game_id": gid, "name": name, "price": price,
+            emit({"kind": kind, "action": action, "cart_id": cart, "game_id": gid, "name": name, "price": price,
                   "quantity": qty})
 
     def drain():
@@ -338,6 +352,8 @@ def _fold_batches(batches, cap: int):
                 continue
             last_seq = seq
             action, gid = cols["action"][i], cols["game_id"][i]
+            if action in RESET_ACTIONS:
+                flush_items(cart, state, "emptied", action)
             row = state.apply(action, gid, cols["name"][i], cols["price"][i], cols["stock"][i])
             row.update(kind="event", seq=seq, cart_id=cart, game_id=gid, action=action)
             emit(row)
@@ -399,3 +415,21 @@ def cart_sessions(events: DataFrame) -> DataFrame:
     return (numbered.groupBy("cart_id", F.col("session_no").cast("long").alias("session_no"))
             .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
                  F.count(F.lit(1)).alias("events"), last.alias("units_at_end")))
+
+
+def cart_conversion(events: DataFrame) -> DataFrame:
+    """Per game, the units put into carts and whether they were bought, dropped or left there."""
+    kind, action, quantity = F.col("kind"), F.col("action"), F.col("quantity")
+    emptied = kind == "emptied"
+    added = (F.col("outcome") == "ACCEPTED") | (F.col("applied") & (action == "increment"))
+    dropped = (F.when(emptied & (action != "checkout"), quantity)
+               .when(F.col("applied") & (action == "decrement"), 1).otherwise(F.col("removed_units")))
+
+    def total(units: Column) -> Column:
+        return F.coalesce(F.sum(units), F.lit(0)).cast("long")
+
+    per_game = replay_carts(events).groupBy("game_id").agg(
+        F.count_if(added).alias("units_added"),
+        total(F.when(emptied & (action == "checkout"), quantity)).alias("units_bought"),
+        total(dropped).alias("units_dropped"), total(F.when(kind == "item", quantity)).alias("units_left"))
+    return per_game.where("units_added > 0").withColumn("conversion", F.col("units_bought") / F.col("units_added"))

@@ -57,13 +57,13 @@ def generate_users(spark: SparkSession, n: int = 300, seed: int = 0,
         (draw(seed, "active", row, 2) == 1).alias("is_active"))
 
 
-def generate_games(spark: SparkSession, n: int = 300, seed: int = 0) -> DataFrame:
+def generate_games(spark: SparkSession, n: int = 300, seed: int = 0, numbers_after: int = 0) -> DataFrame:
     """n games, ids 1..n, each (name, category) unique because the name ends
-    with the id; price 5 to 30 with two decimals, stock 1 to 10."""
+    with a number of its own, the id plus ``numbers_after``; price 5 to 30 with two decimals, stock 1 to 10."""
     row = F.col("row")
     words = F.array(*[F.lit(w) for w in GAME_WORDS])
     name = F.concat(F.element_at(words, (draw(seed, "word", row, len(GAME_WORDS)) + 1).cast("int")),
-                    F.lit(" "), _word(seed, "name", row, 2), F.lit(" "), row.cast("string"))
+                    F.lit(" "), _word(seed, "name", row, 2), F.lit(" "), (row + numbers_after).cast("string"))
     categories = F.array(*[F.lit(c) for c in CATEGORIES])
     return _ids(spark, n).select(
         row.alias("game_id"), name.alias("name"),
@@ -73,6 +73,15 @@ def generate_games(spark: SparkSession, n: int = 300, seed: int = 0) -> DataFram
         (draw(seed, "stock", row, 10) + 1).cast("int").alias("stock"))
 
 
+def extend_catalogue(games: DataFrame, n: int = 300, seed: int = 0) -> DataFrame:
+    """n new games whose ids follow the highest one in ``games``.  Their names end with higher
+    numbers than any name there does, so none is in the catalogue yet."""
+    last_number = F.regexp_extract("name", r"([0-9]{1,18})$", 1).try_cast("long")
+    highest, number = (v or 0 for v in games.agg(F.max("game_id"), F.max(last_number)).first())
+    new = generate_games(games.sparkSession, n, seed, max(highest, number))
+    return new.withColumn("game_id", F.col("game_id") + highest)
+
+
 def _indexed(df: DataFrame, key: str) -> DataFrame:
     """Rows of ``df`` with a dense ``_idx`` 0.. in ``key`` order."""
     return assign_ids(df, key, "_idx", 0)

@@ -225,3 +225,29 @@ def classify_rows(table: str, rows: DataFrame, parents: dict[str, DataFrame]) ->
              .drop(f"{flag}_p"))
         reasons.append(F.col(flag))
     return d.select(*cols, F.coalesce(*reasons).alias("reason"))
+
+
+def delete_inactive_users(users: DataFrame, rentals: DataFrame,
+                          payments: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Delete inactive users with their payments, but for those who have rentals.  Returns one
+    outcome per inactive user, and the users and the payments that stay."""
+    inactive = users.where(~F.col("is_active") & F.col("user_id").isNotNull()).select("user_id").distinct()
+    renting = rentals.select("user_id").distinct().withColumn("_rents", F.lit(True))
+    paid = payments.groupBy("user_id").agg(F.count(F.lit(1)).alias("_paid"))
+    outcomes = inactive.join(renting, "user_id", "left").join(paid, "user_id", "left").select(
+        "user_id", F.when(F.col("_rents"), "HAS_RENTALS").otherwise("DELETED").alias("outcome"),
+        F.when(F.col("_rents"), F.lit(0)).otherwise(F.coalesce("_paid", F.lit(0))).cast("long").alias("payments_removed"))
+    deleted = inactive.join(renting, "user_id", "left_anti").withColumn("is_active", F.lit(False))
+    return (outcomes, users.join(deleted, ["user_id", "is_active"], "left_anti").select(*users.columns),
+            payments.join(deleted, "user_id", "left_anti").select(*payments.columns))
+
+
+def delete_unknown_categories(games: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Delete games of categories that the shop does not have, with their rental lines.  Returns
+    the deleted games with the number of lines each took along, and the games and lines that stay."""
+    known = F.coalesce(F.lower("category").isin(*[c.lower() for c in CATEGORIES]), F.lit(True))
+    deleted = games.where(~known).select("game_id", "category")
+    counts = lines.groupBy("game_id").agg(F.count(F.lit(1)).alias("_lines"))
+    removed = deleted.join(counts, "game_id", "left").select(
+        "game_id", "category", F.coalesce("_lines", F.lit(0)).cast("long").alias("lines_removed"))
+    return removed, games.where(known), lines.join(deleted, "game_id", "left_anti").select(*lines.columns)

@@ -8,7 +8,7 @@ aggregates, so a hot key is combined map-side before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludotheque.functions import dates as D
@@ -111,6 +111,31 @@ def owned_units(games: DataFrame, lines: DataFrame) -> DataFrame:
                     (F.col("stock").cast("long") + open_units).alias("owned_units")))
 
 
+def peak_units_out(games: DataFrame, lines: DataFrame, as_of: Column) -> DataFrame:
+    """The most units of each game out on one day up to ``as_of``, the first such day, how many
+    days had as many, and the units the shop owns.
+
+    Lines are reduced to changes per game and day first, so the running sum of a game has at
+    most one row for each day of the calendar."""
+    day_after = F.date_add(as_of, 1)
+    back = F.least(F.coalesce("returned_date", day_after), day_after)
+    units = F.col("quantity").cast("long")
+    changes = (lines.distinct().where((units >= 1) & (F.col("start_date") < back))
+               .select("game_id", F.explode(F.array(
+                   F.struct(F.col("start_date").alias("day"), units.alias("change")),
+                   F.struct(back.alias("day"), (-units).alias("change")))).alias("c"))
+               .groupBy("game_id", "c.day").agg(F.sum("c.change").alias("change")))
+    by_day = Window.partitionBy("game_id").orderBy("day")
+    spans = changes.select("game_id", "day", F.sum("change").over(by_day).alias("units"),
+                           F.datediff(F.lead("day").over(by_day), "day").alias("days"))
+    levels = spans.where("units > 0").groupBy("game_id", "units").agg(
+        F.min("day").alias("day"), F.sum("days").alias("days"))
+    peaks = levels.groupBy("game_id").agg(F.max(F.struct("units", "day", "days")).alias("peak"))
+    return owned_units(games, lines).join(peaks, "game_id", "left").select(
+        "game_id", F.coalesce("peak.units", F.lit(0)).cast("long").alias("peak_units"),
+        F.col("peak.day").alias("peak_date"), F.col("peak.days").alias("days_at_peak"), "owned_units")
+
+
 def overdue_report(users: DataFrame, rentals: DataFrame, lines: DataFrame, as_of: Column) -> DataFrame:
     """Per user, overdue lines on ``as_of`` with days late and both fees."""
     overdue = lines.filter(is_open() & (F.col("due_date") < as_of)).distinct()

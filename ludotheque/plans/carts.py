@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludotheque.operators import carts as C
-from ludotheque.sources.tables import read_table
+from ludotheque.sources.tables import read_table, read_tables
 
 
 def _checkouts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -64,6 +64,17 @@ def charge_line_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.charge_line_items(C.parse_checkout_items(_checkouts(spark, base_dir))[0])
 
 
+def checkout_charge_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per paid cart, the amount charged beside the amount the catalogue bills."""
+    games, checkouts = read_tables(spark, base_dir, "games", "checkouts")
+    return C.charge_gaps(C.parse_checkout_items(checkouts.where("paid"))[0], games)
+
+
+def cart_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per game, how many units put into carts were bought, dropped or left there."""
+    return C.cart_conversion(_events(spark, base_dir))
+
+
 def cart_replay(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.cart_replay(_events(spark, base_dir))
 
@@ -177,3 +188,13 @@ SELECT seq, {_ROUND_CENTS.format(x="s")} AS total_rounded,
        printf('%.2f', {_ROUND_CENTS.format(x="s")}) || ' $' AS total_text
 FROM t
 """
+
+CHECKOUT_CHARGE_GAPS_SQL = f"""
+SELECT i.seq, coalesce(sum(trunc(i.price * 100) * i.quantity) FILTER (g.daily_price IS NOT NULL), 0) / 100 AS charged,
+       coalesce(sum(g.daily_price * i.quantity * 2), 0) AS billed,
+       count(*) FILTER (i.price <> g.daily_price) AS stale_items,
+       count(*) FILTER (g.daily_price IS NULL) AS unpriced_items
+FROM ({PARSE_CHECKOUT_ITEMS_SQL}) i JOIN checkouts c ON c.seq = i.seq AND c.paid
+LEFT JOIN games g ON g.game_id = i.id
+GROUP BY i.seq
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ludotheque.operators import generate as G
+from ludotheque.session import scratch_path
 from ludotheque.sources.tables import read_tables
 
 
@@ -26,3 +27,13 @@ def generate_invoices(spark: SparkSession, base_dir: str, seed: int = 0) -> Data
 def generate_payments(spark: SparkSession, base_dir: str, n: int = 300, seed: int = 0) -> DataFrame:
     invoices, users = read_tables(spark, base_dir, "invoices", "users")
     return G.generate_payments(invoices, users, n, seed)
+
+
+def extend_catalogue(spark: SparkSession, base_dir: str, n: int = 300, seed: int = 0,
+                     target: str | None = None) -> DataFrame:
+    """New games for the catalogue.  The whole catalogue, new games included, is written to the new
+    folder ``target`` (by default one under the checkpoint folder)."""
+    (games,) = read_tables(spark, base_dir, "games")
+    new = G.extend_catalogue(games, n, seed)
+    games.unionByName(new).write.parquet(f"{(target or scratch_path(spark, 'catalogue')).rstrip('/')}/games.parquet")
+    return new

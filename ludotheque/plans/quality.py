@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ludotheque.operators import quality as Q
 from ludotheque.schema import SCHEMAS, SHOP_TABLES
 from ludotheque.session import scratch_path
-from ludotheque.sources.tables import read_shop
+from ludotheque.sources.tables import read_shop, read_tables
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,6 +35,26 @@ def write_cascade_delete(result: Q.CascadeDelete, out_dir: str) -> None:
         result.kept.table(t).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{t}.parquet")
 
 
+def cascade_delete_users(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Delete inactive users without rentals, with their payments, and write the users and payments
+    that stay to the new folder ``target`` (by default one under the checkpoint folder)."""
+    outcomes, users, payments = Q.delete_inactive_users(*read_tables(spark, base_dir, "users", "rentals", "payments"))
+    target = (target or scratch_path(spark, "users-deleted")).rstrip("/")
+    users.write.parquet(f"{target}/users.parquet")
+    payments.write.parquet(f"{target}/payments.parquet")
+    return outcomes
+
+
+def cascade_delete_games(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Delete games of unknown categories, with their rental lines, and write the games and lines
+    that stay to the new folder ``target`` (by default one under the checkpoint folder)."""
+    removed, games, lines = Q.delete_unknown_categories(*read_tables(spark, base_dir, "games", "rental_lines"))
+    target = (target or scratch_path(spark, "games-deleted")).rstrip("/")
+    games.write.parquet(f"{target}/games.parquet")
+    lines.write.parquet(f"{target}/rental_lines.parquet")
+    return removed
+
+
 def load_shop_snapshot(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Load the six raw tables into ``target`` (a new folder under the
     checkpoint folder by default), parents first.  Each table is written once
@@ -170,3 +190,19 @@ SELECT 'payments', i.rental_id, NULL, p.invoice_id, p.payment_id
 FROM payments p JOIN invoices i ON i.invoice_id = p.invoice_id
 WHERE i.rental_id IN (SELECT rental_id FROM doomed)
 """
+
+CASCADE_DELETE_USERS_SQL = """
+WITH gone AS (SELECT DISTINCT u.user_id, r.user_id IS NOT NULL AS rents
+              FROM users u LEFT JOIN rentals r ON r.user_id = u.user_id
+              WHERE NOT u.is_active AND u.user_id IS NOT NULL)
+SELECT g.user_id, CASE WHEN rents THEN 'HAS_RENTALS' ELSE 'DELETED' END AS outcome,
+       count(p.user_id) AS payments_removed
+FROM gone g LEFT JOIN payments p ON p.user_id = g.user_id AND NOT rents
+GROUP BY g.user_id, rents
+"""
+
+CASCADE_DELETE_GAMES_SQL = """
+SELECT game_id, category,
+       (SELECT count(*) FROM rental_lines l WHERE l.game_id = g.game_id) AS lines_removed
+FROM games g WHERE lower(category) NOT IN ('classique', 'console', 'ordinateur', 'equipement')
+"""

@@ -35,6 +35,11 @@ def monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.monthly_sales(*read_tables(spark, base_dir, "games", "rentals", "rental_lines"))
 
 
+def peak_units_out(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The most units of each game out on one day, beside the units the shop owns."""
+    return R.peak_units_out(*read_tables(spark, base_dir, "games", "rental_lines"), as_date(as_of))
+
+
 def late_fee_rental(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.late_fee_rental(*read_tables(spark, base_dir, "rental_lines"))
 
@@ -204,3 +209,16 @@ FROM (SELECT DISTINCT * FROM rental_lines) l
 LEFT JOIN games g ON g.game_id = l.game_id LEFT JOIN rentals r ON r.rental_id = l.rental_id
 GROUP BY 1, 2
 """
+
+PEAK_UNITS_OUT_SQL = f"""
+WITH d AS (
+  SELECT game_id, quantity, unnest(generate_series(start_date::TIMESTAMP,
+         least(coalesce(returned_date - 1, DATE '2024-07-01'), DATE '2024-07-01')::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day
+  FROM (SELECT DISTINCT * FROM rental_lines) WHERE start_date IS NOT NULL AND quantity >= 1),
+u AS (SELECT game_id, day, sum(quantity) AS units FROM d GROUP BY game_id, day),
+p AS (SELECT game_id, units, min(day) AS day, count(*) AS days FROM u GROUP BY game_id, units
+      QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY units DESC) = 1)
+SELECT o.game_id, CAST(coalesce(p.units, 0) AS BIGINT) AS peak_units, p.day AS peak_date,
+       p.days AS days_at_peak, o.owned_units
+FROM ({OWNED_UNITS_SQL}) o LEFT JOIN p ON p.game_id = o.game_id
+"""

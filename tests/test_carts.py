@@ -181,3 +181,21 @@ def test_a_price_beyond_whole_cents_gives_no_amount(spark):
     df = spark.createDataFrame([(1, 1, "made up", 1e300, 1), (1, 2, "Go", 19.99, 1)],
                                "seq long, position int, name string, price double, quantity int")
     assert [r["unit_amount"] for r in C.charge_line_items(df).orderBy("position").collect()] == [None, 1998]
+
+
+def test_conversion_follows_every_unit(spark):
+    rows = [(1, 1, "add", 10, "A", 10.0, 5), (2, 1, "increment", 10, None, None, None),
+            (3, 1, "add", 11, "B", 2.0, 5), (4, 1, "decrement", 10, None, None, None),
+            (5, 1, "checkout", None, None, None, None), (6, 1, "add", 10, "A", 10.0, 5),
+            (7, 1, "add", 11, "B", 2.0, 5), (8, 1, "remove", 11, None, None, None),
+            (9, 2, "add", 11, "B", 2.0, 5), (10, 2, "login", None, None, None, None),
+            (11, 2, "add", 12, None, None, None)]
+    found = {r[0]: tuple(r)[1:] for r in C.cart_conversion(_events(spark, rows)).collect()}
+    assert found == {10: (3, 1, 1, 1, 1 / 3), 11: (3, 1, 2, 0, 1 / 3)}
+
+
+def test_conversion_loses_no_unit(spark, data_root):
+    events = spark.read.parquet(os.path.join(data_root, "sf0.001", "cart_events.parquet"))
+    found = C.cart_conversion(events)
+    assert found.count() > 0
+    assert found.where("units_added <> units_bought + units_dropped + units_left").count() == 0

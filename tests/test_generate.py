@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from ludotheque.operators.generate import extend_catalogue
 from ludotheque.plans import generate as G
 
 
@@ -52,3 +53,12 @@ def test_users_and_games_generators(spark):
     assert games.select("name", "category").distinct().count() == 200
     p = games.agg(F.min("daily_price"), F.max("daily_price"), F.min("stock"), F.max("stock")).first()
     assert p[0] >= 5 and p[1] <= 30 and p[2] >= 1 and p[3] <= 10
+
+
+def test_new_games_are_not_in_the_catalogue(spark):
+    games = spark.createDataFrame([(7, "Pixel Baba 9", "Console", 5.0, 1), (3, None, None, None, None)],
+                                  "game_id long, name string, category string, daily_price double, stock int")
+    new = extend_catalogue(games, 50, 1).collect()
+    assert sorted(r.game_id for r in new) == list(range(8, 58))
+    assert sorted(int(r.name.split()[-1]) for r in new) == list(range(10, 60))
+    assert len(extend_catalogue(games.limit(0), 3).collect()) == 3

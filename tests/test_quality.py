@@ -1,5 +1,6 @@
 """Snapshot load and integrity reports on small made-up tables."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -82,3 +83,14 @@ def test_defaults_and_new_games(spark):
                                  "name string, category string")
     assert sorted((r.name, r.category) for r in L.new_games(games, cand).collect()) == [
         ("Go", "Classique"), ("Échecs", "Console")]
+
+
+def test_deletes_write_what_stays(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.001")
+    for job, tables, taken in ((PQ.cascade_delete_users, ("users", "payments"), "payments_removed"),
+                               (PQ.cascade_delete_games, ("games", "rental_lines"), "lines_removed")):
+        report = job(spark, base, str(tmp_path / taken)).collect()
+        gone = [r for r in report if "outcome" not in r or r.outcome == "DELETED"]
+        before, after = ([spark.read.parquet(f"{folder}/{t}.parquet").count() for t in tables]
+                         for folder in (base, tmp_path / taken))
+        assert [b - a for b, a in zip(before, after)] == [len(gone), sum(r[taken] for r in report)]
