@@ -29,7 +29,7 @@ def token_counts(docs: DataFrame, limit: int = 2048, folder: str | None = None,
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(tokenizer_file(vocabulary, folder))
         for batch in batches:
-            for part in by_bytes(batch, most=8 << 20):
+            for part in by_bytes(batch, most=2 << 20):
                 tokens = pa.array(np.diff(encoder.encode(part.column("text"))[1]))
                 size = pc.binary_length(part.column("text")).fill_null(0).cast(pa.int64())
                 yield pa.RecordBatch.from_arrays(

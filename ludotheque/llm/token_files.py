@@ -41,7 +41,7 @@ def write_token_files(docs: DataFrame, path: str, end_id: int = 1, folder: str |
         part, start = TaskContext.get().partitionId(), 0
         encoder = word_encoder(tokenizer_file(vocabulary, folder))
         for batch in batches:
-            for rows in by_bytes(batch, most=8 << 20):
+            for rows in by_bytes(batch, most=2 << 20):
                 ids, starts = encoder.encode(rows.column("text"))
                 values = np.insert(ids, starts[1:], end_id)
                 ends = starts + np.arange(len(starts))
