@@ -25,6 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from ludotheque.functions import text as X
 from ludotheque.operators.ids import running_by_key, split_points
 from ludotheque.schema import CHARGE_CURRENCY, DEFAULT_RENTAL_DAYS, MAX_CART_UNITS
+from ludotheque.session import materialize
 
 # ---------------------------------------------------------------- snapshots
 
@@ -315,11 +316,12 @@ class CartState:
         return row
 
 
-def _fold_batches(batches, cap: int):
+def _fold_batches(batches, cap: int, actions: tuple | None = None, contents: bool = True):
     """Replay sorted (cart, segment, seq) rows; yields Arrow batches of
     FOLD_SCHEMA rows: one 'event' row per distinct seq and one 'item' row per
     item left in a cart when its segment ends; before an emptying action, one
-    'emptied' row per item in the cart."""
+    'emptied' row per item in the cart.  ``actions`` keeps only the event rows of
+    these actions; without ``contents`` there are event rows only."""
     out = {f.name: [] for f in FOLD_SCHEMA.fields}
     keys = list(out)
 
@@ -328,6 +330,8 @@ def _fold_batches(batches, cap: int):
             out[k].append(row.get(k))
 
     def flush_items(cart, state, kind="item", action=None):
+        if not contents:
+            return
         for gid, (qty, _limit, name, price) in state.items.items():
             emit({"kind": kind, "action": action, "cart_id": cart, "game_id": gid, "name": name, "price": price,
                   "quantity": qty})
@@ -355,8 +359,9 @@ def _fold_batches(batches, cap: int):
             if action in RESET_ACTIONS:
                 flush_items(cart, state, "emptied", action)
             row = state.apply(action, gid, cols["name"][i], cols["price"][i], cols["stock"][i])
-            row.update(kind="event", seq=seq, cart_id=cart, game_id=gid, action=action)
-            emit(row)
+            if actions is None or action in actions:
+                row.update(kind="event", seq=seq, cart_id=cart, game_id=gid, action=action)
+                emit(row)
         if len(out["kind"]) >= 8192:
             yield drain()
     if cur is not None:
@@ -365,50 +370,58 @@ def _fold_batches(batches, cap: int):
         yield drain()
 
 
-def replay_carts(events: DataFrame, cap: int = MAX_CART_UNITS,
-                 points: list | None = None) -> DataFrame:
-    """Fold every cart's log; FOLD_SCHEMA rows ('event' and 'item' kinds)."""
-    seg = with_segments(normalized_actions(events), points)
-    ordered = (seg.repartition("cart_id", "segment")
+def _fold(segments: DataFrame, cap: int, actions: tuple | None, contents: bool) -> DataFrame:
+    ordered = (segments.repartition("cart_id", "segment")
                .sortWithinPartitions("cart_id", "segment", "seq"))
     cols = ordered.select("seq", "cart_id", "segment", "game_id", "name", "price", "stock", "action")
-    return cols.mapInArrow(lambda it: _fold_batches(it, cap), FOLD_SCHEMA)
+    return cols.mapInArrow(lambda it: _fold_batches(it, cap, actions, contents), FOLD_SCHEMA)
+
+
+def replay_carts(events: DataFrame, cap: int = MAX_CART_UNITS, points: list | None = None,
+                 actions: tuple | None = None, contents: bool = True) -> DataFrame:
+    """Fold every cart's log into FOLD_SCHEMA rows; see ``_fold_batches``."""
+    return _fold(with_segments(normalized_actions(events), points), cap, actions, contents)
 
 
 def cart_replay(events: DataFrame) -> DataFrame:
-    """Final contents of every cart."""
-    items = replay_carts(events).filter(F.col("kind") == "item")
+    """Final contents of every cart, from the events after its last emptying action."""
+    log = normalized_actions(events).where("cart_id is not null")
+    emptied = (log.filter(F.col("action").isin(*RESET_ACTIONS)).groupBy("cart_id")
+               .agg(F.max("seq").alias("segment")))
+    recent = (log.join(emptied, "cart_id", "left").where("segment is null or seq > segment")
+              .withColumn("segment", F.coalesce("segment", F.lit(_NO_SEGMENT))))
+    items = _fold(recent, MAX_CART_UNITS, (), True)
     return items.select("cart_id", "game_id", "name", "price", "quantity",
                         (F.col("price") * F.col("quantity").cast("double")).alias("line_total"))
 
 
 def cart_add_outcomes(events: DataFrame) -> DataFrame:
-    ev = replay_carts(events).filter((F.col("kind") == "event") & (F.col("action") == "add"))
+    ev = replay_carts(events, actions=("add",), contents=False)
     return ev.select("seq", "cart_id", "game_id", "outcome", "quantity_after")
 
 
 def cart_quantity_changes(events: DataFrame) -> DataFrame:
-    ev = replay_carts(events).filter(
-        (F.col("kind") == "event") & F.col("action").isin("increment", "decrement"))
+    ev = replay_carts(events, actions=("increment", "decrement"), contents=False)
     return ev.select("seq", "cart_id", "game_id", "action", "applied", "quantity_after")
 
 
 def cart_removals(events: DataFrame) -> DataFrame:
-    ev = replay_carts(events).filter((F.col("kind") == "event") & (F.col("action") == "remove"))
+    ev = replay_carts(events, actions=("remove",), contents=False)
     return ev.select("seq", "cart_id", "game_id", "removed_units")
 
 
 def cart_clears(events: DataFrame) -> DataFrame:
-    ev = replay_carts(events).filter(
-        (F.col("kind") == "event") & F.col("action").isin("clear", "checkout"))
+    ev = replay_carts(events, actions=("clear", "checkout"), contents=False)
     return ev.select("seq", "cart_id", "action", "items_cleared", "units_cleared")
 
 
 def cart_sessions(events: DataFrame) -> DataFrame:
     """Sessions split at every login and logout, with units at the end of
-    each.  session_no counts the cart's logins and logouts up to the event."""
+    each.  session_no counts the cart's logins and logouts up to the event.  The
+    replayed events are stored, as numbering reads them twice."""
     points = seq_points(events)
-    ev = replay_carts(events, points=points).filter(F.col("kind") == "event")
+    ev = materialize(replay_carts(events, points=points, contents=False)
+                     .select("cart_id", "seq", "action", "units_after"), "cart-events")
     flag = F.when(F.col("action").isin(*SESSION_ACTIONS), F.lit(1)).otherwise(F.lit(0))
     numbered = running_by_key(ev, "cart_id", "seq", flag, "sum", True, "session_no", points=points)
     last = F.max_by("units_after", "seq")
