@@ -79,14 +79,14 @@ def block_of(col: Column, points: Sequence) -> Column:
 
 
 def assign_ids(rows: DataFrame, order_col: str, name: str, first_id: int,
-               parts: int = 256) -> DataFrame:
+               parts: int = 256, then: Sequence[str] = ()) -> DataFrame:
     """Give rows increasing keys ``first_id, first_id + 1, ...`` in the order
-    of ``order_col`` (ties broken arbitrarily).  Rows are cut into parts at
+    of ``order_col`` and the columns ``then`` (further ties broken arbitrarily).  Rows are cut into parts at
     quantiles of ``order_col``; only the per-part counts meet in a single
     ordered window."""
     points = split_points(rows, order_col, parts)
     blocked = rows.withColumn("_blk", block_of(F.col(order_col), points))
-    out = number_rows(blocked, [F.col("_blk").asc(), F.col(order_col).asc()], (), ["_blk"],
+    out = number_rows(blocked, [F.col(c).asc() for c in ("_blk", order_col, *then)], (), ["_blk"],
                       name="_rank", start=0)
     return out.withColumn(name, (F.lit(first_id) + F.col("_rank")).cast("long")).drop("_rank", "_blk")
 
@@ -98,12 +98,6 @@ def next_id(table: DataFrame, key: str) -> int:
     return 1 if top is None else int(top) + 1
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep the first row per key in ``order`` (a deterministic dropDuplicates)."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-
-
 def running_by_key(df: DataFrame, key: str, order_col: str, value: Column, how: str,
                    inclusive: bool, name: str, parts: int = 256,
                    points: Sequence | None = None) -> DataFrame:

@@ -19,8 +19,7 @@ point equals handling requests one at a time.  Each fold is a shuffle on its
 key followed by a streaming ``mapInArrow`` over partitions sorted by (key,
 order), so memory per task stays bounded whatever a key's share.  Requests
 without a member never change state and are decided without the member fold.
-Every round is checkpointed; a round limit raises instead of returning an
-unsettled answer.
+Every round is stored.
 """
 
 from __future__ import annotations
@@ -562,6 +561,7 @@ def _write_set(ctx: DataFrame, decided: DataFrame, games: DataFrame, rentals: Da
                             ["user_id", "today"], "left")
               .withColumn("rental_id", F.when(F.col("new_rental"), F.col("_new_id"))
                           .otherwise(F.col("rental_id"))).drop("_new_id"))
+    placed = materialize(placed, "rent-placed")
     due = F.date_add(F.col("today"), days)
     new_lines = placed.select("rental_id", "game_id", "quantity",
                               F.lit(days).cast("int").alias("duration_days"), "line_price",
@@ -572,8 +572,8 @@ def _write_set(ctx: DataFrame, decided: DataFrame, games: DataFrame, rentals: Da
                  .select("game_id", "name", "category", "daily_price",
                          F.when(F.col("_taken").isNull(), F.col("stock"))
                          .otherwise((F.col("stock") - F.col("_taken")).cast("int")).alias("stock")))
-    billed = placed.filter("invoiced").withColumn("_ord", F.col("o1") * F.lit(1 << 20) + F.col("o2"))
-    new_invoices = assign_ids(billed, "_ord", "invoice_id", next_id(invoices, "invoice_id")).select(
+    new_invoices = assign_ids(placed.filter("invoiced"), "o1", "invoice_id", next_id(invoices, "invoice_id"),
+                              then=["o2"]).select(
         "invoice_id", "rental_id", F.col("today").alias("invoice_date"),
         F.col("invoice_amount").alias("amount"))
     outcomes = (j.join(placed.select(*ORDER, F.col("rental_id").alias("_rid")), ORDER, "left")

@@ -5,7 +5,8 @@ email, an invoice, a rental line, a rental), and an earlier request changes
 that key's state only by being accepted.  So "handle requests one by one in
 seq order" reduces to "the first eligible request per key wins": a minimum
 seq per key, found with a partial aggregate, then joined back.  Results are
-one outcome row per request plus the rows to write.
+one outcome row per request plus the rows to write, all taken from one stored
+table of decisions.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from ludotheque.functions import text as X
 from ludotheque.operators.ids import assign_ids, next_id
 from ludotheque.operators.rentals import distinct_open_lines, is_open
 from ludotheque.schema import BANKS, MAX_INVOICES_PER_RENTAL
+from ludotheque.session import materialize
 
 
 def _blank(c: Column) -> Column:
@@ -92,11 +94,11 @@ def register_users(users: DataFrame, forms: DataFrame) -> Registration:
                        outcome.alias("outcome"),
                        F.when(ok, birth).alias("birth_date"),
                        F.when(ok, F.col("status") == F.lit("1")).alias("is_active"))
-    outcomes = decided.select("seq", "outcome", "birth_date", "is_active")
+    decided = materialize(decided, "decided")
     accepted = decided.filter(F.col("outcome") == "ACCEPTED")
     new_users = assign_ids(accepted, "seq", "user_id", next_id(users, "user_id")).select(
         "user_id", "last_name", "first_name", "email", "birth_date", "password_hash", "is_active")
-    return Registration(outcomes, new_users)
+    return Registration(decided.select("seq", "outcome", "birth_date", "is_active"), new_users)
 
 
 # ---------------------------------------------------------------- payments
@@ -146,6 +148,7 @@ def record_payments(invoices: DataFrame, payments: DataFrame, users: DataFrame,
     decided = r.select("seq", "invoice_id", "user_id", "card_number", "request_date",
                        outcome.alias("outcome"),
                        F.when(outcome == "ACCEPTED", bank).alias("bank"))
+    decided = materialize(decided, "decided")
     accepted = decided.filter(F.col("outcome") == "ACCEPTED")
     new_payments = assign_ids(accepted, "seq", "payment_id", next_id(payments, "payment_id")).select(
         "payment_id", "invoice_id", "user_id", "card_number", "bank",
@@ -183,6 +186,7 @@ def invoice_rentals(rentals: DataFrame, lines: DataFrame, invoices: DataFrame, a
               .when(F.col("_worst") > 0, (F.lit(float(per_day)) * F.col("_worst")).cast("double")))
     decided = j.select("rental_id", n_inv.alias("invoice_count"), n_open.alias("open_lines"),
                        outcome.alias("outcome"), amount.alias("amount"))
+    decided = materialize(decided, "decided")
     accepted = decided.filter(F.col("outcome") == "ACCEPTED")
     new_invoices = assign_ids(accepted, "rental_id", "invoice_id", next_id(invoices, "invoice_id")) \
         .select("invoice_id", "rental_id", as_of.alias("invoice_date"), "amount")
@@ -236,6 +240,7 @@ def return_lines(lines: DataFrame, games: DataFrame, invoices: DataFrame,
         F.when(ok, late).alias("days_late"),
         F.when(ok, D.flat_fee(late, per_day)).alias("fee"),
         F.when(ok, F.col("_line.quantity")).alias("restocked"))
+    decided = materialize(decided, "decided")
     accepted = decided.filter(F.col("outcome") == "ACCEPTED")
     closing = accepted.select("rental_id", "game_id", F.col("today").alias("_closed_on"))
     new_lines = (lines.join(closing, ["rental_id", "game_id"], "left")
@@ -286,6 +291,7 @@ def return_rentals(users: DataFrame, rentals: DataFrame, lines: DataFrame, games
         F.when(ok, late).alias("days_late"),
         F.when(ok, D.percent_fee(fl["line_price"], late, fl["quantity"], share)).alias("fee"),
         F.when(ok, fl["quantity"]).alias("_units"))
+    decided = materialize(decided, "decided")
     accepted = decided.filter(F.col("outcome") == "ACCEPTED")
     closing = accepted.select("rental_id", F.col("today").alias("_closed_on"))
     new_lines = (lines.join(closing, "rental_id", "left")

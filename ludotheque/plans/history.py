@@ -10,23 +10,26 @@ from ludotheque.operators import history as H
 from ludotheque.operators.lookups import users_by_email
 from ludotheque.functions import text as X
 from ludotheque.schema import DEFAULT_AS_OF
-from ludotheque.sources.tables import read_table, read_tables
+from ludotheque.sources.tables import read_table, read_tables, write_table
 
 
-def rental_history(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def history_rows(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Every user's rented lines with status, numbered in page order."""
     rentals, lines, games = read_tables(spark, base_dir, "rentals", "rental_lines", "games")
     return H.rental_history(rentals, lines, games, as_date(as_of))
 
 
-def rental_history_report(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The history formatted as the page prints it."""
-    return H.history_report(rental_history(spark, base_dir, as_of))
+def rental_history(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                   target: str | None = None) -> DataFrame:
+    """The history of all users, written as ``rental_history`` to the new folder ``target``, by
+    default one under the checkpoint folder."""
+    return write_table(history_rows(spark, base_dir, as_of), "rental_history", target)
 
 
-def write_history(history: DataFrame, path: str) -> None:
-    """Write a history (or its report) as a Parquet table, one folder."""
-    history.write.mode("overwrite").parquet(path)
+def rental_history_report(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                          target: str | None = None) -> DataFrame:
+    """The history formatted as the page prints it, written as ``rental_history_report``."""
+    return write_table(H.history_report(history_rows(spark, base_dir, as_of)), "rental_history_report", target)
 
 
 def busiest_email(spark: SparkSession, base_dir: str) -> str | None:
@@ -48,10 +51,8 @@ def rental_history_by_email(spark: SparkSession, base_dir: str, email: str | Non
         email = busiest_email(spark, base_dir)
     users, rentals, lines, games = read_tables(spark, base_dir, "users", "rentals",
                                                "rental_lines", "games")
-    wanted = spark.range(1).select(F.lit(email).cast("string").alias("email"))
-    who = (wanted.withColumn("_k", X.ci_ai(F.col("email")))
-           .join(users_by_email(users), F.col("_k") == F.col("_email_key"))
-           .select("user_id"))
+    same = X.ci_ai(F.col("email")) == X.ci_ai(F.lit(email).cast("string"))
+    who = users_by_email(users.where(same)).select("user_id")
     return H.rental_history_for_user(rentals, lines, games, who, as_date(as_of))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from ludotheque.operators import quality as Q
 from ludotheque.schema import SCHEMAS, SHOP_TABLES
 from ludotheque.session import scratch_path
-from ludotheque.sources.tables import read_shop, read_tables
+from ludotheque.sources.tables import read_shop, read_tables, write_table
 
 
 def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,15 +24,15 @@ def check_domains(spark: SparkSession, base_dir: str) -> DataFrame:
     return Q.check_domains(read_shop(spark, base_dir))
 
 
-def cascade_delete_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows removed by deleting the rentals of unknown users."""
-    return Q.cascade_delete_rentals(read_shop(spark, base_dir)).removed
-
-
-def write_cascade_delete(result: Q.CascadeDelete, out_dir: str) -> None:
-    """Write rentals, rental_lines, invoices and payments without the removed rows."""
-    for t in ("rentals", "rental_lines", "invoices", "payments"):
-        result.kept.table(t).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{t}.parquet")
+def cascade_delete_rentals(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Rows removed by deleting the rentals of unknown users.  The rentals, lines, invoices and
+    payments that stay are written to the new folder ``target`` (by default one under the
+    checkpoint folder)."""
+    result = Q.cascade_delete_rentals(read_shop(spark, base_dir))
+    target = target or scratch_path(spark, "rentals-deleted")
+    for name in ("rentals", "rental_lines", "invoices", "payments"):
+        write_table(result.kept.table(name), name, target)
+    return result.removed
 
 
 def cascade_delete_users(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:

@@ -3,6 +3,8 @@ and cart checkouts, all through one ordered admission engine."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from ludotheque.operators import carts as C
 from ludotheque.operators import renting as RN
 from ludotheque.operators.lookups import resolve_emails
 from ludotheque.schema import CHARGE_PREFIX
-from ludotheque.sources.tables import read_tables
+from ludotheque.sources.tables import read_tables, write_run
 
 _SNAPSHOT = ("users", "games", "rentals", "rental_lines", "invoices")
 
@@ -21,23 +23,15 @@ def rent_batch_run(spark: SparkSession, base_dir: str) -> RN.RentRun:
     return RN.rent_batch(users, games, rentals, lines, invoices, RN.rent_requests_frame(requests))
 
 
-def rent_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One outcome per rent request, with price, due date and invoice."""
-    out = rent_batch_run(spark, base_dir).outcomes
+def rent_batch(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """One outcome per rent request, with price, due date and invoice.  Writes new rentals, lines
+    and invoices and the lowered stock to the new folder ``target``, by default one under the
+    checkpoint folder; so do both checkouts."""
+    out = write_run(rent_batch_run(spark, base_dir), target)
     return out.select(F.col("o1").alias("seq"), "outcome", "line_price", "due_date",
                       "invoice_amount")
 
 
-def write_rent_run(run: RN.RentRun, out_dir: str) -> None:
-    """Write new rentals, new lines, updated stock and new invoices."""
-    base = out_dir.rstrip("/")
-    run.new_rentals.write.mode("overwrite").parquet(f"{base}/new_rentals.parquet")
-    run.new_lines.write.mode("overwrite").parquet(f"{base}/new_rental_lines.parquet")
-    run.games.write.mode("overwrite").parquet(f"{base}/games.parquet")
-    run.new_invoices.write.mode("overwrite").parquet(f"{base}/new_invoices.parquet")
-    run.outcomes.write.mode("overwrite").parquet(f"{base}/outcomes.parquet")
-
-
 def rent_eligibility(spark: SparkSession, base_dir: str) -> DataFrame:
     users, games, rentals, lines, requests = read_tables(
         spark, base_dir, "users", "games", "rentals", "rental_lines", "rent_requests")
@@ -73,9 +67,10 @@ def checkout_single_run(spark: SparkSession, base_dir: str) -> tuple[DataFrame,
     return out, run
 
 
-def checkout_single(spark: SparkSession, base_dir: str) -> DataFrame:
+def checkout_single(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Buy-now checkouts: charge, then rent one unit when paid."""
-    return checkout_single_run(spark, base_dir)[0]
+    charged, run = checkout_single_run(spark, base_dir)
+    return write_run(replace(run, outcomes=charged), target)
 
 
 def checkout_carts_run(spark: SparkSession, base_dir: str) -> tuple[DataFrame, RN.RentRun]:
@@ -106,9 +101,10 @@ def checkout_carts_run(spark: SparkSession, base_dir: str) -> tuple[DataFrame, R
     return summary, run
 
 
-def checkout_carts(spark: SparkSession, base_dir: str) -> DataFrame:
+def checkout_carts(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """Cart checkouts: one summary per checkout."""
-    return checkout_carts_run(spark, base_dir)[0]
+    summary, run = checkout_carts_run(spark, base_dir)
+    return write_run(replace(run, outcomes=summary), target)
 
 
 RENT_ELIGIBILITY_SQL = """

@@ -1,8 +1,8 @@
 """Sign-up, payment, billing and return runs over the request logs.
 
-Each job returns one outcome row per request; the ``*_run`` functions return
-the full result, including the rows to write, and ``write_*`` functions store
-them.
+Each job returns one outcome row per request and writes the rows that it adds or
+changes to ``target``, a new folder (by default one under the checkpoint folder).
+The ``*_run`` functions return all of these tables unwritten.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ludotheque.functions.dates import as_date
 from ludotheque.operators import workflows as W
 from ludotheque.schema import DEFAULT_AS_OF
-from ludotheque.sources.tables import read_table, read_tables
+from ludotheque.sources.tables import read_table, read_tables, write_run
 
 
 def required_fields(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -27,8 +27,9 @@ def register_users_run(spark: SparkSession, base_dir: str) -> W.Registration:
     return W.register_users(*read_tables(spark, base_dir, "users", "registrations"))
 
 
-def register_users(spark: SparkSession, base_dir: str) -> DataFrame:
-    return register_users_run(spark, base_dir).outcomes
+def register_users(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Sign-ups; writes ``new_users``."""
+    return write_run(register_users_run(spark, base_dir), target)
 
 
 def record_payments_run(spark: SparkSession, base_dir: str) -> W.PaymentRun:
@@ -36,8 +37,9 @@ def record_payments_run(spark: SparkSession, base_dir: str) -> W.PaymentRun:
                                           "payment_requests"))
 
 
-def record_payments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return record_payments_run(spark, base_dir).outcomes
+def record_payments(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Payments of invoices; writes ``new_payments``."""
+    return write_run(record_payments_run(spark, base_dir), target)
 
 
 def invoice_rentals_run(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> W.BillingRun:
@@ -45,8 +47,10 @@ def invoice_rentals_run(spark: SparkSession, base_dir: str, as_of: str = DEFAULT
     return W.invoice_rentals(rentals, lines, invoices, as_date(as_of))
 
 
-def invoice_rentals(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    return invoice_rentals_run(spark, base_dir, as_of).outcomes
+def invoice_rentals(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF,
+                    target: str | None = None) -> DataFrame:
+    """One billing run over all rentals; writes ``new_invoices``."""
+    return write_run(invoice_rentals_run(spark, base_dir, as_of), target)
 
 
 def return_lines_run(spark: SparkSession, base_dir: str) -> W.ReturnRun:
@@ -54,8 +58,9 @@ def return_lines_run(spark: SparkSession, base_dir: str) -> W.ReturnRun:
                                        "return_requests"))
 
 
-def return_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return return_lines_run(spark, base_dir).outcomes
+def return_lines(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Returns of single lines; writes ``rental_lines``, ``games`` and ``new_invoices``."""
+    return write_run(return_lines_run(spark, base_dir), target)
 
 
 def return_rentals_run(spark: SparkSession, base_dir: str) -> W.ReturnRun:
@@ -63,21 +68,9 @@ def return_rentals_run(spark: SparkSession, base_dir: str) -> W.ReturnRun:
                                          "games", "invoices", "return_requests"))
 
 
-def return_rentals(spark: SparkSession, base_dir: str) -> DataFrame:
-    return return_rentals_run(spark, base_dir).outcomes
-
-
-def write_return_run(run: W.ReturnRun, out_dir: str) -> None:
-    """Write closed lines, restocked games and fee invoices under ``out_dir``."""
-    base = out_dir.rstrip("/")
-    run.rental_lines.write.mode("overwrite").parquet(f"{base}/rental_lines.parquet")
-    run.games.write.mode("overwrite").parquet(f"{base}/games.parquet")
-    run.new_invoices.write.mode("overwrite").parquet(f"{base}/new_invoices.parquet")
-
-
-def write_appended(rows: DataFrame, out_dir: str, table: str) -> None:
-    """Append new rows (users, payments, invoices) to ``<out_dir>/<table>``."""
-    rows.write.mode("append").parquet(f"{out_dir.rstrip('/')}/{table}.parquet")
+def return_rentals(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
+    """Returns of whole rentals; writes ``rental_lines``, ``games`` and ``new_invoices``."""
+    return write_run(return_rentals_run(spark, base_dir), target)
 
 
 _MISSING_ANY = """(last_name IS NULL OR last_name = '' OR first_name IS NULL OR first_name = ''

@@ -7,11 +7,12 @@ the Parquet scan.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ludotheque.schema import SCHEMAS, SHOP_TABLES
+from ludotheque.session import scratch_path
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -28,6 +29,26 @@ def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, base_dir, name) for name in names]
 
 
+def write_table(rows: DataFrame, name: str, target: str | None = None) -> DataFrame:
+    """Write ``rows`` as ``<target>/<name>.parquet`` and read them back.  ``target`` is a new
+    folder, by default one under the checkpoint folder."""
+    spark = rows.sparkSession
+    path = table_path(target or scratch_path(spark, name), name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def write_run(run, target: str | None = None) -> DataFrame:
+    """Write every table of a run (a dataclass of DataFrames) as ``<target>/<field>.parquet`` and
+    return its outcomes as written.
+
+    Each run has a new folder of its own, by default one under the checkpoint folder, so a
+    rerun leaves equal tables and adds nothing to those of an earlier run."""
+    target = target or scratch_path(run.outcomes.sparkSession, "run")
+    tables = {f.name: getattr(run, f.name) for f in fields(run) if isinstance(getattr(run, f.name), DataFrame)}
+    return {name: write_table(rows, name, target) for name, rows in tables.items()}["outcomes"]
+
+
 @dataclass(frozen=True)
 class Shop:
     """The six shop tables as DataFrames."""

@@ -16,7 +16,7 @@ def test_open_lines_pushes_filter(spark, data_root):
 
 
 def test_history_plan_has_no_cartesian_or_python(spark, data_root):
-    plan = _plan(history.rental_history(spark, os.path.join(data_root, "sf0.001")))
+    plan = _plan(history.history_rows(spark, os.path.join(data_root, "sf0.001")))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     assert "BatchEvalPython" not in plan
 
@@ -35,6 +35,6 @@ def test_cart_replay_uses_arrow_batches(spark, data_root):
 
 
 def test_history_numbering_window_runs_once(spark, data_root):
-    plan = _plan(history.rental_history(spark, os.path.join(data_root, "sf0.001")))
+    plan = _plan(history.history_rows(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("row_number()") == 1
     assert "partial_count(1)" in plan
