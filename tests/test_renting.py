@@ -120,3 +120,15 @@ def test_eligibility_is_a_dry_run(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     out = PR.rent_eligibility(spark, base)
     assert out.count() == spark.read.parquet(os.path.join(base, "rent_requests.parquet")).count()
+
+
+def test_long_chain_of_dependent_requests(spark):
+    """Each member is refused the game that the member before took, so still has room for the next."""
+    members = [(u, "Doe", "Jo", f"u{u}@x.com", None, "h", True) for u in range(1, 12)]
+    users, _, rentals, lines, invoices = _shop(spark, members)
+    games = spark.createDataFrame([(g, f"G{g}", "Console", 10.0, 5) for g in range(1, 12)],
+                                  "game_id long, name string, category string, daily_price double, stock int")
+    wanted = [(1, 1)] + [pair for u in range(2, 12) for pair in ((u, u - 1), (u, u))]
+    req = _requests(spark, [(seq, u, g, 5) for seq, (u, g) in enumerate(wanted, 1)])
+    run = RN.rent_batch(users, games, rentals, lines, invoices, req)
+    assert [v[0] for _, v in sorted(_outcomes(run).items())] == ["ACCEPTED"] + ["INSUFFICIENT_STOCK", "ACCEPTED"] * 10
