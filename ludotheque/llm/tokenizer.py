@@ -77,7 +77,7 @@ class WordEncoder:
 
     def _is_one_word(self, word: str) -> bool:
         """Whether the library's own preparation would hand this word to its model as it is."""
-        return word.isalpha() and (word.isascii() or word.islower() and unicodedata.is_normalized("NFC", word))
+        return word.isalpha() and word.islower() and (word.isascii() or unicodedata.is_normalized("NFC", word))
 
     def _encode(self, words: Iterable[str]) -> dict[str, bytes]:
         plain, others = [], []

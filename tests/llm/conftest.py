@@ -4,6 +4,7 @@ import pytest
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "A", "The cat sat.\nThe cat sat.", "  two  spaces   here \n\t x ", "!!! ... ???",
              "l'été s'achève, don't we'll they're", "日本語の文 テキスト", "é café ÉCOLE İstanbul ΣΑΣ", "x" * 5000,
              "word, word. Word,́ end.", "a b\x1cc\x85d", "<|endoftext|> and <|ENDOFTEXT|> <|startoftext|>",
+             "Hello <|endoftext|> World",
              "long text " * 30000, "tab\tand\r\nline", "emoji 👩‍👩‍👧 ok", "same text", "same text", " \n b", "trailing  "]
 
 
