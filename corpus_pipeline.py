@@ -15,16 +15,19 @@ from ludotheque.llm.bloom import may_match
 from ludotheque.llm.queries import documents
 from ludotheque.session import materialize
 
-#: A language is taken as told if the network gives it this probability.  Among four
-#: languages, clean documents reach more than this.
-LEAST_SCORE = 0.4
+
+def least_told(languages: int) -> float:
+    """What the highest probability of a text's windows must reach on average for the text to
+    count as told: a fifth more than an even guess among all languages, and at most 0.4."""
+    return min(0.4, 1.2 / languages)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the documents whose language can be told; the others have no letter or read like
-    none of the languages that labelled documents are in."""
-    told = language.predict(docs, language.train_on(docs))
-    return told.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(*docs.columns)
+    """Keep the documents whose language can be told, also those in several languages; the
+    others have no letter or read like none of the languages that labelled documents are in."""
+    net = language.train_on(docs)
+    told = language.predict(docs, net, least_told(len(net.languages)))
+    return told.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -151,12 +151,14 @@ def train_on(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> Network:
     return train([r["text"] for r in sample], [r["lang"] for r in sample])
 
 
-def predict(docs: DataFrame, net: Network) -> DataFrame:
+def predict(docs: DataFrame, net: Network, least: float = 0.0) -> DataFrame:
     """The language of every document's whole text: that with the highest mean probability
     over all its windows, and this probability as its score.
 
-    A text that is null or has no letter gives ``und`` with score 0.  Each row gives one row,
-    with its other columns; lang_pred and score replace columns of these names.
+    A text that is null or has no letter gives ``und`` with score 0, and so does one whose
+    windows can't be told: the mean of each window's highest probability is below ``least``.
+    Each row gives one row, with its other columns; lang_pred and score replace columns of
+    these names.
     """
     docs = docs.drop("lang_pred", "score")
     shared = docs.sparkSession.sparkContext.broadcast(net)
@@ -170,12 +172,15 @@ def predict(docs: DataFrame, net: Network) -> DataFrame:
         for rows in by_bytes(column):
             data, ends = text_buffer(rows.column("text"))
             windows, owner = cut_windows(data, ends)
-            sums = np.zeros((rows.num_rows, len(net.languages)))
+            sums, highest = np.zeros((rows.num_rows, len(net.languages))), np.zeros(rows.num_rows)
             for i in range(0, len(windows), AT_ONCE):
-                np.add.at(sums, owner[i:i + AT_ONCE], net.probabilities(windows[i:i + AT_ONCE]))
-            means = sums / np.maximum(np.bincount(owner, minlength=rows.num_rows), 1)[:, None]
-            found += [net.languages[i] for i in means.argmax(axis=1)]
-            scores += means.max(axis=1).tolist()
+                own, chances = owner[i:i + AT_ONCE], net.probabilities(windows[i:i + AT_ONCE])
+                np.add.at(sums, own, chances)
+                np.add.at(highest, own, chances.max(axis=1))
+            count = np.maximum(np.bincount(owner, minlength=rows.num_rows), 1)
+            means, told = sums / count[:, None], highest / count >= least
+            found += [net.languages[i] if t else UNKNOWN for i, t in zip(means.argmax(axis=1), told)]
+            scores += np.where(told, means.max(axis=1), 0).tolist()
         return pd.DataFrame({"lang_pred": found, "score": scores})
 
     known = has_letter(F.col("text"))

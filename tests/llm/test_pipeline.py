@@ -7,6 +7,19 @@ from ludotheque.llm import queries
 from ludotheque.session import materialize
 
 
+SENTENCES = {"en": "the cat sat on the mat with the other hat ", "fr": "le chat est assis sur la table avec le toit ",
+             "de": "die katze sitzt auf der matte und schläft nicht ", "fi": "kissa istuu matolla eikä nuku yöllä koskaan ",
+             "pl": "kot siedzi na macie i nie śpi przez całą noc "}
+
+
+def test_a_text_in_many_languages_is_kept(spark):
+    rows = [(i, text * 12, lang) for i, (lang, text) in enumerate([*SENTENCES.items()] * 40)]
+    rows += [(1000, "".join((text * 12)[:512] for text in SENTENCES.values()), None), (1001, "123 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {r[0] for r in rows} - {1001}
+
+
 def test_stages(spark, data_root):
     base = f"{data_root}/sf0.001"
     docs = queries.documents(spark, base)
