@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludotheque.llm.batches import by_bytes
@@ -26,7 +26,8 @@ AT_ONCE = 32
 FILTERS = {2: 16, 3: 16, 4: 16}
 #: Size of the vector that stands for a byte.
 BYTE_SIZE = 8
-#: Labelled documents used for training at most, and windows cut from them.
+#: Labelled documents used for training at most, and windows cut from them; every language
+#: has an equal share of both.
 TRAINING_DOCUMENTS = 4000
 TRAINING_WINDOWS = 12000
 UNKNOWN = "und"
@@ -85,9 +86,18 @@ def cut_windows(data: np.ndarray, ends: np.ndarray, window: int = WINDOW) -> tup
         np.empty((0, window), np.uint8), owner
 
 
+def _earlier(groups: np.ndarray) -> np.ndarray:
+    """For each element, how many before it are of the same group."""
+    order = np.argsort(groups, kind="stable")
+    ordered, found = groups[order], np.empty(len(groups), np.int64)
+    found[order] = np.arange(len(groups)) - np.searchsorted(ordered, ordered)
+    return found
+
+
 def train(texts: list[str], labels: list[str], seed: int = 7, epochs: int = 4, rate: float = 0.01,
           windows: int = TRAINING_WINDOWS) -> Network:
-    """Fit a network to labelled texts by stochastic gradient descent (Adam)."""
+    """Fit a network to labelled texts by stochastic gradient descent (Adam).  Each language
+    gives up to its share of ``windows``, as evenly from its texts as their lengths allow."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
     shapes = {w: (w * BYTE_SIZE, n) for w, n in FILTERS.items()}
@@ -98,7 +108,9 @@ def train(texts: list[str], labels: list[str], seed: int = 7, epochs: int = 4, r
                   np.zeros(len(languages), np.float32))
     x, owner = cut_windows(*text_buffer(pa.array(texts, pa.string())))
     y = np.searchsorted(languages, labels)[owner]
-    chosen = rng.permutation(len(x))[:windows]
+    chosen = rng.permutation(len(x))
+    chosen = chosen[np.argsort(_earlier(owner[chosen]), kind="stable")]
+    chosen = chosen[_earlier(y[chosen]) < max(windows // max(len(languages), 1), 1)]
     x, y = x[chosen], y[chosen]
     weights = [net.bytes_, *net.filters, net.bias, net.out, net.out_bias]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
@@ -138,15 +150,20 @@ def _gradients(net: Network, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
 
 
 def train_on(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> Network:
-    """Train on labelled documents: columns doc_id, text and lang.  About nine tenths of
-    ``most`` of them, picked by a hash of doc_id, come to the driver, and never more than
-    ``most``."""
-    labelled = docs.where("lang is not null and doc_id is not null")
-    picked = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * F.lit(2.0 ** -53)
-    share = 0.9 * most / max(labelled.count(), 1)
-    sample = labelled.where(picked < share).where("text is not null").select("doc_id", "text", "lang").limit(most).collect()
-    if not sample:
+    """Train on labelled documents: columns doc_id, text and lang.  At most ``most`` of them
+    come to the driver, equally many of each language as far as it has them, and at least one;
+    a hash of doc_id picks them."""
+    labelled = docs.where("lang is not null and doc_id is not null and text <> ''").select("doc_id", "text", "lang")
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
         raise ValueError("no labelled text to learn from")
+    each = max(most // len(counts), 1)
+    # More than needed pass the first filter, so that each language surely has enough left.
+    shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, (2.0 * each + 20) / n)))
+    picked = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * F.lit(2.0 ** -53)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("picked", "doc_id", "text"))
+    sample = (labelled.withColumn("picked", picked).where(F.col("picked") < shares[F.col("lang")])
+              .withColumn("place", place).where(F.col("place") <= each).select("doc_id", "text", "lang").collect())
     sample.sort(key=lambda r: (r["doc_id"], r["text"], r["lang"]))
     return train([r["text"] for r in sample], [r["lang"] for r in sample])
 

@@ -33,3 +33,17 @@ def test_odd_texts(spark, odd_docs):
         has_letter = any(c.isalpha() for c in r["text"] or "")
         assert (r["lang_pred"] in ("en", "fr") and 0 < r["score"] <= 1) if has_letter else (r["lang_pred"], r["score"]) == ("und", 0)
     assert out.count() == odd_docs.count() and language.predict(odd_docs.where("false"), net).count() == 0
+
+
+def test_a_rare_language_is_learned(spark):
+    common, rare = "the cat sat on the mat and the hat " * 8, "kissa istuu matolla eikä nuku yöllä " * 8
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4000 == 7, rare).otherwise(common).alias("text"),
+                                      F.when(F.col("id") % 4000 == 7, "fi").otherwise("en").alias("lang"))
+    assert language.train_on(docs, most=100).languages == ["en", "fi"]
+
+
+def test_a_long_text_leaves_room_for_others(monkeypatch):
+    seen = []
+    monkeypatch.setattr(language, "_gradients", lambda net, x, y: seen.extend(x[:, 0]) or [0.0] * (5 + len(net.filters) - 1))
+    language.train(["a" * 256 * 500, *["b" * 256] * 10, "c" * 256 * 500], ["x"] * 11 + ["y"], epochs=1, windows=40)
+    assert [seen.count(ord(c)) for c in "abc"] == [10, 10, 20]
