@@ -24,8 +24,11 @@ def least_told(languages: int) -> float:
 
 def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep the documents whose language can be told, also those in several languages; the
-    others have no letter or read like none of the languages that labelled documents are in."""
+    others have no letter or read like none of the languages that labelled documents are in.
+    Without any labelled text, all documents that have a letter are kept."""
     net = language.train_on(docs)
+    if not net.languages:
+        return docs.where(language.has_letter(F.col("text")))
     told = language.predict(docs, net, least_told(len(net.languages)))
     return told.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 

@@ -152,11 +152,11 @@ def _gradients(net: Network, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
 def train_on(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> Network:
     """Train on labelled documents: columns doc_id, text and lang.  At most ``most`` of them
     come to the driver, equally many of each language as far as it has them, and at least one;
-    a hash of doc_id picks them."""
+    a hash of doc_id picks them.  Without labelled text the network has no languages."""
     labelled = docs.where("lang is not null and doc_id is not null and text <> ''").select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
-        raise ValueError("no labelled text to learn from")
+        return train([], [])
     each = max(most // len(counts), 1)
     # More than needed pass the first filter, so that each language surely has enough left.
     shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, (2.0 * each + 20) / n)))
@@ -174,10 +174,12 @@ def predict(docs: DataFrame, net: Network, least: float = 0.0) -> DataFrame:
 
     A text that is null or has no letter gives ``und`` with score 0, and so does one whose
     windows can't be told: the mean of each window's highest probability is below ``least``.
-    Each row gives one row, with its other columns; lang_pred and score replace columns of
-    these names.
+    A network without languages gives ``und`` with score 0 for every text.  Each row gives one
+    row, with its other columns; lang_pred and score replace columns of these names.
     """
     docs = docs.drop("lang_pred", "score")
+    if not net.languages:
+        return docs.select("*", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(net)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -47,3 +47,10 @@ def test_a_long_text_leaves_room_for_others(monkeypatch):
     monkeypatch.setattr(language, "_gradients", lambda net, x, y: seen.extend(x[:, 0]) or [0.0] * (5 + len(net.filters) - 1))
     language.train(["a" * 256 * 500, *["b" * 256] * 10, "c" * 256 * 500], ["x"] * 11 + ["y"], epochs=1, windows=40)
     assert [seen.count(ord(c)) for c in "abc"] == [10, 10, 20]
+
+
+def test_without_labelled_text(spark, odd_docs):
+    for docs in (odd_docs, odd_docs.where("false")):
+        net = language.train_on(docs.withColumn("lang", F.lit(None).cast("string")))
+        found = language.predict(docs, net).select("lang_pred", "score").collect()
+        assert net.languages == [] and found == [("und", 0.0)] * docs.count()

@@ -20,6 +20,11 @@ def test_a_text_in_many_languages_is_kept(spark):
     assert kept == {r[0] for r in rows} - {1001}
 
 
+def test_without_labels_all_texts_with_a_letter_are_kept(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, "12", None), (3, None, "en")], "doc_id long, text string, lang string")
+    assert [r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()] == [1]
+
+
 def test_stages(spark, data_root):
     base = f"{data_root}/sf0.001"
     docs = queries.documents(spark, base)
