@@ -93,6 +93,18 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Re
             yield rows, own, ends, mixed(sums[ends[1:]] - sums[ends[:-1]]).view(np.int64)
 
 
+def signed_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """The signatures of each set, with its name.  Copies add nothing, so equal sets of a task
+    are signed once: however many there are, few rows meet at their signatures."""
+    signed = set()
+    for _, own, ends, names in _sets(batches, width):
+        new = [i for i, name in enumerate(names.tolist()) if name not in signed and not signed.add(name)]
+        found = [signatures(own[ends[i]:ends[i + 1]], percent) for i in new]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.concatenate([own[:0], *found]).view(np.int64)), _ints(np.repeat(names[new], [len(f) for f in found]))],
+            ["signature", "name"])
+
+
 def _ints(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.int64, copy=False))
 
@@ -153,17 +165,11 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
         for rows, _, ends, names in _sets(batches, width):
             yield pa.RecordBatch.from_arrays([rows.column("doc_id"), _ints(np.diff(ends)), _ints(names)], ["doc_id", "n", "name"])
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, own, ends, names in _sets(batches, width):
-            found = [signatures(own[a:b], percent) for a, b in zip(ends[:-1], ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found).view(np.int64)), _ints(np.repeat(names, [len(f) for f in found]))], ["signature", "name"])
-
     sets = materialize(texts.mapInArrow(describe, "doc_id long, n long, name long"), "sets")
     # Equal sets have one name, so copies meet in one node, named by their smallest doc_id.
     nodes = sets.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("node")).where("node is not null")
     by_signature = Window.partitionBy("signature").orderBy("name")
-    meet = (texts.mapInArrow(sign, "signature long, name long")
+    meet = (texts.mapInArrow(lambda batches: signed_sets(batches, width, percent), "signature long, name long")
             .select("name", F.first("name").over(by_signature).alias("other")).where("name <> other").distinct())
     classes = components(materialize(meet, "signature-links"))
     members = classes.unionAll(classes.select("component", "component").distinct()).toDF("name", "class")

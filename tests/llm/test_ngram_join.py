@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from ludotheque.llm import ngram_join, queries
 from ludotheque.llm.components import components
@@ -60,6 +61,13 @@ def test_similar_sets_share_a_signature():
                     assert len(np.intersect1d(ngram_join.signatures(a, percent), ngram_join.signatures(b, percent)))
 
 
+def test_copies_are_signed_once():
+    text = " ".join(f"w{i}" for i in range(60))
+    one, many = (pa.RecordBatch.from_pydict({"doc_id": [*range(n)], "text": [text] * n}) for n in (1, 500))
+    assert sum(b.num_rows for b in ngram_join.signed_sets(iter([many, many]), 5, 80)) == \
+        sum(b.num_rows for b in ngram_join.signed_sets(iter([one]), 5, 80)) > 0
+
+
 def test_corpus(spark, data_root):
     docs = queries.documents(spark, os.path.join(data_root, "sf0.01"))
     want = expected([(r["doc_id"], r["text"]) for r in docs.collect()], 4, 85)
