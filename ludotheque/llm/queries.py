@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludotheque.llm import (byte_pairs, cover_tree, exact_dedup, language, licenses, line_dedup, mixing, ngram_join, token_counts,
-                            token_files)
+from ludotheque.llm import (byte_pairs, cover_tree, decontamination, exact_dedup, language, licenses, line_dedup, mixing,
+                            ngram_join, token_counts, token_files)
 from ludotheque.session import scratch_path
 
 
@@ -84,3 +84,13 @@ def near_copy_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Components of documents that share at least 85 % of their four-word sequences."""
     return ngram_join.similar_documents(documents(spark, base_dir), width=4, percent=85)
+
+
+def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many words of each document stand in passages of ten benchmark words or more, and
+    from which items of ``<base_dir>/benchmark.parquet`` these are."""
+    items = spark.read.parquet(f"{base_dir.rstrip('/')}/benchmark.parquet")
+    found = decontamination.find_passages(documents(spark, base_dir).select("doc_id", "text"), items)
+    return found.select("doc_id", "passages.n_words", "passages.n_hit", F.size("passages.items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("passages.items", ","), 256).alias("items_sha256"),
+                        (F.col("passages.n_hit") > 0).alias("contaminated"))

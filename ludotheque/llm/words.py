@@ -1,7 +1,7 @@
 """Word and shingle hashes of whole texts, computed on Arrow's UTF-8 buffers.
 
-Words are runs of bytes that are not white space.  All white space looked for is ASCII, so
-bytes can be looked at one by one: no byte of a longer UTF-8 character is below 128.
+Words are runs of bytes that are not between words: white space, or another set of ASCII
+bytes.  So bytes can be looked at one by one: no byte of a longer UTF-8 character is below 128.
 """
 
 from __future__ import annotations
@@ -17,6 +17,8 @@ SLICE = 1 << 20
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _WHITE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: All ASCII bytes but letters and digits.
+NO_LETTER = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 #: A random 64-bit value for each byte, upper-case ASCII letters sharing those of lower case.
 _VALUES = np.random.default_rng(20240701).integers(1, 2**63, 256, dtype=np.uint64)
 _VALUES[65:91] = _VALUES[97:123]
@@ -70,8 +72,15 @@ def _cuts(white: np.ndarray, ends: np.ndarray) -> Iterator[tuple[int, int]]:
 def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word of some texts (see ``text_buffer``), ignoring ASCII case,
     and the n + 1 places where each text's words start and end among them."""
-    white = _WHITE[data]
-    hashes, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+    hashes, starts, _ = words_at(data, ends)
+    return hashes, np.searchsorted(starts, ends)
+
+
+def words_at(data: np.ndarray, ends: np.ndarray, between: np.ndarray = _WHITE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of some texts, ignoring ASCII case, and the bytes at which
+    it starts and ends.  ``between`` marks the byte values that are no part of a word."""
+    white = between[data]
+    hashes, starts, stops = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     borders = ends[1:-1]
     for start, end in _cuts(white, ends):
         part, word = data[start:end], ~white[start:end]
@@ -87,7 +96,8 @@ def word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndar
         np.cumsum(_VALUES[part] * power[:len(part)], out=total[1:])
         hashes.append(mixed((total[last] - total[first]) * inverse[first]))
         starts.append(first + start)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), ends)
+        stops.append(last + start)
+    return np.concatenate(hashes), np.concatenate(starts), np.concatenate(stops)
 
 
 def shingle_sets(words: np.ndarray, ends: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
