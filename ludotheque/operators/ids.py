@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludotheque.session import materialize
+
 
 def number_rows(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
                 split: Sequence[str] = (), name: str = "position", start: int = 1) -> DataFrame:
@@ -78,17 +80,35 @@ def block_of(col: Column, points: Sequence) -> Column:
     return tree(0, len(points))
 
 
-def assign_ids(rows: DataFrame, order_col: str, name: str, first_id: int,
-               parts: int = 256, then: Sequence[str] = ()) -> DataFrame:
-    """Give rows increasing keys ``first_id, first_id + 1, ...`` in the order
-    of ``order_col`` and the columns ``then`` (further ties broken arbitrarily).  Rows are cut into parts at
-    quantiles of ``order_col``; only the per-part counts meet in a single
-    ordered window."""
-    points = split_points(rows, order_col, parts)
-    blocked = rows.withColumn("_blk", block_of(F.col(order_col), points))
-    out = number_rows(blocked, [F.col(c).asc() for c in ("_blk", order_col, *then)], (), ["_blk"],
-                      name="_rank", start=0)
-    return out.withColumn(name, (F.lit(first_id) + F.col("_rank")).cast("long")).drop("_rank", "_blk")
+def number_in_ranges(df: DataFrame, order: Sequence[Column], group: Sequence[str] = (),
+                     name: str = "position", start: int = 1) -> DataFrame:
+    """Number rows ``start, start + 1, ...`` within each group (null is one group) in ``order``.
+
+    One range shuffle sorts the whole table, and each partition's rows are shifted by the
+    group's rows in earlier partitions.  So the work is spread evenly however the keys are
+    distributed, and partitions are as many as the data needs.  The sorted rows are written to
+    shared storage, because another run could cut the ranges elsewhere.  Rows that tie on
+    group and order get distinct numbers in arbitrary order.
+    """
+    key = F.struct(*[F.col(k) for k in group]) if group else F.lit(0)
+    keys = [*(F.col(k).asc() for k in group), *order]
+    placed = (df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+              .withColumns({"_part": F.spark_partition_id(),
+                            "_at": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))}))
+    placed = materialize(placed, "sorted-rows").withColumn("_key", key)
+    # A group's rows follow each other within a partition.
+    runs = placed.groupBy("_key", "_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+    before = Window.partitionBy("_key").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = materialize(runs.select(
+        "_key", "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift")), "row-shifts")
+    return (placed.join(shifts, ["_key", "_part"])
+            .withColumn(name, F.col("_at") + F.col("_shift") + F.lit(start)).select(*df.columns, name))
+
+
+def assign_ids(rows: DataFrame, order_col: str, name: str, first_id: int, then: Sequence[str] = ()) -> DataFrame:
+    """Give rows increasing keys ``first_id, first_id + 1, ...`` in the order of ``order_col``
+    and the columns ``then`` (further ties broken arbitrarily)."""
+    return number_in_ranges(rows, [F.col(c).asc() for c in (order_col, *then)], name=name, start=first_id)
 
 
 def next_id(table: DataFrame, key: str) -> int:
