@@ -5,9 +5,11 @@ k elements.  The domain of all n-grams is cut into groups of three parts, more t
 them: in at least one group the two sets differ in one part at most, so they agree on two of
 its parts.  A signature is what a set has in two parts of a group; similar sets share one.
 
-Documents that share signatures form classes.  Classes are cut into blocks, and tasks compare
-pairs of blocks exactly.  They report one link for each document at most, to the smallest of
-those it is connected with there, so a large group of near copies gives no table of pairs.
+Similar sets share several signatures, so one or two in common are mostly chance.  A set is
+first compared with the one partner that it shares most signatures with.  That joins groups of near copies,
+however large, by one comparison for each set.  After that only sets of different groups are
+compared, where they share enough signatures.  Sketches rule most of these pairs out: the bits
+in which the sketches of two sets differ are never more than the elements in which the sets do.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ from ludotheque.session import materialize
 
 #: Each band of sizes ends at so many times its start.
 BAND = 1.3
-#: Sets in a block of a class: at least, and at most; in between a class has 64 blocks.
-BLOCK_ROWS = (512, 2048)
+#: Sets that share a signature give pairs if they are so many at most, else they are compared in blocks.
+SMALL_GROUP = 64
+#: Sets in a block.
+BLOCK_ROWS = 1024
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -59,15 +63,16 @@ def _band(number: int, percent: int) -> tuple[int, int, np.ndarray]:
     return groups, spared, np.array([-(-(p << 32) // parts) for p in range(parts + 1)], np.uint64)
 
 
-def signatures(own: np.ndarray, percent: int) -> np.ndarray:
-    """The signatures of a set, given as sorted hashes.  Any two different sets whose
-    similarity reaches ``percent`` share one at least."""
+def signatures(own: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of a set, given as sorted hashes, and how many of its band the set shares at
+    least with any similar one.  Of two different sets whose similarity reaches ``percent``, the
+    smaller of both numbers holds, and it is one at least."""
     if not len(own):
-        return own
+        return own, own.astype(np.int64)
     starts = band_starts()
     first = bisect_right(starts, len(own)) - 1
     sums = np.concatenate([[np.uint64(0)], np.cumsum(mixed(own ^ _ODD[0]))])
-    found = []
+    found, need = [], []
     for number in (first, first + 1):
         if number > first and 100 * len(own) < percent * starts[number]:
             break
@@ -80,8 +85,10 @@ def signatures(own: np.ndarray, percent: int) -> np.ndarray:
         pairs = held * _ODD[1] + held[:, [1, 2, 0]] * _ODD[2]
         pairs += (np.arange(3 * groups, dtype=np.uint64) + np.uint64(number << 40)).reshape(groups, 3)
         nothing = empty & empty[:, [1, 2, 0]]
-        found.append(mixed(pairs)[~nothing] if nothing.any(axis=1).sum() <= spared else mixed(pairs).ravel())
-    return np.concatenate(found) if found else own[:0]
+        bare = int(nothing.any(axis=1).sum())
+        found.append(mixed(pairs)[~nothing] if bare <= spared else mixed(pairs).ravel())
+        need.append(np.full(len(found[-1]), 1 + spared - (bare if bare <= spared else 0)))
+    return (np.concatenate(found), np.concatenate(need)) if found else (own[:0], own[:0].astype(np.int64))
 
 
 def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
@@ -101,50 +108,30 @@ def signed_sets(batches: Iterator[pa.RecordBatch], width: int, percent: int) ->
         new = [i for i, name in enumerate(names.tolist()) if name not in signed and not signed.add(name)]
         found = [signatures(own[ends[i]:ends[i + 1]], percent) for i in new]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate([own[:0], *found]).view(np.int64)), _ints(np.repeat(names[new], [len(f) for f in found]))],
-            ["signature", "name"])
+            [pa.array(np.concatenate([own[:0], *[f for f, _ in found]]).view(np.int64)), _ints(np.repeat(names[new], [len(f) for f, _ in found])),
+             pa.array(np.concatenate([own[:0], *[n for _, n in found]]).astype(np.int16))], ["signature", "name", "need"])
 
 
 def _ints(values: np.ndarray) -> pa.Array:
     return pa.array(values.astype(np.int64, copy=False))
 
 
-def _linked(inner: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
-    """Which pairs of sets reach the similarity, by their common elements."""
-    return 100 * inner >= percent * (sizes[:, None] + sizes - inner)
-
-
-def local_roots(sets: list[np.ndarray], names: np.ndarray, sides: np.ndarray, percent: int) -> np.ndarray:
-    """For each set the smallest name among those it is connected with here.
-
-    Common elements are counted by a matrix product over the elements that two sets share at
-    least, a few thousand at a time.  Sets of different ``sides`` are compared, or all if
-    there is one side only."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, element, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = count > 1
-    number = np.cumsum(shared) - 1
-    keep = shared[element]
-    owner, element = owner[keep], number[element[keep]]
-    order = np.argsort(element, kind="stable")
-    owner, element = owner[order], element[order]
-    inner = np.zeros((len(sets), len(sets)), np.float32)
-    for start in range(0, int(shared.sum()), 4096):
-        a, b = np.searchsorted(element, [start, start + 4096])
-        has = np.zeros((len(sets), min(4096, int(shared.sum()) - start)), np.float32)
-        has[owner[a:b], element[a:b] - start] = 1
-        inner += has @ has.T
-    linked = _linked(inner.astype(np.int64), sizes, percent)
-    if sides.any() and not sides.all():
-        linked &= sides[:, None] != sides
-    np.fill_diagonal(linked, True)
-    roots = names
-    while True:
-        nearer = np.where(linked, roots, np.iinfo(np.int64).max).min(axis=1)
-        if (nearer == roots).all():
-            return roots
-        roots = nearer
+def sketch(own: np.ndarray) -> bytes:
+    """A bit for each value of some low bits of a hash: whether an odd number of the set's
+    elements has it.  Sets get two bits an element or more."""
+    bits = 1 << max(2 * len(own) - 1, 63).bit_length()
+    return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
+
+
+def may_link(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with the sketches ``a`` (one or many rows) and ``b`` can be similar, given the sizes of both
+    together.  Of sketches of different lengths the longer one is folded first."""
+    while a.shape[-1] != b.shape[-1]:
+        if a.shape[-1] < b.shape[-1]:
+            a, b = b, a
+        half = a.shape[-1] // 2
+        a = a[..., :half] ^ a[..., half:]
+    return (100 + percent) * np.bitwise_count(a ^ b).sum(axis=-1, dtype=np.int64) <= (100 - percent) * sizes
 
 
 def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -168,60 +155,160 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     sets = materialize(texts.mapInArrow(describe, "doc_id long, n long, name long"), "sets")
     # Equal sets have one name, so copies meet in one node, named by their smallest doc_id.
     nodes = sets.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("node")).where("node is not null")
-    by_signature = Window.partitionBy("signature").orderBy("name")
-    meet = (texts.mapInArrow(lambda batches: signed_sets(batches, width, percent), "signature long, name long")
-            .select("name", F.first("name").over(by_signature).alias("other")).where("name <> other").distinct())
-    classes = components(materialize(meet, "signature-links"))
-    members = classes.unionAll(classes.select("component", "component").distinct()).toDF("name", "class")
-    links = _compare(texts, materialize(members.join(nodes, "name").select("node", "class"), "classes"), width, percent)
-    found = components(materialize(links, "similar-sets"))
-    placed = nodes.join(found, nodes["node"] == found["node"], "left").select("name", F.coalesce("component", nodes["node"]).alias("component_id"))
-    return (sets.join(placed.withColumnRenamed("name", "own"), (F.col("name") == F.col("own")) & (F.col("n") > 0), "left")
+    signed = texts.mapInArrow(lambda batches: signed_sets(batches, width, percent), "signature long, name long, need short")
+    met = materialize(_sorted(signed).mapInArrow(_shared, "signature long, name long, need short"), "shared-signatures")
+    elements = materialize(_elements(texts, met.select("name").distinct().join(nodes, "name"), width), "elements")
+    near = materialize(_similar(_closest(met), elements, percent), "closest-sets")
+    groups = materialize(components(near), "groups-of-copies")
+    others = materialize(_similar(_apart(met, groups, elements, percent), elements, percent), "similar-sets")
+    found = components(near.unionAll(others))
+    found = found.unionAll(found.select("component", "component").distinct()).toDF("name", "class")
+    linked = found.join(nodes, "name").join(found.join(nodes, "name").groupBy("class").agg(F.min("node").alias("least")), "class")
+    placed = nodes.join(linked.select("name", "least"), "name", "left").select(
+        F.col("name").alias("own"), F.coalesce("least", "node").alias("component_id"))
+    return (sets.join(placed, (F.col("name") == F.col("own")) & (F.col("n") > 0), "left")
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _compare(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    """Compare all sets of each class, and link each to the smallest it is connected with in a
-    pair of blocks.  ``members``: node (a doc_id), class."""
-    low, high = BLOCK_ROWS
-    counts = members.groupBy("class").agg(F.count(F.lit(1)).alias("rows"))
-    blocks = F.ceil(F.col("rows") / F.least(F.greatest(F.ceil(F.col("rows") / 64), F.lit(low)), F.lit(high)))
-    placed = (members.join(counts, "class").withColumn("blocks", blocks)
-              .select("node", "class", "blocks", F.pmod(F.xxhash64("node"), "blocks").alias("block")))
+def _sorted(rows: DataFrame) -> DataFrame:
+    return rows.repartition("signature").sortWithinPartitions("signature", "name")
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Sorted rows in parts that are cut between signatures."""
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        own = batch.column("signature").to_numpy()
+        cut = int(np.searchsorted(own, own[-1]))
+        if held and (cut or held[-1].column("signature")[-1] != batch.column("signature")[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Without repeated rows and signatures that only one set has."""
+    for table in _whole_groups(batches):
+        signature, name = (table.column(c).to_numpy() for c in ("signature", "name"))
+        new = np.append(True, (signature[1:] != signature[:-1]) | (name[1:] != name[:-1]))
+        signature = signature[new]
+        same = signature[1:] == signature[:-1]
+        yield from table.take(pa.array(np.flatnonzero(new)[np.append(False, same) | np.append(same, False)])).to_batches()
+
+
+def _closest(met: DataFrame) -> DataFrame:
+    """For each set one other to compare it with first: of those that have the smallest name at
+    one of its signatures, that which it shares most of them with."""
+    shared = met.select("name", F.min("name").over(Window.partitionBy("signature")).alias("other")).where("name <> other")
+    return (shared.groupBy("name", "other").count().groupBy("name").agg(F.max(F.struct("count", "other")).alias("best"))
+            .select(F.col("name").alias("a"), F.col("best.other").alias("b")))
+
+
+def _elements(texts: DataFrame, names: DataFrame, width: int) -> DataFrame:
+    """The whole sets of some ``names`` (name, node: a doc_id), with a sketch of each."""
+    names = materialize(names, "signed-names")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, own, ends, _ in _sets(batches, width):
-            yield pa.RecordBatch.from_arrays(
-                [*(rows.column(k) for k in ("node", "class", "blocks", "block")),
-                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _ints(own.view(np.int64)))],
-                ["node", "class", "blocks", "block", "elements"])
+        for rows, own, ends, found in _sets(batches, width):
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), _ints(own.view(np.int64)))
+            sketches = pa.array([sketch(own[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
+            # Rows that share a doc_id may have other texts.
+            same = pa.array(found == rows.column("name").to_numpy())
+            yield pa.RecordBatch.from_arrays([rows.column("name"), _ints(np.diff(ends)), sketches, lists], ["name", "size", "sketch", "elements"]).filter(same)
+
+    some = texts.where(may_match(names.select("node"), F.col("doc_id")))
+    return some.join(names, F.col("doc_id") == F.col("node")).select("text", "name").mapInArrow(
+        collect, "name long, size long, sketch binary, elements array<long>")
 
+
+def _both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Pairs of names (a, b) with some columns of both sets, as a_size and so on."""
+    for side in "ab":
+        pairs = pairs.join(sets.select(F.col("name").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
+    return pairs
+
+
+def _similar(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+    """Those of the pairs (a, b) whose sets reach the similarity, by all their elements."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit, held = None, []
         for rows in batches:
-            lists = rows.column("elements")
-            ends, values = lists.offsets.to_numpy(), lists.values.to_numpy().view(np.uint64)
-            keys = zip(*(rows.column(k).to_pylist() for k in ("class", "left", "right")))
-            for i, (key, node, block) in enumerate(zip(keys, rows.column("node").to_pylist(), rows.column("block").to_pylist())):
+            (a, a_ends), (b, b_ends) = ((c.values.to_numpy(), c.offsets.to_numpy()) for c in (rows.column("a_elements"), rows.column("b_elements")))
+            sizes = np.diff(a_ends) + np.diff(b_ends)
+            inner = np.array([len(np.intersect1d(a[a_ends[i]:a_ends[i + 1]], b[b_ends[i]:b_ends[i + 1]], assume_unique=True))
+                              for i in range(rows.num_rows)], np.int64)
+            yield rows.select(["a", "b"]).filter(pa.array(100 * inner >= percent * (sizes - inner)))
+
+    return _both(pairs, elements, "elements").mapInArrow(compare, "a long, b long")
+
+
+def _apart(met: DataFrame, groups: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets (a, b) that may be similar and are not in one of the ``groups`` yet.
+
+    Few sets at a signature give pairs, which have to share as many signatures as similar sets
+    do.  More sets are cut into blocks, and tasks compare the sketches of two blocks."""
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_groups(batches):
+            signature, name, need, group = (table.column(c).to_numpy() for c in ("signature", "name", "need", "group"))
+            starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
+            many = np.repeat(np.diff(np.append(starts, len(name))), np.diff(np.append(starts, len(name))))
+            mixed_up = np.repeat(np.maximum.reduceat(group, starts) != np.minimum.reduceat(group, starts), np.diff(np.append(starts, len(name))))
+            for step in range(1, SMALL_GROUP):
+                a = np.flatnonzero(mixed_up[:-step] & (many[:-step] <= SMALL_GROUP) & (signature[:-step] == signature[step:]) & (group[:-step] != group[step:]))
+                if len(a):
+                    yield rows(name[a], name[a + step], np.minimum(need[a], need[a + step]), None, None, None)
+            large = np.flatnonzero(mixed_up & (many > SMALL_GROUP))
+            if len(large):
+                yield rows(name[large], None, None, signature[large], group[large], many[large])
+
+    def rows(a: np.ndarray, *others: np.ndarray | None) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.nulls(len(a), pa.int64()) if x is None else _ints(x) for x in (a, *others)],
+                                          ["a", "b", "need", "signature", "group", "many"])
+
+    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column("a_size").to_numpy() + batch.column("b_size").to_numpy()
+            both = zip(batch.column("a_sketch").to_pylist(), batch.column("b_sketch").to_pylist(), sizes)
+            may = [bool(may_link(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8), n, percent)) for a, b, n in both]
+            yield batch.select(["a", "b"]).filter(pa.array(may, pa.bool_()))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unit, held = None, []
+        for batch in batches:
+            for row in batch.to_pylist():
+                key = row["signature"], row["left"], row["right"]
                 if key != unit:
                     yield from settle(held)
                     unit, held = key, []
-                held.append((values[ends[i]:ends[i + 1]].copy(), node, block != key[1]))
+                held.append(row)
         yield from settle(held)
 
-    def settle(held: list[tuple[np.ndarray, int, bool]]) -> Iterator[pa.RecordBatch]:
-        if len(held) > 1:
-            own, names, sides = zip(*held)
-            names = np.array(names)
-            roots = local_roots(own, names, np.array(sides), percent)
-            moved = roots != names
-            if moved.any():
-                yield pa.RecordBatch.from_arrays([_ints(names[moved]), _ints(roots[moved])], ["a", "b"])
-
-    # A node may stand for several rows that repeat its doc_id; comparing more does no harm.
-    some = texts.where(may_match(members.select("node"), F.col("doc_id")))
-    own = (some.join(placed, F.col("doc_id") == F.col("node")).select("text", "node", "class", "blocks", "block")
-           .mapInArrow(collect, "node long, class long, blocks long, block long, elements array<long>"))
-    return (own.select("node", "class", "block", "elements", F.inline(block_pairs(F.col("block"), F.col("blocks"))))
-            .repartition("class", "left", "right").sortWithinPartitions("class", "left", "right")
-            .mapInArrow(compare, "a long, b long"))
+    def settle(held: list[dict]) -> Iterator[pa.RecordBatch]:
+        if len(held) < 2:
+            return
+        short = min(len(row["sketch"]) for row in held)
+        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(row["sketch"], np.uint8).reshape(-1, short), axis=0) for row in held])
+        name, size, group, block = (np.array([row[c] for row in held]) for c in ("name", "size", "group", "block"))
+        one = held[0]["left"] == held[0]["right"]
+        for i in range(len(held)):
+            other = np.flatnonzero((group != group[i]) & ((name > name[i]) if one else (block > block[i])))
+            other = other[may_link(bits[i], bits[other], size[i] + size[other], percent)]
+            if len(other):
+                yield pa.RecordBatch.from_arrays([_ints(np.full(len(other), name[i])), _ints(name[other])], ["a", "b"])
+
+    placed = met.join(groups, met["name"] == groups["node"], "left").select("signature", "name", "need", F.coalesce("component", "name").alias("group"))
+    found = materialize(_sorted(placed).mapInArrow(split, "a long, b long, need long, signature long, group long, many long"), "open-groups")
+    few = found.where("b is not null").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.min("need").alias("need")).where("shared >= need")
+    few = _both(few.select("a", "b"), elements, "size", "sketch").mapInArrow(prune, "a long, b long")
+    blocks = F.ceil(F.col("many") / BLOCK_ROWS)
+    large = (found.where("b is null").join(elements, F.col("a") == F.col("name"))
+             .withColumn("block", F.pmod(F.xxhash64("name"), blocks))
+             .select("signature", "group", "name", "size", "sketch", "block", F.inline(block_pairs(F.col("block"), blocks)))
+             .repartition("signature", "left", "right").sortWithinPartitions("signature", "left", "right")
+             .mapInArrow(compare, "a long, b long"))
+    return few.unionAll(large).distinct()

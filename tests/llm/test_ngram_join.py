@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from ludotheque.llm import ngram_join, queries
 from ludotheque.llm.components import components
@@ -58,7 +59,11 @@ def test_similar_sets_share_a_signature():
                 a, b = np.sort(own[:size]), np.sort(own[rng.integers(0, gone + 1):size + gone // 3])
                 inner = len(np.intersect1d(a, b))
                 if inner < size and 100 * inner >= percent * (len(a) + len(b) - inner) and len(a) + len(b) > 2 * inner:
-                    assert len(np.intersect1d(ngram_join.signatures(a, percent), ngram_join.signatures(b, percent)))
+                    (own, need), (other, other_need) = ngram_join.signatures(a, percent), ngram_join.signatures(b, percent)
+                    shared = np.isin(own, other)
+                    assert shared.sum() >= min(need[shared].min(), other_need[np.isin(other, own)].min()) >= 1
+                    sketches = [np.frombuffer(ngram_join.sketch(x), np.uint8) for x in (a, b)]
+                    assert ngram_join.may_link(*sketches, len(a) + len(b), percent)
 
 
 def test_copies_are_signed_once():
@@ -75,8 +80,10 @@ def test_corpus(spark, data_root):
     assert any(i != c for i, (_, c) in want.items())
 
 
-def test_a_large_group_of_edited_copies(spark, monkeypatch):
-    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", (16, 32))
+@pytest.mark.parametrize("small", [64, 4])
+def test_a_large_group_of_edited_copies(spark, monkeypatch, small):
+    monkeypatch.setattr(ngram_join, "SMALL_GROUP", small)
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 16)
     rng = random.Random(4)
     base = [f"w{rng.randrange(500)}" for _ in range(120)]
     rows = []
@@ -90,6 +97,23 @@ def test_a_large_group_of_edited_copies(spark, monkeypatch):
     assert result(ngram_join.similar_documents(docs)) == expected(rows, 5, 80)
 
 
+def test_texts_with_a_passage_in_common_are_hardly_compared(spark, monkeypatch):
+    """Half of each text is the same passage, so that many signatures agree by chance."""
+    rng = random.Random(8)
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, f"{passage} " + " ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(60))) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    compared, similar = [], ngram_join._similar
+
+    def counted(pairs, elements, percent):
+        compared.append(pairs.count())
+        return similar(pairs, elements, percent)
+
+    monkeypatch.setattr(ngram_join, "_similar", counted)
+    assert result(ngram_join.similar_documents(docs)) == {i: (116, i) for i, _ in rows}
+    assert compared[0] <= 400 and compared[1] <= 40
+
+
 def test_odd_texts(spark, odd_docs):
     rows = [(r["doc_id"], r["text"]) for r in odd_docs.where("doc_id is not null").collect()]
     found = ngram_join.similar_documents(odd_docs)
