@@ -117,6 +117,7 @@ def manifest(docs: DataFrame, *keep: str, by: str = "lang", key: str = "doc_id",
     """
     leaves = docs.select(F.col(by).alias("tree"), leaf(*[F.col(f) for f in fields]).alias("node"),
                          F.struct(F.col(key).alias("key"), *keep).alias("own"))
+    leaves = materialize(leaves, "leaves")  # sorting reads its input twice
     tiers = _climb(number_in_ranges(leaves, [F.col("own.key").asc(), F.col("node").asc()], ["tree"], "place", 0))
     groups = tiers[-1].select(F.lit(0).alias("tree"), F.col("top").alias("node"), F.struct("tree", "top").alias("own"))
     upper = _climb(number_in_ranges(groups, [F.col("own.tree").asc()], name="place", start=0))
