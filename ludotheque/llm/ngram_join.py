@@ -156,7 +156,7 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
     # Equal sets have one name, so copies meet in one node, named by their smallest doc_id.
     nodes = sets.where("n > 0").groupBy("name").agg(F.min("doc_id").alias("node")).where("node is not null")
     signed = texts.mapInArrow(lambda batches: signed_sets(batches, width, percent), "signature long, name long, need short")
-    met = materialize(_sorted(signed).mapInArrow(_shared, "signature long, name long, need short"), "shared-signatures")
+    met = materialize(_shared(signed), "shared-signatures")
     elements = materialize(_elements(texts, met.select("name").distinct().join(nodes, "name"), width), "elements")
     near = materialize(_similar(_closest(met), elements, percent), "closest-sets")
     groups = materialize(components(near), "groups-of-copies")
@@ -192,20 +192,22 @@ def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Without repeated rows and signatures that only one set has."""
-    for table in _whole_groups(batches):
-        signature, name = (table.column(c).to_numpy() for c in ("signature", "name"))
-        new = np.append(True, (signature[1:] != signature[:-1]) | (name[1:] != name[:-1]))
-        signature = signature[new]
-        same = signature[1:] == signature[:-1]
-        yield from table.take(pa.array(np.flatnonzero(new)[np.append(False, same) | np.append(same, False)])).to_batches()
+def _shared(signed: DataFrame) -> DataFrame:
+    """Without repeated rows and signatures that only one set has; with members, the number of
+    rows that share the signature."""
+    all_at = Window.partitionBy("signature")
+    return (signed.repartition("signature").select("*", F.min("name").over(all_at).alias("least"), F.max("name").over(all_at).alias("most"),
+                                                   F.count(F.lit(1)).over(all_at).alias("members"))
+            .where("least < most").select("signature", "name", "need", "members").distinct())
 
 
 def _closest(met: DataFrame) -> DataFrame:
-    """For each set one other to compare it with first: of those that have the smallest name at
-    one of its signatures, that which it shares most of them with."""
-    shared = met.select("name", F.min("name").over(Window.partitionBy("signature")).alias("other")).where("name <> other")
+    """For each set one other to compare it with first.  At each signature the set that meets
+    most others is the centre; a set is compared with the centre that it shares most signatures
+    with.  A text that others were edited from is closer to them than they are to each other."""
+    weights = met.groupBy("name").agg(F.sum("members").alias("weight"))
+    centre = F.max(F.struct("weight", "name")).over(Window.partitionBy("signature"))["name"]
+    shared = met.join(weights, "name").select("name", centre.alias("other")).where("name <> other")
     return (shared.groupBy("name", "other").count().groupBy("name").agg(F.max(F.struct("count", "other")).alias("best"))
             .select(F.col("name").alias("a"), F.col("best.other").alias("b")))
 
