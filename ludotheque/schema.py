@@ -82,6 +82,18 @@ RETURN_REQUESTS = T.StructType([
     T.StructField("request_date", T.DateType()),
 ])
 
+RENTAL_COMMANDS = T.StructType([
+    T.StructField("seq", T.LongType()),
+    T.StructField("command", T.StringType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("game_id", T.LongType()),
+    T.StructField("quantity", T.IntegerType()),
+    T.StructField("rental_id", T.LongType()),
+    T.StructField("rent_seq", T.LongType()),
+    T.StructField("email", T.StringType()),
+    T.StructField("request_date", T.DateType()),
+])
+
 PAYMENT_REQUESTS = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("invoice_id", T.LongType()),
@@ -123,6 +135,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "registrations": REGISTRATIONS,
     "rent_requests": RENT_REQUESTS,
     "return_requests": RETURN_REQUESTS,
+    "rental_commands": RENTAL_COMMANDS,
     "payment_requests": PAYMENT_REQUESTS,
     "checkouts": CHECKOUTS,
     "cart_events": CART_EVENTS,

@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ludotheque.functions import text as X
 from ludotheque.operators.carts import CartState
 from ludotheque.schema import CART_EVENTS, MAX_CART_UNITS
+from ludotheque.session import path_exists
 
 OUTPUT = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -128,3 +129,41 @@ def current_carts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def late_events(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir.rstrip('/')}/late")
+
+
+def _late_sink(spark: SparkSession, out_dir: str):
+    """Write each micro-batch's late rows and the largest seq that its carts have applied, to
+    partitions of its own, which a replay replaces."""
+    applied = T.StructType.fromDDL("cart_id long, last_seq long, batch_id long")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{out_dir}/applied"
+        known = spark.read.schema(applied).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], applied)
+        known = known.where(F.col("batch_id") < batch_id).groupBy("cart_id").agg(F.max("last_seq").alias("last_seq"))
+        # Copies are equal rows, so a seq has one cart, time and action.
+        rows = batch.groupBy("seq", "cart_id").agg(F.count(F.lit(1)).alias("rows"), F.min(F.struct("ts", "action")).alias("e"))
+        in_time = F.coalesce(F.col("seq") > F.col("last_seq"), F.lit(True))
+        judged = rows.join(known, "cart_id", "left").withColumn("late_rows", F.col("rows") - in_time.cast("long"))
+        (judged.where("late_rows > 0").select("seq", "cart_id", "e.ts", "e.action", "late_rows")
+         .write.mode("overwrite").parquet(f"{out_dir}/late_rows/batch_id={batch_id}"))
+        (batch.groupBy("cart_id").agg(F.max("seq").alias("last_seq"))
+         .write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}"))
+    return write
+
+
+def run_late_events(spark: SparkSession, folder: str, out_dir: str, checkpoint: str,
+                    file_glob: str = "cart_events*", max_files_per_trigger: int | None = None) -> None:
+    """Account for every row delivered so far: the first row of a seq is applied if its cart has not
+    applied a larger one in an earlier micro-batch, all others are late.  Another run with the same checkpoint goes on
+    with new files and reports nothing twice."""
+    events = read_cart_event_stream(spark, folder, file_glob, max_files_per_trigger)
+    query = (events.select("seq", "cart_id", "ts", "action").writeStream.foreachBatch(_late_sink(spark, out_dir.rstrip("/")))
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    query.awaitTermination()
+
+
+def late_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per seq with late rows: seq, cart_id, ts, action, late_rows."""
+    schema = T.StructType.fromDDL("seq long, cart_id long, ts timestamp, action string, late_rows long, batch_id long")
+    return (spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/late_rows")
+            .groupBy("seq", "cart_id", "ts", "action").agg(F.sum("late_rows").alias("late_rows")))

@@ -1,164 +1,79 @@
-"""Rentals and returns applied as they stream in.
+"""Rents and returns applied as they stream in.
 
-Rent requests and return requests arrive as two file streams, unioned into one
-command stream.  Each micro-batch is applied with the batch jobs: first its
-rent requests (ordered admission, ``rent_batch``), then its single-line
-returns, then its whole-rental returns, each seeing the state the previous
-step left.  Within a micro-batch rents therefore precede returns; across
-micro-batches arrival order holds.
-
-State is the shop snapshot plus append-only deltas written per batch id:
-new rentals, new lines, new invoices, line closures, and the catalogue's
-stock as of that batch (the catalogue is small; the large tables are never
-rewritten).  A closure either closes a line only if open (line return) or
-overwrites its return date (whole-rental return); the current return date of
-a line is its last overwrite, else its stored date, else its first close.
-Every write replaces the batch's own partition, so a batch replayed after a
-restart leaves the same files.
+Commands arrive as files in seq order.  Each micro-batch is applied to the shop as all earlier
+ones left it, one command at a time (``operators.commands``).  That state is the snapshot and
+what each micro-batch added to it: rentals, lines, invoices, returns, and the stock of the
+games it touched.  Every micro-batch writes to partitions of its own number and
+replaces them when it is replayed after a restart, so no command takes effect twice.
 """
 
 from __future__ import annotations
 
+from dataclasses import fields
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludotheque.operators import renting as RN
-from ludotheque.operators import workflows as W
+from ludotheque.operators.commands import ACCEPTED, CommandRun, apply_commands, close_lines, with_stock
 from ludotheque.schema import SCHEMAS
 from ludotheque.session import path_exists
 from ludotheque.sources.tables import read_table
 
-CLOSURES = T.StructType([
-    T.StructField("rental_id", T.LongType()), T.StructField("game_id", T.LongType()),
-    T.StructField("returned_date", T.DateType()), T.StructField("overwrite", T.BooleanType()),
-    T.StructField("ord", T.LongType()),
-])
-OUTCOMES = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("outcome", T.StringType()),
-])
-COMMANDS = T.StructType([
-    T.StructField("kind", T.StringType()), T.StructField("seq", T.LongType()),
-    T.StructField("user_id", T.LongType()), T.StructField("rental_id", T.LongType()),
-    T.StructField("game_id", T.LongType()), T.StructField("quantity", T.IntegerType()),
-    T.StructField("email", T.StringType()), T.StructField("request_date", T.DateType()),
-])
-
-
-def _deltas(spark: SparkSession, path: str, schema: T.StructType, before: int) -> DataFrame:
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return (spark.read.schema(full).parquet(path).filter(F.col("batch_id") < before)
-            .select(*schema.fieldNames()))
-
-
-def current_state(spark: SparkSession, snapshot_dir: str, state_dir: str, batch_id: int) -> dict:
-    """The shop tables as left by every batch before ``batch_id``."""
-    s = state_dir.rstrip("/")
-    rentals = read_table(spark, snapshot_dir, "rentals").unionByName(
-        _deltas(spark, f"{s}/rentals_added", SCHEMAS["rentals"], batch_id))
-    invoices = read_table(spark, snapshot_dir, "invoices").unionByName(
-        _deltas(spark, f"{s}/invoices_added", SCHEMAS["invoices"], batch_id))
-    lines = read_table(spark, snapshot_dir, "rental_lines").unionByName(
-        _deltas(spark, f"{s}/lines_added", SCHEMAS["rental_lines"], batch_id))
-    closures = _deltas(spark, f"{s}/closures", CLOSURES, batch_id)
-    per_pair = closures.groupBy("rental_id", "game_id").agg(
-        F.max_by(F.when(F.col("overwrite"), F.col("returned_date")),
-                 F.when(F.col("overwrite"), F.col("ord"))).alias("_over"),
-        F.min_by(F.when(~F.col("overwrite"), F.col("returned_date")),
-                 F.when(~F.col("overwrite"), F.col("ord"))).alias("_close"))
-    lines = (lines.join(per_pair, ["rental_id", "game_id"], "left")
-             .withColumn("returned_date", F.coalesce("_over", "returned_date", "_close"))
-             .drop("_over", "_close"))
-    games = read_table(spark, snapshot_dir, "games")
-    versions = f"{s}/games"
-    if path_exists(spark, versions):
-        stored = spark.read.parquet(versions).filter(F.col("batch_id") < batch_id)
-        latest = stored.agg(F.max("batch_id")).first()[0]
-        if latest is not None:
-            games = stored.filter(F.col("batch_id") == latest).select(*SCHEMAS["games"].fieldNames())
-    users = read_table(spark, snapshot_dir, "users")
-    return {"users": users, "games": games, "rentals": rentals, "rental_lines": lines,
-            "invoices": invoices}
-
-
-def apply_commands(spark: SparkSession, snapshot_dir: str, state_dir: str, batch: DataFrame,
-                   batch_id: int) -> None:
-    """Apply one micro-batch of commands and write its deltas."""
-    s = state_dir.rstrip("/")
-    st = current_state(spark, snapshot_dir, state_dir, batch_id)
-    rents = batch.filter(F.col("kind") == "rent").select(
-        F.col("seq").alias("o1"), F.lit(0).cast("long").alias("o2"), "user_id", "game_id",
-        "quantity", F.col("request_date").alias("today"))
-    run = RN.rent_batch(st["users"], st["games"], st["rentals"], st["rental_lines"],
-                        st["invoices"], rents)
-    rentals1 = st["rentals"].unionByName(run.new_rentals)
-    lines1 = st["rental_lines"].unionByName(run.new_lines)
-    invoices1 = st["invoices"].unionByName(run.new_invoices)
-    returns = batch.filter(F.col("kind") == "return").select(
-        "seq", "rental_id", "game_id", "email", "request_date")
-    line_run = W.return_lines(lines1, run.games, invoices1, returns)
-    invoices2 = invoices1.unionByName(line_run.new_invoices)
-    rental_run = W.return_rentals(st["users"], rentals1, line_run.rental_lines, line_run.games,
-                                  invoices2, returns)
-    line_closed = (line_run.outcomes.filter(F.col("outcome") == "ACCEPTED").select("seq")
-                   .join(returns, "seq")
-                   .select("rental_id", "game_id", F.col("request_date").alias("returned_date"),
-                           F.lit(False).alias("overwrite"), F.col("seq").alias("ord")))
-    accepted_rentals = (rental_run.outcomes.filter(F.col("outcome") == "ACCEPTED").select("seq")
-                        .join(returns, "seq").select("rental_id", "request_date", "seq"))
-    rental_closed = (accepted_rentals.join(line_run.rental_lines.select("rental_id", "game_id").distinct(),
-                                           "rental_id")
-                     .select("rental_id", "game_id", F.col("request_date").alias("returned_date"),
-                             F.lit(True).alias("overwrite"), F.col("seq").alias("ord")))
-    part = f"batch_id={batch_id}"
-    run.new_rentals.write.mode("overwrite").parquet(f"{s}/rentals_added/{part}")
-    run.new_lines.write.mode("overwrite").parquet(f"{s}/lines_added/{part}")
-    (run.new_invoices.unionByName(line_run.new_invoices).unionByName(rental_run.new_invoices)
-     .write.mode("overwrite").parquet(f"{s}/invoices_added/{part}"))
-    (line_closed.unionByName(rental_closed).select(
-        "rental_id", "game_id", "returned_date", "overwrite",
-        (F.lit(batch_id).cast("long") * F.lit(1 << 40) + F.col("ord")).alias("ord"))
-     .write.mode("overwrite").parquet(f"{s}/closures/{part}"))
-    rental_run.games.write.mode("overwrite").parquet(f"{s}/games/{part}")
-    outcomes = (run.outcomes.select(F.lit("rent").alias("kind"), F.col("o1").alias("seq"), "outcome")
-                .unionByName(line_run.outcomes.select(F.lit("return_line").alias("kind"), "seq", "outcome"))
-                .unionByName(rental_run.outcomes.select(F.lit("return_rental").alias("kind"), "seq",
-                                                        "outcome")))
-    outcomes.write.mode("overwrite").parquet(f"{s}/outcomes/{part}")
-
-
-def command_stream(spark: SparkSession, folder: str, rent_glob: str = "rent_requests*",
-                   return_glob: str = "return_requests*") -> DataFrame:
-    rents = (spark.readStream.schema(SCHEMAS["rent_requests"]).option("pathGlobFilter", rent_glob)
-             .parquet(folder)
-             .select(F.lit("rent").alias("kind"), "seq", "user_id",
-                     F.lit(None).cast("long").alias("rental_id"), "game_id", "quantity",
-                     F.lit(None).cast("string").alias("email"), "request_date"))
-    returns = (spark.readStream.schema(SCHEMAS["return_requests"]).option("pathGlobFilter", return_glob)
-               .parquet(folder)
-               .select(F.lit("return").alias("kind"), "seq", F.lit(None).cast("long").alias("user_id"),
-                       "rental_id", "game_id", F.lit(None).cast("int").alias("quantity"), "email",
-                       "request_date"))
-    return rents.unionByName(returns)
-
-
-def run_rental_stream(spark: SparkSession, snapshot_dir: str, folder: str, state_dir: str,
-                      checkpoint: str, rent_glob: str = "rent_requests*",
-                      return_glob: str = "return_requests*") -> None:
-    """Apply every command file available now, then stop; rerun with the same
-    checkpoint to pick up new files."""
-    def each(batch: DataFrame, batch_id: int) -> None:
-        apply_commands(spark, snapshot_dir, state_dir, batch, batch_id)
-
-    query = (command_stream(spark, folder, rent_glob, return_glob).writeStream
-             .foreachBatch(each).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+#: What a micro-batch adds to each part of the state.
+PARTS = {
+    "outcomes": (T.StructType().add("seq", "long").add("outcome", "string").add("line_price", "double").add("due_date", "date")
+                 .add("invoice_amount", "double").add("fee", "double").add("rental_id", "long")),
+    "new_rentals": SCHEMAS["rentals"],
+    "new_lines": SCHEMAS["rental_lines"],
+    "closures": T.StructType().add("seq", "long").add("rental_id", "long").add("game_id", "long").add("returned_date", "date"),
+    "stock": T.StructType().add("game_id", "long").add("stock", "integer"),
+    "new_invoices": SCHEMAS["invoices"],
+}
+
+
+def added(spark: SparkSession, state_dir: str, part: str, before: int | None = None) -> DataFrame:
+    """What micro-batches (those ``before`` a number) added to a part, with batch_id."""
+    path = f"{state_dir.rstrip('/')}/{part}"
+    schema = T.StructType([*PARTS[part].fields, T.StructField("batch_id", T.LongType())])
+    rows = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return rows if before is None else rows.where(F.col("batch_id") < before)
+
+
+def current_shop(spark: SparkSession, snapshot_dir: str, state_dir: str, before: int | None = None) -> dict[str, DataFrame]:
+    """The shop's tables as micro-batches left them."""
+    rows = {part: added(spark, state_dir, part, before) for part in PARTS}
+    shop = {name: read_table(spark, snapshot_dir, name) for name in ("users", "games", "rentals", "rental_lines", "invoices")}
+    for name, part in (("rentals", "new_rentals"), ("rental_lines", "new_lines"), ("invoices", "new_invoices")):
+        shop[name] = shop[name].unionByName(rows[part].drop("batch_id"))
+    shop["rental_lines"] = close_lines(shop["rental_lines"], rows["closures"])
+    latest = rows["stock"].groupBy("game_id").agg(F.max(F.struct("batch_id", "stock")).alias("last"))
+    shop["games"] = with_stock(shop["games"], latest.select("game_id", "last.stock"))
+    return shop
+
+
+def apply_batch(spark: SparkSession, snapshot_dir: str, state_dir: str, batch: DataFrame, batch_id: int) -> CommandRun:
+    """Apply one micro-batch of commands and write what it adds."""
+    shop = current_shop(spark, snapshot_dir, state_dir, batch_id)
+    # Rents of earlier micro-batches are known by the rental they led to.
+    earlier = (added(spark, state_dir, "outcomes", batch_id).where(F.col("outcome").isin(*ACCEPTED) & F.col("due_date").isNotNull())
+               .select(F.col("seq").alias("rent_seq"), F.col("rental_id").alias("rented")))
+    batch = (batch.join(earlier, "rent_seq", "left").withColumn("rental_id", F.coalesce("rental_id", "rented"))
+             .select(*SCHEMAS["rental_commands"].fieldNames()))
+    run = apply_commands(*(shop[n] for n in ("users", "games", "rentals", "rental_lines", "invoices")), batch)
+    for field in fields(run):
+        getattr(run, field.name).write.mode("overwrite").parquet(f"{state_dir.rstrip('/')}/{field.name}/batch_id={batch_id}")
+    return run
+
+
+def run_rental_stream(spark: SparkSession, snapshot_dir: str, folder: str, state_dir: str, checkpoint: str,
+                      file_glob: str = "rental_commands*", files_at_once: int | None = None) -> None:
+    """Apply every command file available now, then stop; another run with the same checkpoint
+    goes on with new files."""
+    reader = spark.readStream.schema(SCHEMAS["rental_commands"]).option("pathGlobFilter", file_glob)
+    if files_at_once:
+        reader = reader.option("maxFilesPerTrigger", files_at_once)
+    query = (reader.parquet(folder).writeStream
+             .foreachBatch(lambda batch, batch_id: apply_batch(spark, snapshot_dir, state_dir, batch, batch_id) and None)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
-
-
-def stream_outcomes(spark: SparkSession, state_dir: str) -> DataFrame:
-    return spark.read.schema(T.StructType(OUTCOMES.fields + [T.StructField("batch_id", T.LongType())])) \
-        .parquet(f"{state_dir.rstrip('/')}/outcomes")

@@ -198,3 +198,105 @@ def js_number(x):
         e = n - 1
         body = digits[0] + ("." + digits[1:] if k > 1 else "") + "e" + ("+" if e >= 0 else "-") + str(abs(e))
     return sign + body
+
+
+def plain(text):
+    """Text without case and accents, for comparing emails."""
+    import unicodedata
+
+    return None if text is None else "".join(c for c in unicodedata.normalize("NFKD", text) if not unicodedata.combining(c)).casefold()
+
+
+def command_serial(shop, commands, cap=5, days=2, max_inv=2):
+    """Rents and returns handled one at a time by seq over whole tables.  ``shop`` maps table
+    names to lists of dicts and is changed in place.  Returns {seq: (outcome, line_price,
+    due_date, invoice_amount, fee)}."""
+    import datetime as dt
+
+    users = {u["user_id"]: u for u in shop["users"]}
+    games = {g["game_id"]: g for g in shop["games"]}
+    owner = {r["rental_id"]: r["user_id"] for r in shop["rentals"]}
+    lines = shop["rental_lines"] = [dict(t) for t in {tuple(l.items()): 0 for l in shop["rental_lines"]}]
+    invoices = shop["invoices"]
+    led_to, out = {}, {}
+    first = lambda rows, *by: min(rows, key=lambda l: [(l[c] is not None, l[c]) for c in by])
+
+    def bill(rental, day, amount):
+        invoices.append({"rental_id": rental, "invoice_date": day, "amount": amount})
+
+    for c in sorted(commands, key=lambda c: c["seq"]):
+        kind, today, g = c["command"].strip().lower(), c["request_date"], c["game_id"]
+        late = lambda l: max((today - l["due_date"]).days, 0) if l["due_date"] else 0
+        if kind == "rent":
+            mine = [l for l in lines if c["user_id"] is not None and owner.get(l["rental_id"]) == c["user_id"] and l["returned_date"] is None]
+            joins = min((l["rental_id"] for l in mine if l["start_date"] == today), default=None)
+            q, game, member = c["quantity"], games.get(g), users.get(c["user_id"], {}).get("is_active")
+            if q is None or q < 1:
+                code = "INVALID_QUANTITY"
+            elif member is False:
+                code = "NOT_MEMBER"
+            elif q + sum(l["quantity"] or 0 for l in mine) > cap:
+                code = "OVER_LIMIT"
+            elif game and game["stock"] is not None and game["stock"] < q:
+                code = "INSUFFICIENT_STOCK"
+            elif joins is None and not member:
+                code = "INACTIVE_USER"
+            elif not game:
+                code = "UNKNOWN_GAME"
+            elif any(l["rental_id"] == joins and l["game_id"] == g for l in lines):
+                code = "DUPLICATE_LINE"
+            else:
+                if joins is None:
+                    joins = max([*owner, *(l["rental_id"] for l in lines), *(i["rental_id"] or 0 for i in invoices)]) + 1
+                    owner[joins] = c["user_id"]
+                    shop["rentals"].append({"rental_id": joins, "user_id": c["user_id"]})
+                price = None if game["daily_price"] is None else game["daily_price"] * q * days
+                due = today + dt.timedelta(days)
+                lines.append({"rental_id": joins, "game_id": g, "quantity": q, "duration_days": days, "line_price": price,
+                              "start_date": today, "due_date": due, "returned_date": None})
+                if game["stock"] is not None:
+                    game["stock"] -= q
+                led_to[c["seq"]] = joins
+                code, amount = "ACCEPTED_NO_INVOICE", None
+                if sum(i["rental_id"] == joins for i in invoices) < max_inv:
+                    known = [l["line_price"] for l in lines if l["rental_id"] == joins and l["returned_date"] is None and l["line_price"] is not None]
+                    code, amount = "ACCEPTED", sum(known) if known else None
+                    bill(joins, today, amount)
+                out[c["seq"]] = (code, price, due, amount, None)
+                continue
+            out[c["seq"]] = (code, None, None, None, None)
+        elif kind == "return":
+            rental = c["rental_id"] if c["rental_id"] is not None else led_to.get(c["rent_seq"])
+            own = [l for l in lines if rental is not None and l["rental_id"] == rental]
+            fee = None
+            if g is not None:
+                found = [l for l in own if l["game_id"] == g and l["returned_date"] is None]
+                code = "ACCEPTED" if found else "NO_OPEN_LINE"
+                if found:
+                    line = first(found, "quantity", "due_date")
+                    fee = 5.0 * late(line)
+                    if g in games and line["quantity"] is not None:
+                        games[g]["stock"] = (games[g]["stock"] or 0) + line["quantity"]
+            else:
+                found = [l for l in own if l["game_id"] in games]
+                email = plain(users.get(owner.get(rental), {}).get("email"))
+                if c["rental_id"] is None and c["rent_seq"] is None:
+                    code = "MISSING_ID"
+                elif not found or email is None or plain(c["email"]) != email:
+                    code = "NOT_FOUND_OR_NOT_OWNER"
+                else:
+                    line = first(found, "game_id", "quantity", "returned_date", "line_price", "due_date")
+                    code = "ALREADY_RETURNED" if line["returned_date"] else "ACCEPTED"
+                    if code == "ACCEPTED":
+                        if line["line_price"] is not None and line["quantity"] is not None:
+                            fee = line["line_price"] * 0.1 * late(line) * line["quantity"]
+                        if games[line["game_id"]]["stock"] is not None:
+                            games[line["game_id"]]["stock"] += line["quantity"] or 0
+                    found = own
+            if code == "ACCEPTED":
+                for l in found:
+                    l["returned_date"] = today
+                if fee and fee > 0:
+                    bill(rental, today, fee)
+            out[c["seq"]] = (code, None, None, None, fee)
+    return out

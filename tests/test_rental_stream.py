@@ -1,41 +1,83 @@
-"""The rental stream: outcomes match the batch jobs, and a restart applies
-only new files."""
+"""Rents and returns in one log against a serial model: as a batch, as a stream cut into
+micro-batches with a restart, and as part of the month-end run."""
 
 import os
 import tempfile
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
+import pytest
 
-from ludotheque.operators import renting as RN
-from ludotheque.sources.tables import read_tables
+from ludotheque.operators.commands import apply_commands
+from ludotheque.plans import snapshots
+from ludotheque.sources.tables import read_table
 from ludotheque.streaming import rentals as RS
+from tests.models import command_serial
 
+TABLES = ("users", "games", "rentals", "rental_lines", "invoices")
 
-def test_stream_outcomes_and_restart(spark, data_root):
+
+def model(spark, base):
+    rows = lambda name: [r.asDict() for r in read_table(spark, base, name).collect()]
+    shop = {name: rows(name) for name in TABLES}
+    return shop, command_serial(shop, rows("rental_commands"))
+
+
+def near(row):
+    return tuple(round(v, 6) if isinstance(v, float) else v for v in row)
+
+
+def result(df):
+    rows = df.select("seq", "outcome", "line_price", "due_date", "invoice_amount", "fee").collect()
+    assert len({r["seq"] for r in rows}) == len(rows)
+    return {r["seq"]: near(tuple(r)[1:]) for r in rows}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_commands(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    shop, want = model(spark, base)
+    run = apply_commands(*(read_table(spark, base, n) for n in TABLES), read_table(spark, base, "rental_commands"))
+    assert result(run.outcomes) == {seq: near(row) for seq, row in want.items()}
+    stock = {g["game_id"]: g["stock"] for g in shop["games"]}
+    assert all(stock[r["game_id"]] == r["stock"] for r in run.stock.collect() if r["game_id"] in stock)
+
+
+def test_stream_in_parts_with_a_restart(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
+    shop, want = model(spark, base)
     run = tempfile.mkdtemp(prefix="rental-stream-test-")
-    inbox = os.path.join(run, "in")
+    inbox, state, checkpoint = (os.path.join(run, name) for name in ("in", "state", "checkpoint"))
     os.makedirs(inbox)
-    rents = pq.read_table(os.path.join(base, "rent_requests.parquet"))
-    returns = pq.read_table(os.path.join(base, "return_requests.parquet"))
-    half = rents.num_rows // 2
-    pq.write_table(rents.slice(0, half), os.path.join(inbox, "rent_requests_0.parquet"))
-    pq.write_table(returns, os.path.join(inbox, "return_requests_0.parquet"))
-    state, ckpt = os.path.join(run, "state"), os.path.join(run, "ckpt")
-    RS.run_rental_stream(spark, base, inbox, state, ckpt)
-    first = {(r.kind, r.seq): r.outcome for r in RS.stream_outcomes(spark, state).collect()}
-
-    users, games, rentals, lines, invoices, rr = read_tables(
-        spark, base, "users", "games", "rentals", "rental_lines", "invoices", "rent_requests")
-    req = RN.rent_requests_frame(rr).filter(F.col("o1") <= rents.column("seq")[half - 1].as_py())
-    expected = {r.o1: r.outcome for r in RN.rent_batch(users, games, rentals, lines, invoices,
-                                                        req).outcomes.collect()}
-    assert {s: o for (k, s), o in first.items() if k == "rent"} == expected
-
-    pq.write_table(rents.slice(half), os.path.join(inbox, "rent_requests_1.parquet"))
-    RS.run_rental_stream(spark, base, inbox, state, ckpt)
-    out = RS.stream_outcomes(spark, state)
-    assert out.filter(F.col("kind") == "rent").count() == rents.num_rows
-    assert out.groupBy("kind", "seq").count().filter("count > 1").count() == 0
-    assert out.select("batch_id").distinct().count() == 2
+    commands = pq.read_table(os.path.join(base, "rental_commands.parquet")).sort_by("seq")
+    third = commands.num_rows // 3 + 1
+    for i in range(3):
+        pq.write_table(commands.slice(i * third, third), os.path.join(inbox, f"rental_commands_{i}.parquet"))
+        if i:
+            RS.run_rental_stream(spark, base, inbox, state, checkpoint, files_at_once=1)
+    found = RS.added(spark, state, "outcomes")
+    assert found.select("batch_id").distinct().count() == 3
+    assert result(found) == {seq: near(row) for seq, row in want.items()}
+    now = RS.current_shop(spark, base, state)
+    assert {tuple(r) for r in now["rental_lines"].collect()} == {tuple(line.values()) for line in shop["rental_lines"]}
+    assert {r["game_id"]: r["stock"] for r in now["games"].collect()} == {g["game_id"]: g["stock"] for g in shop["games"]}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_next_snapshot_and_a_rerun(spark, data_root, folder):
+    base = os.path.join(data_root, folder)
+    target = tempfile.mkdtemp(prefix="next-snapshot-test-")
+    report = {r["table_name"]: r for r in snapshots.next_snapshot(spark, base, target).collect()}
+    tables = {name: sorted(map(str, df.collect())) for name, df in snapshots.current_snapshot(spark, target).items()}
+    shop, _ = model(spark, base)
+    lines = [tuple(line.values()) for line in shop["rental_lines"]]
+    assert tables["rental_lines"] == sorted(str(r) for r in spark.createDataFrame(lines, read_table(spark, base, "rental_lines").schema).collect())
+    old = {tuple(r) for r in read_table(spark, base, "rental_lines").collect()}
+    lines_row = report["rental_lines"]
+    assert (lines_row["rows_before"], lines_row["rows_after"]) == (len(old), len(lines))
+    assert lines_row["rows_changed"] == sum(line not in old for line in lines[:len(old)])
+    assert report["rentals"]["rows_after"] == len(shop["rentals"])
+    assert report["games"]["total"] == sum(g["stock"] or 0 for g in shop["games"])
+    assert len(tables["invoices"]) == report["invoices"]["rows_after"] == report["invoices"]["rows_before"] + report["invoices"]["rows_added"]
+    again = {r["table_name"]: r for r in snapshots.next_snapshot(spark, base, target).collect()}
+    assert again == report
+    assert {name: sorted(map(str, df.collect())) for name, df in snapshots.current_snapshot(spark, target).items()} == tables
