@@ -77,13 +77,12 @@ def cut_windows(data: np.ndarray, ends: np.ndarray, window: int = WINDOW) -> tup
     """Cut whole texts (see ``text_buffer``) into windows that cover every byte once; the last
     window of a text is filled up with spaces.  Returns windows and the text each is from."""
     count = -(-np.diff(ends) // window)
-    owner = np.repeat(np.arange(len(count)), count)
-    first = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    start = ends[:-1][owner] + first * window
-    at = start[:, None] + np.arange(window)
-    inside = at < ends[1:][owner][:, None]
-    return np.where(inside, _CODES[data[np.minimum(at, max(len(data) - 1, 0))]], 32) if len(owner) else \
-        np.empty((0, window), np.uint8), owner
+    last = np.cumsum(count)
+    cut = np.full(int(count.sum()) * window, 32, np.uint8)
+    # One copy for each text needs no more memory than the text itself.
+    for start, end, at in zip(ends[:-1].tolist(), ends[1:].tolist(), ((last - count) * window).tolist()):
+        cut[at:at + end - start] = _CODES[data[start:end]]
+    return cut.reshape(-1, window), np.repeat(np.arange(len(count)), count)
 
 
 def _earlier(groups: np.ndarray) -> np.ndarray:
