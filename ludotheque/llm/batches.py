@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,12 @@ def by_bytes(batch: pa.RecordBatch, text: str = "text", most: int = 1 << 20) ->
         yield batch.slice(start, end - start)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Have the session send at most so many rows to Python at once.  With whole documents,
+    batches of Spark's usual 10,000 rows take a large part of an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+
+
 def texts_of(batch: pa.RecordBatch, text: str = "text") -> list[str]:
     """The texts of a batch, null as empty."""
     return batch.column(text).fill_null("").to_pylist()

@@ -68,12 +68,12 @@ def find_licenses(docs: DataFrame, names: dict[str, str] | None = None, passages
 
     A name counts at each place where all its words follow each other.  A passage counts
     where at least the share ``coverage`` of its word pairs is found in order and close
-    together.  Templates need two words at least.  Only doc_id and text are read.  Rows that
+    together; a pair that is found again adds nothing.  Templates need two words at least.  Only doc_id and text are read.  Rows that
     share a doc_id are one document with the words of each; a null doc_id is one document too.
 
     Returns doc_id, n_words, n_base (places of names), first_word and last_word (their
     smallest and largest start, else null), base_labels and labels (names only, names and
-    passages: distinct, sorted, comma-joined) and score (the best coverage found, 1 for a name).
+    passages: distinct, sorted, comma-joined) and score (the best coverage found, 1 for a name, 0 without any).
     """
     spark = docs.sparkSession
     names, passages = NAMES if names is None else names, PASSAGES if passages is None else passages
@@ -86,7 +86,7 @@ def find_licenses(docs: DataFrame, names: dict[str, str] | None = None, passages
                .where((F.col("i") < 0) | (F.col("first") == F.col("words")[F.col("i")])
                       & (F.col("second") == F.col("words")[F.col("i") + 1])))
     diagonals = (matches.groupBy("doc_id", "template", "label", "whole", "pairs", (F.col("i") - F.col("at")).alias("diagonal"))
-                 .agg(F.count(F.lit(1)).alias("votes"), F.min("i").alias("start"), F.max("i").alias("stop"),
+                 .agg(F.count(F.lit(1)).alias("votes"), F.collect_set("at").alias("places"), F.min("i").alias("start"), F.max("i").alias("stop"),
                       F.sum(F.when(F.col("i") < 0, F.size("words"))).alias("n_words"))
                  .where("whole is null or votes >= if(whole, pairs, least(pairs, {}))".format(LEAST_VOTES)))
     by_start = Window.partitionBy("doc_id", "template").orderBy("start", "diagonal")
@@ -95,9 +95,9 @@ def find_licenses(docs: DataFrame, names: dict[str, str] | None = None, passages
              | (F.col("start") - F.lag("stop").over(by_start) > NEAR))
     copies = (diagonals.withColumn("copy", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(by_start))
               .groupBy("doc_id", "template", "label", "whole", "pairs", "copy")
-              .agg(F.sum("votes").alias("votes"), F.min("start").alias("start"), F.max("stop").alias("stop"),
+              .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("start").alias("start"), F.max("stop").alias("stop"),
                    F.sum("n_words").alias("n_words"))
-              .withColumn("share", F.least(F.col("votes") / F.col("pairs"), F.lit(1.0)))
+              .withColumn("share", F.size("places") / F.col("pairs"))
               .where(F.col("whole").isNull() | F.col("whole") | (F.col("share") >= coverage)
                      & (F.col("stop") - F.col("start") < 2 * F.col("pairs"))))
     label, name = F.col("label"), F.when(F.col("whole"), F.col("label"))

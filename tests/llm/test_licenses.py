@@ -29,12 +29,16 @@ def test_edited_license_texts(spark, odd_docs):
     words = licenses.PASSAGES["mit-text"].split()
     edited = words[:12] + ["oh"] + words[12:20] + words[22:]
     texts = {200: "Intro. " + " ".join(words) + " Outro, MIT License; mit license", 201: "x " * 50 + " ".join(edited),
-             202: " ".join(words[:8]), 203: " ".join(sorted(words)), 204: "the Apache licenses, GNU General Public", 205: "CC-BY"}
+             202: " ".join(words[:8]), 203: " ".join(sorted(words)), 204: "the Apache licenses, GNU General Public", 205: "CC-BY",
+             206: "associated documentation files to " * 12}
     docs = odd_docs.where("doc_id is not null and doc_id <> 6").unionAll(
         spark.createDataFrame([(i, t, None, 0) for i, t in texts.items()], odd_docs.schema))
     out = licenses.find_licenses(docs)
     assert found(out) == {r["doc_id"]: expected(r["text"]) for r in docs.collect()}
     labels = {r["doc_id"]: r["labels"] for r in out.collect()}
-    assert {i: labels[i] for i in texts} == {200: "mit,mit-text", 201: "mit-text", 202: "", 203: "", 204: "", 205: "cc-by"}
+    assert {i: labels[i] for i in texts} == {200: "mit,mit-text", 201: "mit-text", 202: "", 203: "", 204: "", 205: "cc-by", 206: ""}
+    scores = {r["doc_id"]: r["score"] for r in out.collect()}
+    assert scores[200] == scores[205] == 1 and 0.6 <= scores[201] < 1
+    assert {scores[r["doc_id"]] for r in out.where("labels = ''").collect()} == {0.0}
     assert licenses.find_licenses(odd_docs).count() == odd_docs.select("doc_id").distinct().count()
     assert licenses.find_licenses(odd_docs.where("false")).count() == 0
