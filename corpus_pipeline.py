@@ -1,6 +1,7 @@
 """Turn raw documents into token ids for training.
 
-``run`` takes ``documents`` through all stages in order.  Each stage reads what its
+``run`` takes ``documents`` through all stages in order.  Stages that use Python set the
+session to smaller batches for it.  Each stage reads what its
 predecessor kept, and its result is stored as Parquet, so a lost executor repeats one stage at
 most.
 """
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludotheque.llm import byte_pairs, language, line_dedup, mixing, ngram_join
+from ludotheque.llm.batches import small_batches
 from ludotheque.llm.bloom import may_match
 from ludotheque.llm.queries import documents
 from ludotheque.session import materialize
@@ -26,6 +28,7 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     """Keep the documents whose language can be told, also those in several languages; the
     others have no letter or read like none of the languages that labelled documents are in.
     Without any labelled text, all documents that have a letter are kept."""
+    small_batches(spark)
     net = language.train_on(docs)
     if not net.languages:
         return docs.where(language.has_letter(F.col("text")))
@@ -35,6 +38,7 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 def own_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take lines that many documents share out of all but one of them."""
+    small_batches(spark)
     kept = line_dedup.drop_repeated_lines(docs)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast("long"))
@@ -43,6 +47,7 @@ def own_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document, that with the smallest doc_id, of each group of near copies."""
+    small_batches(spark)
     copies = materialize(ngram_join.similar_documents(docs, width=5, percent=80)
                          .where("doc_id <> component_id").select("doc_id"), "copies")
     may_go = may_match(copies, docs["doc_id"])
@@ -56,6 +61,7 @@ def weighted_mix(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def token_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Encode what is left, with a digest of the decoded bytes to check the ids by."""
+    small_batches(spark)
     return byte_pairs.encode_documents(docs).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
@@ -71,7 +77,7 @@ STAGES = [
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply all stages to ``<base_dir>/documents.parquet``.  Returns doc_id, n_tokens, ids
-    (little-endian unsigned 32-bit integers) and decoded_sha256, in the order of the mix."""
+    (little-endian unsigned 32-bit integers) and decoded_sha256."""
     docs = documents(spark, base_dir)
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, base_dir), name.replace(" ", "-"))
