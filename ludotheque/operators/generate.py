@@ -118,6 +118,22 @@ def _coprime_multiplier(space: int, seed: int) -> tuple[int, int]:
     return a, rng.randrange(0, space)
 
 
+def distinct_pairs(rows: DataFrame, lefts: int, rights: int, seed: int) -> DataFrame:
+    """Give each number ``row`` from 1 a pair of its own: _ri below ``lefts``, _gi below ``rights``.
+
+    Pairs are numbered, and ``row`` is mapped to a number by multiplication with a factor that
+    has no divisor in common with their count, so no pair comes twice.  All steps are exact in
+    integers.  There may be up to 2^63 - 1 pairs, and no more rows than pairs."""
+    space = lefts * rights
+    if space >= 1 << 63:
+        raise ValueError(f"cannot number {space} pairs in 64 bits")
+    a, b = _coprime_multiplier(space, seed)
+    exact = lambda n: F.lit(str(n)).cast("decimal(19,0)")
+    number = F.pmod(F.pmod(exact(a) * (F.col("row") - 1).cast("decimal(18,0)"), exact(space)) + exact(b), exact(space))
+    return (rows.withColumn("_pair", number.cast("long"))
+            .withColumn("_ri", F.expr(f"_pair div {rights}L")).withColumn("_gi", F.expr(f"_pair % {rights}L")))
+
+
 def generate_rental_lines(rentals: DataFrame, games: DataFrame, n: int = 300, seed: int = 0,
                           as_of: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
     """n lines with distinct (rental, game) pairs, returned within a day of due."""
@@ -128,13 +144,8 @@ def generate_rental_lines(rentals: DataFrame, games: DataFrame, n: int = 300, se
     space = n_r * n_g
     if n > space:
         raise ValueError(f"cannot draw {n} distinct pairs from {space}")
-    a, b = _coprime_multiplier(space, seed)
     start, span = _year_span(as_of)
-    pair = F.pmod(F.lit(a).cast("decimal(38,0)") * (F.col("row") - 1) + F.lit(b), F.lit(space)) \
-        .cast("long")
-    rows = (_ids(spark, n).withColumn("_pair", pair)
-            .withColumn("_ri", F.floor(F.col("_pair") / F.lit(n_g)).cast("long"))
-            .withColumn("_gi", F.pmod(F.col("_pair"), F.lit(n_g))))
+    rows = distinct_pairs(_ids(spark, n), n_r, n_g, seed)
     j = (rows.join(r_idx.withColumnRenamed("_idx", "_ri"), "_ri")
          .join(g_idx.withColumnRenamed("_idx", "_gi"), "_gi"))
     row = F.col("row")

@@ -12,14 +12,15 @@ is settled by alternating two folds until nothing changes:
    ``stock_ok`` holds;
 3. a fold per game, in order, recomputes ``stock_ok``, lowering stock only
    where the member fold passed the request and stock suffices;
-4. repeat from 2 until ``stock_ok`` is unchanged.
+4. members with a changed ``stock_ok`` are folded again, then games with a
+   request that these members now pass or no longer pass, until nothing changes.
 
 Each round settles at least the earliest unsettled request, so the fixed
 point equals handling requests one at a time.  Each fold is a shuffle on its
 key followed by a streaming ``mapInArrow`` over partitions sorted by (key,
 order), so memory per task stays bounded whatever a key's share.  Requests
 without a member never change state and are decided without the member fold.
-Every round is stored.
+Every round stores what it changed, not all requests.
 """
 
 from __future__ import annotations
@@ -210,19 +211,19 @@ def _user_fold(batches, cap: int, days: int, max_invoices: int):
         yield pa.RecordBatch.from_pydict(out, schema=_USER_ARROW)
 
 
-def _run_user_fold(ctx: DataFrame, stock_ok: DataFrame, cap: int, days: int, max_inv: int,
+def _run_user_fold(ctx: DataFrame, cap: int, days: int, max_inv: int,
                    hot: DataFrame, any_hot: bool) -> DataFrame:
-    """The member fold: ordinary members replayed whole in one streaming
+    """The member fold over requests with their ``stock_ok``: ordinary members replayed whole in one streaming
     pass each; members in ``hot`` (when ``any_hot``) through the
     bounded-acceptance rounds."""
     members = (ctx.filter(F.col("user_id").isNotNull())
                .join(F.broadcast(hot.withColumn("_hot", F.lit(True))), "user_id", "left")
-               .filter(F.col("_hot").isNull()).drop("_hot").join(stock_ok, ORDER))
+               .filter(F.col("_hot").isNull()).drop("_hot"))
     ordered = members.repartition("user_id").sortWithinPartitions("user_id", "o1", "o2")
     cold = ordered.mapInArrow(lambda it: _user_fold(it, cap, days, max_inv), USER_FOLD_SCHEMA)
     if not any_hot:
         return cold
-    return cold.unionByName(_hot_member_fold(ctx, stock_ok, hot, cap, days, max_inv))
+    return cold.unionByName(_hot_member_fold(ctx, hot, cap, days, max_inv))
 
 
 BLOCK_TABLE_SCHEMA = T.StructType([
@@ -240,8 +241,7 @@ ACCEPTED_ENTRY = ("struct<o1:bigint,o2:bigint,today:date,game_id:bigint,quantity
                   "line_price:double>")
 
 
-def _hot_member_fold(ctx: DataFrame, stock_ok: DataFrame, hot: DataFrame, cap: int, days: int,
-                     max_invoices: int) -> DataFrame:
+def _hot_member_fold(ctx: DataFrame, hot: DataFrame, cap: int, days: int, max_invoices: int) -> DataFrame:
     """The member fold for members with very many requests, without putting
     a member in one task.
 
@@ -255,7 +255,7 @@ def _hot_member_fold(ctx: DataFrame, stock_ok: DataFrame, hot: DataFrame, cap: i
     bounded by requests / threshold.  Every request's outcome then follows
     from the acceptances before it, with array expressions.
     """
-    rows = ctx.join(F.broadcast(hot), "user_id").join(stock_ok, ORDER)
+    rows = ctx.join(F.broadcast(hot), "user_id")
     q = F.col("quantity")
     dp = F.col("daily_price")
     static_ok = (F.col("pre_code").isNull() & F.col("post_code").isNull() & q.isNotNull() & (q >= 1)
@@ -450,9 +450,9 @@ def _game_fold(batches):
 _FOLD_COLUMNS = ["game_id", "_blk", *ORDER, "quantity", "r_in", "strict_stock", "user_pass", "stock_ok"]
 
 
-def _run_game_fold(ctx: DataFrame, user_pass: DataFrame, stock_ok: DataFrame,
-                   hot_games: DataFrame, points: list) -> DataFrame:
-    """New stock verdicts, each flagged when it differs from ``stock_ok``.
+def _run_game_fold(ctx: DataFrame, hot_games: DataFrame, any_hot: bool, points: list) -> DataFrame:
+    """New stock verdicts for requests with ``user_pass`` and ``stock_ok``, each flagged when it
+    differs from ``stock_ok``.
 
     Ordinary games are replayed whole, one game per group.  Games in
     ``hot_games`` are cut into blocks at the split ``points`` of the order: every
@@ -461,16 +461,18 @@ def _run_game_fold(ctx: DataFrame, user_pass: DataFrame, stock_ok: DataFrame,
     stock, and the blocks are then replayed in parallel.
     """
     tracked = F.col("game_known") & F.col("stock0").isNotNull()
-    j = (ctx.join(user_pass, ORDER, "left").join(stock_ok, ORDER)
-         .withColumn("user_pass", F.coalesce("user_pass", F.lit(False))))
     fixed_ok = ~F.col("strict_stock")
-    fixed = j.filter(~tracked).select(*ORDER, fixed_ok.alias("stock_ok"),
+    fixed = ctx.filter(~tracked).select(*ORDER, fixed_ok.alias("stock_ok"),
                                       (fixed_ok != F.col("stock_ok")).alias("changed"))
-    live = j.filter(tracked).join(hot_games.withColumn("_hot", F.lit(True)), "game_id", "left")
-    cold = (live.filter(F.col("_hot").isNull())
+    live = ctx.filter(tracked)
+    if any_hot:
+        live = live.join(hot_games.withColumn("_hot", F.lit(True)), "game_id", "left")
+    cold = ((live.filter(F.col("_hot").isNull()) if any_hot else live)
             .withColumn("_blk", F.lit(0).cast("long")).withColumn("r_in", F.col("stock0").cast("long"))
             .repartition("game_id").sortWithinPartitions("game_id", *ORDER)
             .select(*_FOLD_COLUMNS).mapInArrow(_game_fold, GAME_FOLD_SCHEMA))
+    if not any_hot:
+        return cold.unionByName(fixed)
     hot = live.filter(F.col("_hot").isNotNull()).withColumn("_blk", block_of(F.col("o1"), points))
     tables = (hot.repartition("game_id", "_blk").sortWithinPartitions("game_id", "_blk", *ORDER)
               .select("game_id", "_blk", "quantity", F.col("stock0").cast("long").alias("stock0"),
@@ -493,9 +495,9 @@ def hot_games(ctx: DataFrame, threshold: int) -> DataFrame:
             .filter(F.col("count") > threshold).select("game_id"))
 
 
-def _static_outcome(ctx: DataFrame, stock_ok: DataFrame, cap: int) -> DataFrame:
+def _static_outcome(ctx: DataFrame, cap: int) -> DataFrame:
     """Outcome of requests without a member: never accepted."""
-    r = ctx.filter(F.col("user_id").isNull()).join(stock_ok, ORDER)
+    r = ctx.filter(F.col("user_id").isNull())
     q = F.col("quantity")
     code = (F.when(F.col("pre_code").isNotNull(), F.col("pre_code"))
             .when(F.col("strict_stock") & ~F.col("stock_ok"), F.lit("OUT_OF_STOCK"))
@@ -511,6 +513,56 @@ def _static_outcome(ctx: DataFrame, stock_ok: DataFrame, cap: int) -> DataFrame:
                     F.lit(False).alias("invoiced"))
 
 
+def _turned(rows: DataFrame, verdict: str, turns: DataFrame) -> DataFrame:
+    """``rows`` with ``verdict`` turned around once for each time ``turns`` names the request."""
+    odd = turns.groupBy(*ORDER).agg((F.count(F.lit(1)) % 2 == 1).alias("_odd"))
+    return (rows.join(odd, ORDER, "left")
+            .withColumn(verdict, F.col(verdict) != F.coalesce("_odd", F.lit(False))).drop("_odd"))
+
+
+def _of_changed(ctx: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """All requests of the members or games (``key``) that a changed request names."""
+    return ctx.join(ctx.join(changes, ORDER, "left_semi").select(key).distinct(), key, "left_semi")
+
+
+def _settle(ctx: DataFrame, fold_members, fold_games) -> tuple[DataFrame, DataFrame, int]:
+    """Alternate both folds until no verdict changes.  After the first round, each fold reads
+    only the members or games with a request whose verdict the other fold changed.
+
+    Returns each member request's outcome, the requests whose stock verdict changed (once for
+    each change, from true) and the number of rounds."""
+    first = materialize(fold_members(ctx.withColumn("stock_ok", F.lit(True))), "rent-members")
+    passes = first.select(*ORDER, "user_pass")
+
+    def judged(rows: DataFrame) -> DataFrame:
+        return rows.join(passes, ORDER, "left").withColumn("user_pass", F.coalesce("user_pass", F.lit(False)))
+
+    def new_turns(rows: DataFrame) -> DataFrame:
+        return materialize(fold_games(rows).filter("changed").select(*ORDER), "rent-stock-changes")
+
+    changed = new_turns(judged(ctx.withColumn("stock_ok", F.lit(True))))
+    stock_turns, pass_turns, again, rounds = changed, changed.limit(0), None, 1
+    while not changed.isEmpty():
+        rounds += 1
+        members = _turned(_of_changed(ctx.filter(F.col("user_id").isNotNull()), changed, "user_id")
+                          .withColumn("stock_ok", F.lit(True)), "stock_ok", stock_turns)
+        fold = materialize(fold_members(members).withColumn("round", F.lit(rounds)), "rent-members")
+        again = fold if again is None else again.unionByName(fold)
+        before = _turned(fold.select(*ORDER, F.col("user_pass").alias("now")).join(passes, ORDER), "user_pass", pass_turns)
+        moved = materialize(before.filter(F.col("now") != F.col("user_pass")).select(*ORDER), "rent-pass-changes")
+        if moved.isEmpty():
+            break
+        pass_turns = pass_turns.unionByName(moved)
+        games = _turned(judged(_of_changed(ctx, moved, "game_id")), "user_pass", pass_turns)
+        changed = new_turns(_turned(games.withColumn("stock_ok", F.lit(True)), "stock_ok", stock_turns))
+        stock_turns = stock_turns.unionByName(changed)
+    if again is None:
+        return first, stock_turns, rounds
+    names = [c for c in first.columns if c not in ORDER]
+    latest = again.groupBy(*ORDER).agg(F.max_by(F.struct(*names), "round").alias("last")).select(*ORDER, "last.*")
+    return first.join(again.select(*ORDER), ORDER, "left_anti").unionByName(latest), stock_turns, rounds
+
+
 def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: DataFrame,
                invoices: DataFrame, requests: DataFrame, cap: int = MAX_UNITS_HELD,
                days: int = DEFAULT_RENTAL_DAYS, max_invoices: int = MAX_INVOICES_PER_RENTAL,
@@ -531,22 +583,13 @@ def rent_batch(users: DataFrame, games: DataFrame, rentals: DataFrame, lines: Da
     heavy = materialize(hot_members(ctx, hot_member_requests), "rent-hot-members")
     # at most (requests / hot_game_requests) hot games, so the list is small
     hot_rows = ctx.join(F.broadcast(hot), "game_id", "left_semi")
-    points = split_points(hot_rows, "o1", blocks) if hot.limit(1).count() else []
-    any_heavy = heavy.limit(1).count() > 0
-    stock_ok = ctx.select(*ORDER, F.lit(True).alias("stock_ok"))
-    rounds = 0
-    while True:
-        rounds += 1
-        passes = _run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy,
-                                any_heavy).select(*ORDER, "user_pass")
-        new_ok = materialize(_run_game_fold(ctx, passes, stock_ok, hot, points), "rent-stock-round")
-        changed = new_ok.filter(F.col("changed")).limit(1).count()
-        stock_ok = new_ok.select(*ORDER, "stock_ok")
-        if changed == 0:
-            break
-    decided = materialize(
-        _run_user_fold(ctx, stock_ok, cap, days, max_invoices, heavy, any_heavy)
-        .unionByName(_static_outcome(ctx, stock_ok, cap)), "rent-decided")
+    any_hot, any_heavy = not hot.isEmpty(), not heavy.isEmpty()
+    points = split_points(hot_rows, "o1", blocks) if any_hot else []
+    outcomes, stock_turns, rounds = _settle(
+        ctx, lambda rows: _run_user_fold(rows, cap, days, max_invoices, heavy, any_heavy),
+        lambda rows: _run_game_fold(rows, hot, any_hot, points))
+    alone = _turned(ctx.filter(F.col("user_id").isNull()).withColumn("stock_ok", F.lit(True)), "stock_ok", stock_turns)
+    decided = materialize(outcomes.unionByName(_static_outcome(alone, cap)), "rent-decided")
     return _write_set(ctx, decided, games, rentals, invoices, days, rounds)
 
 

@@ -72,3 +72,32 @@ class Shop:
 def read_shop(spark: SparkSession, base_dir: str) -> Shop:
     """Read the six shop tables from ``base_dir``."""
     return Shop(**{name: read_table(spark, base_dir, name) for name in SHOP_TABLES})
+
+
+#: Tables that are joined on rental_id.
+BY_RENTAL = ("rentals", "rental_lines", "invoices")
+
+
+def store_by_rental(shop: Shop, database: str, buckets: int, target: str | None = None) -> Shop:
+    """Save a shop in ``database`` with the tables that name a rental cut into ``buckets`` by
+    rental_id, one file each.  History, returns and billing then join them without a shuffle.
+
+    ``buckets`` should leave some hundred megabytes of rental lines in each.  The files go to a
+    new folder ``target``, by default one under the checkpoint folder.  Saving over tables that
+    exist already is an error.  Returns the shop as read from the saved tables."""
+    spark = shop.users.sparkSession
+    target = target or scratch_path(spark, database)
+    for name in SHOP_TABLES:
+        rows = shop.table(name)
+        if name in BY_RENTAL:
+            # Rows without a rental match nothing; any bucket may hold them.
+            writer = rows.repartition(buckets, "rental_id").write.bucketBy(buckets, "rental_id").sortBy("rental_id")
+        else:
+            writer = rows.write
+        writer.format("parquet").option("path", table_path(target, name)).saveAsTable(f"`{database}`.`{name}`")
+    return saved_shop(spark, database)
+
+
+def saved_shop(spark: SparkSession, database: str) -> Shop:
+    """A shop saved by ``store_by_rental``."""
+    return Shop(**{name: spark.table(f"`{database}`.`{name}`") for name in SHOP_TABLES})

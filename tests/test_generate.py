@@ -62,3 +62,13 @@ def test_new_games_are_not_in_the_catalogue(spark):
     assert sorted(r.game_id for r in new) == list(range(8, 58))
     assert sorted(int(r.name.split()[-1]) for r in new) == list(range(10, 60))
     assert len(extend_catalogue(games.limit(0), 3).collect()) == 3
+
+
+def test_pairs_from_a_very_large_space_are_distinct_and_in_range(spark):
+    from ludotheque.operators.generate import distinct_pairs
+
+    for lefts, rights in ((4_000_000_007, 2_000_000_011), (2**62 - 57, 2), (1, 2**63 - 1), (500, 400)):
+        rows = spark.range(1, 200_001).withColumnRenamed("id", "row")
+        low, high, right_low, right_high, n = distinct_pairs(rows, lefts, rights, 3).agg(
+            F.min("_ri"), F.max("_ri"), F.min("_gi"), F.max("_gi"), F.count_distinct("_ri", "_gi")).first()
+        assert 0 <= low <= high < lefts and 0 <= right_low <= right_high < rights and n == 200_000

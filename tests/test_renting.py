@@ -7,6 +7,7 @@ import pytest
 
 from ludotheque.operators import renting as RN
 from ludotheque.plans import renting as PR
+from ludotheque.plans.carts import rejected_checkouts
 from ludotheque.sources.tables import read_tables
 from tests import models as M
 
@@ -132,3 +133,42 @@ def test_long_chain_of_dependent_requests(spark):
     req = _requests(spark, [(seq, u, g, 5) for seq, (u, g) in enumerate(wanted, 1)])
     run = RN.rent_batch(users, games, rentals, lines, invoices, req)
     assert [v[0] for _, v in sorted(_outcomes(run).items())] == ["ACCEPTED"] + ["INSUFFICIENT_STOCK", "ACCEPTED"] * 10
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_cart_checkouts_match_model(spark, data_root, folder):
+    """Each checkout's summary, from a serial reading of its tokens and serial admission."""
+    snapshot = read_tables(spark, os.path.join(data_root, folder), "users", "games", "rentals", "rental_lines", "invoices")
+    (checkouts,) = read_tables(spark, os.path.join(data_root, folder), "checkouts")
+    users = [_rows(t) for t in snapshot]
+    buyer = {}
+    for u in users[0]:
+        if u["email"] is not None:
+            buyer[M.plain(u["email"])] = min(u["user_id"], buyer.get(M.plain(u["email"]), u["user_id"]))
+    expected, requests = {}, {}
+    for c in _rows(checkouts):
+        if c["game_id"] is not None:
+            continue
+        tokens, email = c["items"] or [], M.plain(c["email"])
+        kept = [(i, t.split(":")) for i, t in enumerate(tokens, 1) if t is not None and t.count(":") == 3]
+        try:
+            items = [(i, int(t[0]), float(t[2]), int(t[3])) for i, t in kept]
+            code = "EMPTY_CART" if not tokens else None if items else "NO_VALID_ITEMS"
+        except ValueError:
+            items, code = [], "BAD_NUMBER"
+        code = code or (None if c["paid"] else "NOT_PAID") or (None if email in buyer else "UNKNOWN_USER")
+        expected[c["seq"]] = [code or "ACCEPTED", len(tokens) - len(kept), 0, []]
+        if code is None:
+            for i, game, _, quantity in items:
+                requests[c["seq"], i] = {"o1": c["seq"], "o2": i, "user_id": buyer[email], "game_id": game,
+                                         "quantity": quantity, "today": c["request_date"]}
+    for (seq, _), (code, *_) in sorted(M.rent_serial(*users, [*requests.values()]).items()):
+        if code == "ACCEPTED":
+            expected[seq][2] += 1
+        else:
+            expected[seq][3].append(code)
+    found = {r.seq: [r.outcome, r.tokens_dropped, r.lines_ok, r.errors]
+             for r in PR.checkout_carts(spark, os.path.join(data_root, folder)).collect()}
+    assert found == expected
+    refused = {r.seq: (r.code, r.tokens_dropped) for r in rejected_checkouts(spark, os.path.join(data_root, folder)).collect()}
+    assert refused == {seq: (e[0], e[1]) for seq, e in expected.items() if e[0] in ("EMPTY_CART", "BAD_NUMBER", "NO_VALID_ITEMS")}
