@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,10 @@ def block_pairs(block: Column, blocks: Column) -> Column:
     blocks 0 to ``blocks`` - 1.  A row in each pair brings any two rows together."""
     return F.transform(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: F.struct(
         F.least(block, other).alias("left"), F.greatest(block, other).alias("right")))
+
+
+def set_aside(docs: DataFrame, read: set[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``work`` to documents and return their own columns.  ``work`` reads the columns
+    ``read``; all others go by neutral names meanwhile, so those it adds can't replace them."""
+    neutral = [name if name.lower() in read else f"column {i}" for i, name in enumerate(docs.columns)]
+    return work(docs.toDF(*neutral)).select(*neutral).toDF(*docs.columns)

@@ -128,18 +128,26 @@ def build_snapshot(docs: DataFrame, path: str | None = None, bucket_rows: int =
     snapshot = Snapshot(path, max(1, -(-groups.count() // bucket_rows)))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[int, list[np.ndarray]] = {}
+        bucket, parts = None, []
         for batch in batches:
             buckets, keys = batch.column("bucket").to_numpy(), _keys(batch.column("digest"))
-            for b in np.unique(buckets).tolist():
-                held.setdefault(b, []).append(keys[buckets == b])
-        for b in list(held):
-            keys = np.unique(np.concatenate(held.pop(b)))
-            seed, prints = build_filter(keys)
-            yield pa.RecordBatch.from_pydict({"bucket": pa.array([b], pa.int32()), "n": [len(keys)],
-                                              "seed": pa.array([seed], pa.int32()), "prints": [prints]})
-
-    (groups.select("digest", _in_bucket(snapshot.buckets)).repartition("bucket")
+            cuts = [0, *(np.flatnonzero(np.diff(buckets)) + 1).tolist(), batch.num_rows]
+            for start, end in zip(cuts, cuts[1:]):
+                if parts and buckets[start] != bucket:
+                    yield filter_row(bucket, parts)
+                    parts = []
+                bucket = buckets[start]
+                parts.append(keys[start:end])
+        if parts:
+            yield filter_row(bucket, parts)
+
+    def filter_row(bucket: int, parts: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.unique(np.concatenate(parts))
+        seed, prints = build_filter(keys)
+        return pa.RecordBatch.from_pydict({"bucket": pa.array([bucket], pa.int32()), "n": [len(keys)],
+                                           "seed": pa.array([seed], pa.int32()), "prints": [prints]})
+
+    (groups.select("digest", _in_bucket(snapshot.buckets)).repartition("bucket").sortWithinPartitions("bucket")
      .mapInArrow(build, "bucket int, n long, seed int, prints binary").write.parquet(f"{path}/filters"))
     return snapshot
 

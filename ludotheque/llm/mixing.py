@@ -8,15 +8,19 @@ by a multivariate hypergeometric draw, as if all blocks had been shuffled togeth
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludotheque.llm.batches import set_aside
 from ludotheque.session import materialize
 
 #: Words in a block, on average.
 BLOCK_WORDS = 65_536
+#: Words in a shard, at most on average, where a mix fills more than the fewest shards.
+SHARD_WORDS = 1 << 26
 
 
 def _uniform(*of: Column) -> Column:
@@ -74,7 +78,8 @@ def _hypergeometric(population: Column, marked: Column, drawn: Column, chance: C
 def shard_quotas(counts: DataFrame, levels: int, seed: int) -> DataFrame:
     """Split each source's blocks among 2^levels shards.  ``counts``: number (from 0), blocks.
 
-    Returns number and ends: how many of the source's blocks go to the shards up to each one.
+    Returns number, shard, blocks and end: how many of the source's blocks go to this shard, and
+    to all shards up to it.
     """
     nodes = counts.agg(F.transform(F.sort_array(F.collect_list(F.struct("number", "blocks"))),
                                    lambda s: s["blocks"]).alias("blocks")).withColumn("node", F.lit(1))
@@ -102,11 +107,24 @@ def shard_quotas(counts: DataFrame, levels: int, seed: int) -> DataFrame:
     so_far = Window.partitionBy("number").orderBy("node")
     return (nodes.select("node", F.posexplode("blocks").alias("number", "blocks"))
             .withColumn("end", F.sum("blocks").over(so_far))
-            .groupBy("number").agg(F.sort_array(F.collect_list("end")).alias("ends")))
+            .select("number", (F.col("node") - (1 << levels)).cast("int").alias("shard"), "blocks", "end"))
+
+
+def _shards_of(blocks: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The shard of each copy of a block.  ``blocks`` have number, block, drawn and end (copies
+    drawn from the source up to this block).  Returns number, block and shards."""
+    copies = blocks.where("drawn > 0").select("number", "block", F.explode(
+        F.sequence(F.col("end") - F.col("drawn") + 1, "end")).alias("place"), F.lit(None).cast("int").alias("shard"))
+    starts = quotas.where("blocks > 0").select("number", F.lit(None).cast("long").alias("block"),
+                                               (F.col("end") - F.col("blocks") + 1).alias("place"), "shard")
+    begun = Window.partitionBy("number").orderBy("place", F.col("shard").asc_nulls_last())
+    return (copies.unionByName(starts).withColumn("shard", F.last("shard", ignorenulls=True).over(begun))
+            .where("block is not null").groupBy("number", "block")
+            .agg(F.transform(F.sort_array(F.collect_list(F.struct("place", "shard"))), lambda c: c["shard"]).alias("shards")))
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
-        levels: int = 4, seed: int = 1, block_words: int = BLOCK_WORDS) -> DataFrame:
+        levels: int | None = None, seed: int = 1, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Choose how often each document enters a mix of all sources, and in which shards.
 
     Targets are those of ``source_targets``, in words (runs without ASCII white space; a null
@@ -116,9 +134,18 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     of its smallest document left over at most.  Null is a source like others.  Repeated rows are taken
     or left one by one.  The same rows give the same mix.
 
+    There are 2^``levels`` shards; by default 16, and twice as many as often as it takes to
+    leave at most ``SHARD_WORDS`` in a shard on average.
+
     Returns the columns of ``docs``, then size, source_size, target, copies and shards (one
     for each copy), which replace columns of these names.
     """
+    return _mix(docs, weights, share, most, levels, seed, block_words)[0]
+
+
+def _mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
+         levels: int | None = None, seed: int = 1, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, int]:
+    """The result of ``mix``, and the number of shards."""
     added = ["size", "source_size", "target", "copies", "shards"]
     docs = docs.drop(*added)
     names = docs.columns
@@ -126,24 +153,26 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
     sized = docs.select(F.struct(*[docs[c] for c in names]).alias("doc"), "source",
                         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
                         F.xxhash64(F.lit(seed), "doc_id").alias("order"))
-    plan = _mix_plan(materialize(sized.select("source", "size", "order"), "sizes"), weights, share, most, levels, seed, block_words)
-    targets, blocks = plan
+    targets, blocks, shards = _mix_plan(materialize(sized.select("source", "size", "order"), "sizes"),
+                                        weights, share, most, levels, seed, block_words)
     placed = (sized.join(targets, sized["source"].eqNullSafe(targets["source"]))
               .select("doc", "size", "order", "source_size", "target", "number",
                       F.pmod("order", "source_blocks").alias("block"))
               .join(blocks, ["number", "block"]))
     ready = placed.where("left <= 0").withColumn("more", F.lit(0))
     filled = _fill(placed.where("left > 0"))
-    return (ready.unionByName(filled.select(*ready.columns))
-            .withColumn("copies", (F.col("whole") + F.col("more")).cast("int"))
-            .select(*[c.alias(n) for c, n in zip(rest, names)], "size", "source_size", "target", "copies",
-                    F.slice("shards", 1, F.col("copies")).alias("shards")))
-
-
-def _mix_plan(sized: DataFrame, weights: Sequence[float], share: float, most: float, levels: int, seed: int,
-              block_words: int) -> tuple[DataFrame, DataFrame]:
-    """Targets by source, and for each block: whole (copies of all its documents), left (words
-    to take once more from a part of them) and shards (one for each copy)."""
+    mixed = (ready.unionByName(filled.select(*ready.columns))
+             .withColumn("copies", (F.col("whole") + F.col("more")).cast("int"))
+             .select(*[c.alias(n) for c, n in zip(rest, names)], "size", "source_size", "target", "copies",
+                     F.slice("shards", 1, F.col("copies")).alias("shards")))
+    return mixed, shards
+
+
+def _mix_plan(sized: DataFrame, weights: Sequence[float], share: float, most: float, levels: int | None, seed: int,
+              block_words: int) -> tuple[DataFrame, DataFrame, int]:
+    """Targets by source, blocks, and the number of shards.  Each block has whole (copies of all
+    its documents), left (words to take once more from a part of them) and shards (one for
+    each copy)."""
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = materialize(source_targets(sizes, weights, share, most).withColumns({
         "source_blocks": F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1)),
@@ -159,12 +188,14 @@ def _mix_plan(sized: DataFrame, weights: Sequence[float], share: float, most: fl
               .withColumn("whole", F.col("rounds") + F.col("in_full").cast("int"))
               .withColumn("drawn", (F.col("whole") + (F.col("left") > 0).cast("int")).cast("int")))
     blocks = materialize(blocks.withColumn("end", F.sum("drawn").over(permuted)), "blocks")
+    if levels is None:
+        words = targets.agg(F.sum("target")).first()[0] or 0
+        levels = max(4, math.ceil(math.log2(max(words / SHARD_WORDS, 1))))
     quotas = shard_quotas(blocks.groupBy("number").agg(F.sum("drawn").alias("blocks")), levels, seed)
-    shard = lambda place: F.size(F.filter("ends", lambda end: end < place))
-    return targets.drop("rounds"), blocks.join(quotas, "number").select(
-        "number", "block", "whole", "left",
-        F.when(F.col("drawn") > 0, F.transform(F.sequence(F.col("end") - F.col("drawn") + 1, "end"), shard))
-        .otherwise(F.array().cast("array<int>")).alias("shards"))
+    placed = blocks.join(_shards_of(blocks, quotas), ["number", "block"], "left")
+    placed = materialize(placed.select("number", "block", "whole", "left",
+                                       F.coalesce("shards", F.array().cast("array<int>")).alias("shards")), "placed-blocks")
+    return targets.drop("rounds"), placed, 1 << levels
 
 
 def _fill(rows: DataFrame, passes: int = 6) -> DataFrame:
@@ -189,11 +220,12 @@ def _fill(rows: DataFrame, passes: int = 6) -> DataFrame:
     return rows
 
 
-def mixture(docs: DataFrame, levels: int = 4, seed: int = 1, **options) -> DataFrame:
+def mixture(docs: DataFrame, seed: int = 1, **options) -> DataFrame:
     """The mix itself: every document as often as ``mix`` takes it, dealt out to its shards and
     shuffled within them.  Returns the columns of ``docs``."""
-    names = [c for c in docs.columns]
-    chosen = mix(docs, levels=levels, seed=seed, **options)
-    return (chosen.withColumn("in shard", F.explode("shards"))
-            .repartition(1 << levels, "in shard").sortWithinPartitions("in shard", F.xxhash64(F.lit(seed), "doc_id", "size"))
-            .select(*names))
+    def deal(docs: DataFrame) -> DataFrame:
+        mixed, shards = _mix(docs, seed=seed, **options)
+        return (mixed.withColumn("in shard", F.explode("shards")).repartitionById(shards, F.col("in shard"))
+                .sortWithinPartitions(F.xxhash64(F.lit(seed), "doc_id", "size")))
+
+    return set_aside(docs, {"doc_id", "text", "source"}, deal)

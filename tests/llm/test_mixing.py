@@ -62,3 +62,18 @@ def test_splits_follow_the_hypergeometric_distribution(spark):
         F.lit(50), F.lit(20), F.lit(25), (F.col("id") + 0.5) / 4000).alias("x")).toPandas()["x"]
     drawn = np.random.default_rng(1).hypergeometric(20, 30, 25, 200_000)
     assert abs(draws.mean() - drawn.mean()) < 0.02 and abs(draws.std() - drawn.std()) < 0.02
+
+
+def test_columns_that_the_mix_uses_too_are_kept(spark):
+    rows = [(i, "some words " * (i + 1), "a", 1000 + i, -i, "x", i) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size long, target long, shards string, copies long")
+    mixed = mixing.mixture(docs)
+    assert mixed.columns == docs.columns
+    assert {tuple(r) for r in mixed.collect()} <= set(rows) and mixed.count() >= 4
+
+
+def test_shards_follow_the_size_of_the_mix(spark, odd_docs, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_WORDS", 1000)
+    rows = mixing.mix(odd_docs, block_words=10).select("size", "copies", "shards").collect()
+    words = sum(r["size"] * r["copies"] for r in rows)
+    assert 16 < words / 1000 and 16 <= max(s for r in rows for s in r["shards"]) < 4 * words / 1000

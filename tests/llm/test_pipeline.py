@@ -40,3 +40,22 @@ def test_stages(spark, data_root):
     rows = docs.collect()
     assert {r["doc_id"] for r in rows} == set(texts)
     assert all(r["decoded_sha256"] == hashlib.sha256(texts[r["doc_id"]].encode()).hexdigest() for r in rows)
+
+
+def test_own_columns_are_kept(spark):
+    """Columns with the names of results that stages compute."""
+    rows = [(i, f"{text * 3}{i}", lang, "s", i, -i, f"mine {i}", 7, i) for i, (lang, text) in enumerate([*SENTENCES.items()] * 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_lines long, n_dropped long, "
+                                       "lang_pred string, score long, size long")
+    own = {r[0]: r[4:] for r in rows}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = materialize(stage(spark, docs, ""))
+        found = docs.collect()
+        assert found and all(tuple(r)[4:] == own[r["doc_id"]] for r in found), name
+
+
+def test_an_empty_table_passes_all_stages(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, ""))
+    assert docs.count() == 0
