@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludotheque.llm import byte_pairs, language, line_dedup, mixing, ngram_join
-from ludotheque.llm.batches import small_batches
+from ludotheque.llm.batches import set_aside, small_batches
 from ludotheque.llm.bloom import may_match
 from ludotheque.llm.queries import documents
 from ludotheque.session import materialize
@@ -32,17 +32,17 @@ def known_language(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     net = language.train_on(docs)
     if not net.languages:
         return docs.where(language.has_letter(F.col("text")))
-    told = language.predict(docs, net, least_told(len(net.languages)))
-    return told.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    return set_aside(docs, {"text"}, lambda texts: language.predict(texts, net, least_told(len(net.languages)))
+                     .where(F.col("lang_pred") != language.UNKNOWN))
 
 
 def own_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Take lines that many documents share out of all but one of them."""
     small_batches(spark)
-    kept = line_dedup.drop_repeated_lines(docs)
+    kept = set_aside(docs, {"doc_id", "text"}, line_dedup.drop_repeated_lines)
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast("long"))
-    return kept.select(*docs.columns)
+    return kept
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
