@@ -10,14 +10,19 @@ independent segments that each start from an empty cart.  Segments are found
 with a blocked running max (``running_by_key``), then each segment is folded
 in sequence order by ``mapInArrow`` over partitions sorted by (cart, segment,
 seq).  The fold streams through Arrow batches with a state of at most five
-items, so a busy shared cart is spread over many tasks and no segment is ever
-held in memory whole.
+items, so no segment is ever held in memory whole.
+
+A cart that is seldom emptied has long segments.  These are cut into parts that
+are folded side by side, at first as if the cart were empty at the start of
+each.  Once a cart has been empty, or has the same items again, what it held
+before no longer matters, so most parts end right already; those that began
+with other items than the part before them left are folded again.
 """
 
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -206,6 +211,10 @@ def charge_gaps(items: DataFrame, games: DataFrame) -> DataFrame:
 RESET_ACTIONS = ("clear", "checkout", "login", "logout")
 SESSION_ACTIONS = ("login", "logout")
 _NO_SEGMENT = -(1 << 63)
+#: Events of a cart without an emptying action between them that one task folds in a row.
+BUSY_EVENTS = 200_000
+#: Times that parts are folded again before the rest of their segment is folded in one piece.
+PART_ROUNDS = 6
 
 FOLD_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -226,6 +235,16 @@ FOLD_SCHEMA = T.StructType([
 ])
 _ARROW_SCHEMA = to_arrow_schema(FOLD_SCHEMA)
 
+_EVENT = ["seq", "cart_id", "segment", "game_id", "name", "price", "stock", "action"]
+_SEGMENT = ["cart_id", "segment"]
+_PART = [*_SEGMENT, "part"]
+#: What a cart holds between two parts, in the order of game_id.
+_HELD = T.ArrayType(T.StructType([T.StructField("game_id", T.LongType()), T.StructField("quantity", T.IntegerType()),
+                                  T.StructField("stock", T.IntegerType()), T.StructField("name", T.StringType()),
+                                  T.StructField("price", T.DoubleType())]))
+_ENDS_SCHEMA = (T.StructType().add("cart_id", T.LongType()).add("segment", T.LongType()).add("part", T.IntegerType())
+                .add("held", _HELD))
+
 
 def normalized_actions(events: DataFrame) -> DataFrame:
     """Cart events with the action trimmed and lower-cased."""
@@ -258,6 +277,16 @@ class CartState:
         self.units = sum(v[0] for v in self.items.values())
         self.cap = cap
 
+    def put(self, gid, quantity, stock, name, price) -> None:
+        """Put an item back that the cart held before."""
+        self.items[gid] = [quantity, stock, name, price]
+        self.units += quantity
+
+    def held(self) -> list[dict]:
+        """The items, in the order of game_id."""
+        return [{"game_id": gid, "quantity": quantity, "stock": stock, "name": name, "price": price}
+                for gid, (quantity, stock, name, price) in sorted(self.items.items(), key=lambda i: (i[0] is not None, i[0]))]
+
     def total(self) -> float:
         return sum((v[3] or 0.0) * v[0] if v[3] is not None else 0.0 for v in self.items.values())
 
@@ -317,10 +346,12 @@ class CartState:
 
 
 def _fold_batches(batches, cap: int, actions: tuple | None = None, contents: bool = True):
-    """Replay sorted (cart, segment, seq) rows; yields Arrow batches of
+    """Replay sorted (cart, segment, part, seq) rows; yields Arrow batches of
     FOLD_SCHEMA rows: one 'event' row per distinct seq and one 'item' row per
     item left in a cart when its segment ends; before an emptying action, one
-    'emptied' row per item in the cart.  ``actions`` keeps only the event rows of
+    'emptied' row per item in the cart.  Rows with a quantity come first: they
+    are no events but what the cart holds at the start of a part.  ``goes_on``
+    tells parts that others of their segment follow.  ``actions`` keeps only the event rows of
     these actions; without ``contents`` there are event rows only."""
     out = {f.name: [] for f in FOLD_SCHEMA.fields}
     keys = list(out)
@@ -342,16 +373,20 @@ def _fold_batches(batches, cap: int, actions: tuple | None = None, contents: boo
             out[k] = []
         return batch
 
-    cur, state, last_seq = None, None, None
+    cur, state, last_seq, goes_on = None, None, None, False
     for batch in batches:
         cols = {n: batch.column(n).to_pylist() for n in
-                ("seq", "cart_id", "segment", "game_id", "name", "price", "stock", "action")}
+                (*_EVENT, "part", "quantity", "goes_on")}
         for i in range(batch.num_rows):
-            cart, seg, seq = cols["cart_id"][i], cols["segment"][i], cols["seq"][i]
-            if (cart, seg) != cur:
-                if cur is not None:
+            cart, seq = cols["cart_id"][i], cols["seq"][i]
+            part = cart, cols["segment"][i], cols["part"][i]
+            if part != cur:
+                if cur is not None and not goes_on:
                     flush_items(cur[0], state)
-                cur, state, last_seq = (cart, seg), CartState(cap), None
+                cur, state, last_seq, goes_on = part, CartState(cap), None, cols["goes_on"][i]
+            if cols["quantity"][i] is not None:
+                state.put(*(cols[n][i] for n in ("game_id", "quantity", "stock", "name", "price")))
+                continue
             if seq == last_seq:
                 continue
             last_seq = seq
@@ -364,23 +399,96 @@ def _fold_batches(batches, cap: int, actions: tuple | None = None, contents: boo
                 emit(row)
         if len(out["kind"]) >= 8192:
             yield drain()
-    if cur is not None:
+    if cur is not None and not goes_on:
         flush_items(cur[0], state)
     if out["kind"]:
         yield drain()
 
 
-def _fold(segments: DataFrame, cap: int, actions: tuple | None, contents: bool) -> DataFrame:
-    ordered = (segments.repartition("cart_id", "segment")
-               .sortWithinPartitions("cart_id", "segment", "seq"))
-    cols = ordered.select("seq", "cart_id", "segment", "game_id", "name", "price", "stock", "action")
-    return cols.mapInArrow(lambda it: _fold_batches(it, cap, actions, contents), FOLD_SCHEMA)
+def _part_ends(batches, cap: int):
+    """What carts hold at the end of each part; takes rows like ``_fold_batches``."""
+    cur, state, last_seq, ended = None, None, None, []
+    for batch in batches:
+        for row in batch.to_pylist():
+            part = tuple(row[n] for n in _PART)
+            if part != cur:
+                if cur is not None:
+                    ended.append(dict(zip(_PART, cur), held=state.held()))
+                cur, state, last_seq = part, CartState(cap), None
+            if row["quantity"] is not None:
+                state.put(*(row[n] for n in ("game_id", "quantity", "stock", "name", "price")))
+            elif row["seq"] != last_seq:
+                last_seq = row["seq"]
+                state.apply(*(row[n] for n in ("action", "game_id", "name", "price", "stock")))
+        if ended:
+            yield pa.RecordBatch.from_pylist(ended, schema=to_arrow_schema(_ENDS_SCHEMA))
+            ended = []
+    if cur is not None:
+        yield pa.RecordBatch.from_pylist([dict(zip(_PART, cur), held=state.held())], schema=to_arrow_schema(_ENDS_SCHEMA))
+
+
+def _with_starts(events: DataFrame, starts: DataFrame) -> DataFrame:
+    """Events with what the cart holds at the start of their part, sorted to be folded."""
+    items = starts.select(*[c for c in starts.columns if c != "start"], F.inline("start"))
+    return (events.withColumn("quantity", F.lit(None).cast("int")).unionByName(items, allowMissingColumns=True)
+            .repartition(*_PART).sortWithinPartitions(*_PART, "seq"))
+
+
+def _in_parts(segments: DataFrame, cap: int) -> tuple[DataFrame, DataFrame]:
+    """Cut segments into parts of about BUSY_EVENTS events, and find what the cart holds at the
+    start of each.  Returns the events with ``part``, and cart_id, segment, part and start."""
+    count = segments.count()
+    parts = materialize(segments.repartitionByRange(count // BUSY_EVENTS + 1, *_SEGMENT, "seq")
+                        .sortWithinPartitions(*_SEGMENT, "seq").withColumn("part", F.spark_partition_id()), "cart-parts")
+    nothing = F.array().cast(_HELD)
+
+    def ends(of: DataFrame, starts: DataFrame) -> DataFrame:
+        return _with_starts(of, starts).mapInArrow(lambda rows: _part_ends(rows, cap), _ENDS_SCHEMA)
+
+    before = F.lag("held").over(Window.partitionBy(*_SEGMENT).orderBy("part"))
+    known = parts.select(*_PART).distinct().withColumn("start", nothing)
+    known = materialize(ends(parts, known).withColumn("began", nothing), "part-ends")
+    for tries in range(PART_ROUNDS + 1):
+        starts = known.withColumn("start", F.coalesce(before, nothing))
+        wrong = starts.where(~F.col("start").eqNullSafe(F.col("began"))).select(*_PART, "start")
+        if wrong.isEmpty():
+            return parts, starts.select(*_PART, "start")
+        if tries < PART_ROUNDS:
+            again = ends(parts.join(wrong.select(*_PART), _PART, "left_semi"), wrong).join(
+                wrong.withColumnRenamed("start", "began"), _PART)
+            known = materialize(known.join(wrong, _PART, "left_anti").unionByName(again), "part-ends")
+    # All parts before the first wrong one are right, and so is what that one starts with.
+    first = wrong.groupBy(*_SEGMENT).agg(F.min("part").alias("first"))
+    parts = parts.join(first, _SEGMENT, "left").withColumn("part", F.least("part", "first")).drop("first")
+    starts = starts.join(first, _SEGMENT, "left").where("first is null or part <= first")
+    return parts, starts.select(*_PART, "start")
+
+
+def _fold(segments: DataFrame, log: DataFrame, cap: int, actions: tuple | None, contents: bool) -> DataFrame:
+    """Fold the segments of a ``log``; those of carts with many events in parts."""
+    whole = {"part": F.lit(0), "goes_on": F.lit(False)}
+    segments = segments.select(*_EVENT)
+    most = log.groupBy("cart_id").count().agg(F.max("count")).first()[0]
+    if (most or 0) <= BUSY_EVENTS:
+        rows = (segments.withColumns({**whole, "quantity": F.lit(None).cast("int")})
+                .repartition(*_SEGMENT).sortWithinPartitions(*_SEGMENT, "seq"))
+    else:
+        segments = materialize(segments, "cart-segments")
+        busy = segments.groupBy(*_SEGMENT).count().where(F.col("count") > BUSY_EVENTS).select(*_SEGMENT)
+        parts, starts = _in_parts(segments.join(busy, _SEGMENT, "left_semi"), cap)
+        last = starts.groupBy(*_SEGMENT).agg(F.max("part").alias("last"))
+        goes_on = (F.col("part") < F.col("last")).alias("goes_on")
+        parts = parts.join(last, _SEGMENT).select(*_EVENT, "part", goes_on)
+        starts = starts.join(last, _SEGMENT).select(*_PART, "start", goes_on)
+        rows = _with_starts(parts.unionByName(segments.join(busy, _SEGMENT, "left_anti").withColumns(whole)), starts)
+    return rows.mapInArrow(lambda it: _fold_batches(it, cap, actions, contents), FOLD_SCHEMA)
 
 
 def replay_carts(events: DataFrame, cap: int = MAX_CART_UNITS, points: list | None = None,
                  actions: tuple | None = None, contents: bool = True) -> DataFrame:
     """Fold every cart's log into FOLD_SCHEMA rows; see ``_fold_batches``."""
-    return _fold(with_segments(normalized_actions(events), points), cap, actions, contents)
+    log = normalized_actions(events)
+    return _fold(with_segments(log, points), log, cap, actions, contents)
 
 
 def cart_replay(events: DataFrame) -> DataFrame:
@@ -390,7 +498,7 @@ def cart_replay(events: DataFrame) -> DataFrame:
                .agg(F.max("seq").alias("segment")))
     recent = (log.join(emptied, "cart_id", "left").where("segment is null or seq > segment")
               .withColumn("segment", F.coalesce("segment", F.lit(_NO_SEGMENT))))
-    items = _fold(recent, MAX_CART_UNITS, (), True)
+    items = _fold(recent, log, MAX_CART_UNITS, (), True)
     return items.select("cart_id", "game_id", "name", "price", "quantity",
                         (F.col("price") * F.col("quantity").cast("double")).alias("line_total"))
 

@@ -76,6 +76,37 @@ def test_replay_matches_serial_model(spark, data_root, folder):
                         for k, v in M.cart_sessions([r.asDict() for r in ev.collect()]).items()}
 
 
+def _busy_log(spark, events=3000):
+    """A log made up for the test: one cart that no action ever empties has most events, and
+    another one is emptied now and then."""
+    import random
+    rng, rows = random.Random(5), []
+    for seq in range(1, events + 1):
+        cart = 1 if rng.random() < 0.8 else 2
+        action = rng.choice(["add", "add", "increment", "decrement", "decrement", "remove"] + ["clear"] * (cart == 2))
+        game = rng.randint(1, 6)
+        rows.append((seq, cart, action, game, f"game {game}" if game < 6 else None, game + seq / 8, rng.randint(0, 4)))
+    return _events(spark, rows + rows[100:110])
+
+
+@pytest.mark.parametrize("rounds", [0, 1, 6])
+def test_a_cart_that_is_never_emptied_is_folded_in_parts(spark, monkeypatch, rounds):
+    ev = _busy_log(spark)
+    rows, finals = M.replay_carts([r.asDict() for r in ev.collect()])
+    monkeypatch.setattr(C, "BUSY_EVENTS", 150)
+    monkeypatch.setattr(C, "PART_ROUNDS", rounds)
+    if rounds == 6:
+        parts, starts = C._in_parts(C.with_segments(C.normalized_actions(ev)).where("cart_id = 1"), 5)
+        assert parts.select("part").distinct().count() == starts.count() >= 12
+    got = {(r.cart_id, r.game_id): (r.name, r.price, r.quantity) for r in C.cart_replay(ev).collect()}
+    assert got == finals
+    folded = C.replay_carts(ev).collect()
+    assert {r.seq: r.units_after for r in folded if r.kind == "event"} == {s: r["units_after"] for s, r in rows.items()}
+    assert sum(r.kind == "event" for r in folded) == len(rows)
+    assert {(r.cart_id, r.game_id): r.quantity for r in folded if r.kind == "item" and r.cart_id == 1} == {
+        k: v[2] for k, v in finals.items() if k[0] == 1}
+
+
 def test_replay_survives_repartitioning(spark, data_root):
     ev = spark.read.parquet(os.path.join(data_root, "odd", "cart_events.parquet"))
     a = {(r.cart_id, r.game_id): tuple(r) for r in C.cart_replay(ev).collect()}
