@@ -7,7 +7,7 @@ out of 256, so a filter is a table of weights by position and byte.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -95,8 +95,16 @@ def _earlier(groups: np.ndarray) -> np.ndarray:
 
 def train(texts: list[str], labels: list[str], seed: int = 7, epochs: int = 4, rate: float = 0.01,
           windows: int = TRAINING_WINDOWS) -> Network:
-    """Fit a network to labelled texts by stochastic gradient descent (Adam).  Each language
-    gives up to its share of ``windows``, as evenly from its texts as their lengths allow."""
+    """Fit a network to labelled texts; see ``fit``."""
+    x, owner = cut_windows(*text_buffer(pa.array(texts, pa.string())))
+    return fit(x, owner, [labels[i] for i in owner], seed, epochs, rate, windows)
+
+
+def fit(x: np.ndarray, owner: np.ndarray, labels: list[str], seed: int = 7, epochs: int = 4, rate: float = 0.01,
+        windows: int = TRAINING_WINDOWS) -> Network:
+    """Fit a network to labelled windows by stochastic gradient descent (Adam).  ``owner`` is the
+    text that a window is from.  Each language gives up to its share of ``windows``, as evenly
+    from its texts as their lengths allow."""
     rng = np.random.default_rng(seed)
     languages = sorted(set(labels))
     shapes = {w: (w * BYTE_SIZE, n) for w, n in FILTERS.items()}
@@ -105,8 +113,7 @@ def train(texts: list[str], labels: list[str], seed: int = 7, epochs: int = 4, r
                   [rng.normal(0, s[0] ** -0.5, s).astype(np.float32) for s in shapes.values()],
                   np.zeros(total, np.float32), rng.normal(0, 0.1, (total, len(languages))).astype(np.float32),
                   np.zeros(len(languages), np.float32))
-    x, owner = cut_windows(*text_buffer(pa.array(texts, pa.string())))
-    y = np.searchsorted(languages, labels)[owner]
+    y = np.searchsorted(languages, labels)
     chosen = rng.permutation(len(x))
     chosen = chosen[np.argsort(_earlier(owner[chosen]), kind="stable")]
     chosen = chosen[_earlier(y[chosen]) < max(windows // max(len(languages), 1), 1)]
@@ -148,23 +155,46 @@ def _gradients(net: Network, x: np.ndarray, y: np.ndarray) -> list[np.ndarray]:
     return [by_byte, *by_filter, back.sum(0), hidden.T @ error, error.sum(0)]
 
 
-def train_on(docs: DataFrame, most: int = TRAINING_DOCUMENTS) -> Network:
+def some_windows(texts: pa.Array, most: list[int]) -> list[bytes]:
+    """Up to so many windows of each text, in even steps over the whole of it, in a row."""
+    windows, owner = cut_windows(*text_buffer(texts))
+    ends = np.searchsorted(owner, np.arange(len(texts) + 1))
+    return [windows[a + np.arange(min(n, b - a)) * (b - a) // max(min(n, b - a), 1)].tobytes()
+            for a, b, n in zip(ends.tolist(), ends[1:].tolist(), most)]
+
+
+def train_on(docs: DataFrame, most: int = TRAINING_DOCUMENTS, windows: int = TRAINING_WINDOWS) -> Network:
     """Train on labelled documents: columns doc_id, text and lang.  At most ``most`` of them
-    come to the driver, equally many of each language as far as it has them, and at least one;
-    a hash of doc_id picks them.  Without labelled text the network has no languages."""
+    are used, equally many of each language as far as it has them, and at least one; a hash of
+    doc_id picks them.  Tasks cut them, and only windows come to the driver: of each document up
+    to four times its even share of ``windows``, so that long texts make up for short ones.
+    Without labelled text the network has no languages."""
     labelled = docs.where("lang is not null and doc_id is not null and text <> ''").select("doc_id", "text", "lang")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return train([], [])
     each = max(most // len(counts), 1)
+
+    def by_language(value: Callable[[int], float]) -> Column:
+        return F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, value(n))))[F.col("lang")]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in by_bytes(batch):
+                found = pa.array(some_windows(rows.column("text"), rows.column("most").to_pylist()), pa.binary())
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), rows.column("lang"), found], ["doc_id", "lang", "windows"])
+
     # More than needed pass the first filter, so that each language surely has enough left.
-    shares = F.create_map(*(F.lit(x) for lang, n in counts.items() for x in (lang, (2.0 * each + 20) / n)))
     picked = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) * F.lit(2.0 ** -53)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("picked", "doc_id", "text"))
-    sample = (labelled.withColumn("picked", picked).where(F.col("picked") < shares[F.col("lang")])
-              .withColumn("place", place).where(F.col("place") <= each).select("doc_id", "text", "lang").collect())
-    sample.sort(key=lambda r: (r["doc_id"], r["text"], r["lang"]))
-    return train([r["text"] for r in sample], [r["lang"] for r in sample])
+    sample = (labelled.withColumn("picked", picked).where(F.col("picked") < by_language(lambda n: (2.0 * each + 20) / n))
+              .withColumn("place", place).where(F.col("place") <= each)
+              .withColumn("most", by_language(lambda n: -(-4 * windows // (len(counts) * min(each, n)))))
+              .select("doc_id", "text", "lang", "most").mapInArrow(cut, "doc_id long, lang string, windows binary").collect())
+    sample.sort(key=lambda r: (r["doc_id"], r["windows"], r["lang"]))
+    owner = np.repeat(np.arange(len(sample)), [len(r["windows"]) // WINDOW for r in sample])
+    x = np.frombuffer(b"".join(r["windows"] for r in sample), np.uint8).reshape(-1, WINDOW)
+    return fit(x, owner, [sample[i]["lang"] for i in owner], windows=windows)
 
 
 def predict(docs: DataFrame, net: Network, least: float = 0.0) -> DataFrame:

@@ -54,3 +54,12 @@ def test_without_labelled_text(spark, odd_docs):
         net = language.train_on(docs.withColumn("lang", F.lit(None).cast("string")))
         found = language.predict(docs, net).select("lang_pred", "score").collect()
         assert net.languages == [] and found == [("und", 0.0)] * docs.count()
+
+
+def test_windows_of_a_sample_are_few_and_from_the_whole_text():
+    texts = pa.array(["a" * 256 + "b" * 256 + "c" * 256 + "d" * 10, "short", "x" * 100_000])
+    found = language.some_windows(texts, [2, 5, 3])
+    assert [len(w) // language.WINDOW for w in found] == [2, 1, 3]
+    assert found[0] == b"a" * 256 + b"c" * 256
+    assert found[1].rstrip() == b"short"
+    assert language.some_windows(pa.array([], pa.string()), []) == []
