@@ -81,13 +81,17 @@ def find_licenses(docs: DataFrame, names: dict[str, str] | None = None, passages
     places = (docs.select("doc_id", words(F.col("text")).alias("words"))
               .select("doc_id", "words", F.explode_outer(F.sequence(F.lit(-1), F.greatest(F.size("words") - 2, F.lit(-1)))).alias("i"))
               .withColumn("hash", F.when(F.col("i") >= 0, F.xxhash64(F.col("words")[F.col("i")], F.col("words")[F.col("i") + 1]))))
+    # Found places of a template are bits of a few numbers, 64 in each: sets would be spilled with
+    # all words of their text.  A word and the sign after it take two characters at least.
+    found = [f"found_{i}" for i in range(max(map(len, [*names, *passages.values()])) // 128 + 1)]
     # The templates are a few hundred rows, whatever the documents are.
     matches = (places.join(F.broadcast(_templates(spark, names, passages)), F.col("hash") == F.col("pair"), "left")
                .where((F.col("i") < 0) | (F.col("first") == F.col("words")[F.col("i")])
                       & (F.col("second") == F.col("words")[F.col("i") + 1])))
     diagonals = (matches.groupBy("doc_id", "template", "label", "whole", "pairs", (F.col("i") - F.col("at")).alias("diagonal"))
-                 .agg(F.count(F.lit(1)).alias("votes"), F.collect_set("at").alias("places"), F.min("i").alias("start"), F.max("i").alias("stop"),
-                      F.sum(F.when(F.col("i") < 0, F.size("words"))).alias("n_words"))
+                 .agg(F.count(F.lit(1)).alias("votes"), F.min("i").alias("start"), F.max("i").alias("stop"),
+                      F.sum(F.when(F.col("i") < 0, F.size("words"))).alias("n_words"),
+                      *[F.expr(f"bit_or(if(at div 64 = {i}, shiftleft(1L, at), 0L))").alias(c) for i, c in enumerate(found)])
                  .where("whole is null or votes >= if(whole, pairs, least(pairs, {}))".format(LEAST_VOTES)))
     by_start = Window.partitionBy("doc_id", "template").orderBy("start", "diagonal")
     apart = (F.col("whole") | F.lag("diagonal").over(by_start).isNull()
@@ -95,9 +99,9 @@ def find_licenses(docs: DataFrame, names: dict[str, str] | None = None, passages
              | (F.col("start") - F.lag("stop").over(by_start) > NEAR))
     copies = (diagonals.withColumn("copy", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(by_start))
               .groupBy("doc_id", "template", "label", "whole", "pairs", "copy")
-              .agg(F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"), F.min("start").alias("start"), F.max("stop").alias("stop"),
+              .agg(*[F.bit_or(c).alias(c) for c in found], F.min("start").alias("start"), F.max("stop").alias("stop"),
                    F.sum("n_words").alias("n_words"))
-              .withColumn("share", F.size("places") / F.col("pairs"))
+              .withColumn("share", sum(F.bit_count(c) for c in found) / F.col("pairs"))
               .where(F.col("whole").isNull() | F.col("whole") | (F.col("share") >= coverage)
                      & (F.col("stop") - F.col("start") < 2 * F.col("pairs"))))
     label, name = F.col("label"), F.when(F.col("whole"), F.col("label"))

@@ -42,3 +42,11 @@ def test_edited_license_texts(spark, odd_docs):
     assert {scores[r["doc_id"]] for r in out.where("labels = ''").collect()} == {0.0}
     assert licenses.find_licenses(odd_docs).count() == odd_docs.select("doc_id").distinct().count()
     assert licenses.find_licenses(odd_docs.where("false")).count() == 0
+
+
+def test_a_long_passage_counts_each_of_its_places(spark):
+    passage = " ".join(f"w{i}" for i in range(201))
+    half = " ".join(passage.split()[:101])
+    docs = spark.createDataFrame([(1, passage), (2, half), (3, half + " " + half)], "doc_id long, text string")
+    found = {r["doc_id"]: (r["labels"], r["score"]) for r in licenses.find_licenses(docs, {}, {"long": passage}, coverage=0.4).collect()}
+    assert found == {1: ("long", 1.0), 2: ("long", 0.5), 3: ("long", 0.5)}
