@@ -29,6 +29,16 @@ def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, base_dir, name) for name in names]
 
 
+def stream_table(spark: SparkSession, folder: str, name: str, file_glob: str, files_at_once: int | None = None) -> DataFrame:
+    """Read the entries of ``folder`` that match ``file_glob`` as a stream with the declared schema
+    of a table.  An entry is one Parquet file or, as Spark writes tables, a folder of them."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_at_once:
+        reader = reader.option("maxFilesPerTrigger", files_at_once)
+    # In braces any name is a pattern; Spark takes a path without one for a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
+
+
 def write_table(rows: DataFrame, name: str, target: str | None = None) -> DataFrame:
     """Write ``rows`` as ``<target>/<name>.parquet`` and read them back.  ``target`` is a new
     folder, by default one under the checkpoint folder."""

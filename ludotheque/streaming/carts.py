@@ -22,8 +22,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ludotheque.functions import text as X
 from ludotheque.operators.carts import CartState
-from ludotheque.schema import CART_EVENTS, MAX_CART_UNITS
+from ludotheque.schema import MAX_CART_UNITS
 from ludotheque.session import path_exists
+from ludotheque.sources.tables import stream_table
 
 OUTPUT = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -90,10 +91,7 @@ def read_cart_event_stream(spark: SparkSession, folder: str, file_glob: str = "c
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Cart actions as a stream of Parquet files in ``folder`` with the
     declared schema."""
-    reader = spark.readStream.schema(CART_EVENTS).option("pathGlobFilter", file_glob)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return stream_table(spark, folder, "cart_events", file_glob, max_files_per_trigger)
 
 
 def _sink(out_dir: str):

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from ludotheque.operators.commands import ACCEPTED, CommandRun, apply_commands, close_lines, with_stock
 from ludotheque.schema import SCHEMAS
 from ludotheque.session import path_exists
-from ludotheque.sources.tables import read_table
+from ludotheque.sources.tables import read_table, stream_table
 
 #: What a micro-batch adds to each part of the state.
 PARTS = {
@@ -70,10 +70,7 @@ def run_rental_stream(spark: SparkSession, snapshot_dir: str, folder: str, state
                       file_glob: str = "rental_commands*", files_at_once: int | None = None) -> None:
     """Apply every command file available now, then stop; another run with the same checkpoint
     goes on with new files."""
-    reader = spark.readStream.schema(SCHEMAS["rental_commands"]).option("pathGlobFilter", file_glob)
-    if files_at_once:
-        reader = reader.option("maxFilesPerTrigger", files_at_once)
-    query = (reader.parquet(folder).writeStream
+    query = (stream_table(spark, folder, "rental_commands", file_glob, files_at_once).writeStream
              .foreachBatch(lambda batch, batch_id: apply_batch(spark, snapshot_dir, state_dir, batch, batch_id) and None)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()

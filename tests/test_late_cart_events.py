@@ -40,3 +40,14 @@ def test_an_event_behind_its_cart(spark):
         pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), os.path.join(inbox, f"cart_events_{i}.parquet"))
         carts.run_late_events(spark, inbox, os.path.join(run, "out"), os.path.join(run, "checkpoint"))
     assert [(r["seq"], r["action"], r["late_rows"]) for r in carts.late_rows(spark, os.path.join(run, "out")).collect()] == [(4, "clear", 2)]
+
+
+def test_tables_in_folders_of_part_files(spark):
+    base = tempfile.mkdtemp(prefix="late-events-test-")
+    table = os.path.join(base, "cart_events.parquet")
+    os.makedirs(table)
+    schema = pa.schema([("seq", pa.int64()), ("cart_id", pa.int64()), ("action", pa.string())])
+    for i, rows in enumerate([[(1, 1, "clear"), (2, 2, "clear")], [(2, 2, "clear"), (3, 1, "clear")]]):
+        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, r)) for r in rows], schema), os.path.join(table, f"part-{i}.parquet"))
+    assert [(r["seq"], r["late_rows"]) for r in streams.late_cart_events(spark, base).collect()] == [(2, 1)]
+    assert {(r["cart_id"], r["last_seq"]) for r in streams.cart_stream(spark, base).collect()} == {(1, 3), (2, 2)}
