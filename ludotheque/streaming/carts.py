@@ -1,9 +1,9 @@
 """Live carts: every cart's units and total kept current as actions stream in.
 
-Cart actions are read as a stream, grouped by cart, and applied in seq order
-within each micro-batch by ``applyInPandasWithState`` with the same rules as
-the batch replay (``CartState``).  The state per cart is its items (at most
-five units) and the largest seq applied; an event at or below that seq is late:
+Cart actions are read as a stream and applied in seq order within each
+micro-batch by ``applyInPandasWithState``, many carts at a time, with the same
+rules as the batch replay (``CartState``).  The state per cart is its items (at
+most five units) and the largest seq applied; an event at or below that seq is late:
 it is not applied and goes to a side output.  The sink writes each
 micro-batch's updated carts and late events to a partition named by the batch
 id, replacing it whole, so a batch replayed after a restart leaves the same
@@ -35,55 +35,63 @@ OUTPUT = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("action", T.StringType()),
 ])
-STATE = T.StructType([
-    T.StructField("items", T.StringType()),
-    T.StructField("last_seq", T.LongType()),
-])
-
-
-def _apply_cart_events(key, frames, state):
-    """Apply one micro-batch of a cart's events to its stored state."""
-    (cart_id,) = key
-    items, last_seq = {}, None
-    if state.exists:
-        stored, last_seq = state.get
-        items = {(None if k == "null" else int(k)): v for k, v in json.loads(stored).items()}
-    cart = CartState(MAX_CART_UNITS, items)
-    frames = list(frames)
-    events = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    cols = {c: events[c].tolist() for c in ("seq", "action", "game_id", "name", "price", "stock")}
-    late_seq, late_action = [], []
-    for i in sorted(range(len(cols["seq"])), key=cols["seq"].__getitem__):
-        seq, action = cols["seq"][i], cols["action"][i]
+STATE = T.StructType([T.StructField("carts", T.StringType())])
+#: Carts share this many states.  A call of Python takes milliseconds, so it serves many carts.  The
+#: number is part of a stream's checkpoint.
+CART_GROUPS = 2048
+
+
+def _apply_cart_events(_, frames, state):
+    """Apply one micro-batch of a group of carts to their stored state: for each cart its
+    largest seq and its items."""
+    stored = {cart_id: (last_seq, items) for cart_id, last_seq, items in json.loads(state.get[0])} if state.exists else {}
+    names = ("seq", "cart_id", "no_cart", "action", "game_id", "no_game", "name", "price", "stock")
+    cols = {c: [] for c in names}
+    for frame in frames:
+        for c in names:
+            cols[c] += frame[c].tolist()
+    carts, applied = {}, {}
+    late_cart, late_seq, late_action = [], [], []
+    rows = list(zip(*cols.values()))
+    for i in sorted(range(len(rows)), key=cols["seq"].__getitem__):
+        seq, cart_id, no_cart, action, gid, no_game, name, price, stock = rows[i]
+        cart_id = None if no_cart else cart_id
+        cart = carts.get(cart_id)
+        if cart is None:
+            applied[cart_id], items = stored.get(cart_id, (None, []))
+            cart = carts[cart_id] = CartState(MAX_CART_UNITS, {game: item for game, *item in items})
+        last_seq = applied[cart_id]
         if last_seq is not None and seq <= last_seq:
+            late_cart.append(cart_id)
             late_seq.append(seq)
             late_action.append(action)
             continue
-        gid, stock, price = cols["game_id"][i], cols["stock"][i], cols["price"][i]
-        gid = None if gid is None or gid != gid else int(gid)
         stock = None if stock is None or stock != stock else int(stock)
-        price = None if price is None or price != price else float(price)
-        cart.apply(action, gid, cols["name"][i], price, stock)
-        last_seq = seq
-    state.update((json.dumps({("null" if k is None else str(k)): v for k, v in cart.items.items()}),
-                  last_seq))
-    n_late = len(late_seq)
+        price = None if price is None or price != price else price
+        cart.apply(action, None if no_game else gid, name, price, stock)
+        applied[cart_id] = seq
+    stored |= {cart_id: (applied[cart_id], [(game, *item) for game, item in cart.items.items()]) for cart_id, cart in carts.items()}
+    state.update((json.dumps([(cart_id, *kept) for cart_id, kept in stored.items()]),))
+    n, n_late = len(carts), len(late_seq)
     yield pd.DataFrame({
-        "kind": ["cart"] + ["late"] * n_late,
-        "cart_id": [cart_id] * (n_late + 1),
-        "units": pd.array([cart.units] + [None] * n_late, dtype="Int32"),
-        "total": [float(cart.total())] + [None] * n_late,
-        "last_seq": pd.array([last_seq] + [None] * n_late, dtype="Int64"),
-        "seq": pd.array([None] + late_seq, dtype="Int64"),
-        "action": [None] + late_action,
+        "kind": ["cart"] * n + ["late"] * n_late,
+        "cart_id": pd.array([*carts, *late_cart], dtype="Int64"),
+        "units": pd.array([cart.units for cart in carts.values()] + [None] * n_late, dtype="Int32"),
+        "total": [float(cart.total()) for cart in carts.values()] + [None] * n_late,
+        "last_seq": pd.array([*applied.values()] + [None] * n_late, dtype="Int64"),
+        "seq": pd.array([None] * n + late_seq, dtype="Int64"),
+        "action": [None] * n + late_action,
     })
 
 
 def cart_updates(events: DataFrame) -> DataFrame:
     """The stateful stream of cart updates and late events."""
-    normalized = events.select("seq", "cart_id", "game_id", "name", "price", "stock",
-                               F.lower(X.utrim(F.col("action"))).alias("action"))
-    return normalized.groupBy("cart_id").applyInPandasWithState(
+    # Pandas would turn whole numbers with nulls among them into floats.
+    whole = [F.coalesce(c, F.lit(0)).alias(c) for c in ("cart_id", "game_id")]
+    normalized = events.select("seq", *whole, F.isnull("cart_id").alias("no_cart"), F.isnull("game_id").alias("no_game"),
+                               "name", "price", "stock", F.lower(X.utrim(F.col("action"))).alias("action"),
+                               F.pmod(F.hash("cart_id"), F.lit(CART_GROUPS)).alias("cart_group"))
+    return normalized.groupBy("cart_group").applyInPandasWithState(
         _apply_cart_events, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout)
 
 
