@@ -73,6 +73,12 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` as a side of joins that are always shuffled.  Spark would send a table below the
+    broadcast limit through its driver, again for every join of every round."""
+    return df.hint("merge")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Spark can reach."""
     jvm = spark.sparkContext._jvm
