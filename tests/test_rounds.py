@@ -1,9 +1,11 @@
-"""Rents that wait for the stock of others: later rounds read only what changed."""
+"""Rents that wait for the stock of others: later rounds read only what changed, and no table that
+grows with the shop goes through Spark's driver."""
 
 import glob
 import os
 from datetime import date
 
+from ludotheque.operators import renting as RN
 from ludotheque.operators.commands import apply_commands
 from ludotheque.schema import SCHEMAS
 from ludotheque.session import checkpoint_dir
@@ -31,3 +33,10 @@ def test_later_rounds_fold_only_changed_members(spark):
     (rounds,) = set(glob.glob(pattern)) - before
     sizes = {r["round"]: r["count"] for r in spark.read.parquet(os.path.join(rounds, "decided")).groupBy("round").count().collect()}
     assert sizes == {1: 41, 2: 2, 3: 1}
+
+
+def test_requests_meet_the_shop_without_broadcasts(spark):
+    requests = spark.createDataFrame([(1, 1, 1, 1, DAY)], SCHEMAS["rent_requests"])
+    context = RN._snapshot_context(*shop(spark, 3), RN.prepare_requests(RN.rent_requests_frame(requests)))
+    assert "BroadcastExchange" not in context._jdf.queryExecution().executedPlan().toString()
+    assert context.count() == 1
