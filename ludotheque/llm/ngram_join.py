@@ -8,7 +8,8 @@ its parts.  A signature is what a set has in two parts of a group; similar sets
 Similar sets share several signatures, so one or two in common are mostly chance.  A set is
 first compared with the one partner that it shares most signatures with.  That joins groups of near copies,
 however large, by one comparison for each set.  After that only sets of different groups are
-compared, where they share enough signatures.  Sketches rule most of these pairs out: the bits
+compared, where they share enough signatures.  Sets with many elements that no other has are
+similar to none and drop out.  Sketches rule most of the other pairs out, before these become rows: the bits
 in which the sketches of two sets differ are never more than the elements in which the sets do.
 """
 
@@ -31,7 +32,7 @@ from ludotheque.session import materialize
 
 #: Each band of sizes ends at so many times its start.
 BAND = 1.3
-#: Sets that share a signature give pairs if they are so many at most, else they are compared in blocks.
+#: Sets that share a signature stay together if they are so many at most, else they are cut into blocks.
 SMALL_GROUP = 64
 #: Sets in a block.
 BLOCK_ROWS = 1024
@@ -170,19 +171,15 @@ def similar_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Dat
             .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _sorted(rows: DataFrame) -> DataFrame:
-    return rows.repartition("signature").sortWithinPartitions("signature", "name")
-
-
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Sorted rows in parts that are cut between signatures."""
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Rows sorted by ``key`` in parts that are cut between its values."""
     held = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        own = batch.column("signature").to_numpy()
+        own = batch.column(key).to_numpy()
         cut = int(np.searchsorted(own, own[-1]))
-        if held and (cut or held[-1].column("signature")[-1] != batch.column("signature")[0]):
+        if held and (cut or held[-1].column(key)[-1] != batch.column(key)[0]):
             yield pa.Table.from_batches([*held, batch.slice(0, cut)])
             held = []
         elif cut:
@@ -229,13 +226,6 @@ def _elements(texts: DataFrame, names: DataFrame, width: int) -> DataFrame:
         collect, "name long, size long, sketch binary, elements array<long>")
 
 
-def _both(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    """Pairs of names (a, b) with some columns of both sets, as a_size and so on."""
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("name").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
-    return pairs
-
-
 def _similar(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
     """Those of the pairs (a, b) whose sets reach the similarity, by all their elements."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -246,71 +236,78 @@ def _similar(pairs: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
                               for i in range(rows.num_rows)], np.int64)
             yield rows.select(["a", "b"]).filter(pa.array(100 * inner >= percent * (sizes - inner)))
 
-    return _both(pairs, elements, "elements").mapInArrow(compare, "a long, b long")
+    for side in "ab":
+        pairs = pairs.join(elements.select(F.col("name").alias(side), F.col("elements").alias(f"{side}_elements")), side)
+    return pairs.mapInArrow(compare, "a long, b long")
 
 
 def _apart(met: DataFrame, groups: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets (a, b) that may be similar and are not in one of the ``groups`` yet.
 
-    Few sets at a signature give pairs, which have to share as many signatures as similar sets
-    do.  More sets are cut into blocks, and tasks compare the sketches of two blocks."""
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
-            signature, name, need, group = (table.column(c).to_numpy() for c in ("signature", "name", "need", "group"))
-            starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
-            many = np.repeat(np.diff(np.append(starts, len(name))), np.diff(np.append(starts, len(name))))
-            mixed_up = np.repeat(np.maximum.reduceat(group, starts) != np.minimum.reduceat(group, starts), np.diff(np.append(starts, len(name))))
-            for step in range(1, SMALL_GROUP):
-                a = np.flatnonzero(mixed_up[:-step] & (many[:-step] <= SMALL_GROUP) & (signature[:-step] == signature[step:]) & (group[:-step] != group[step:]))
-                if len(a):
-                    yield rows(name[a], name[a + step], np.minimum(need[a], need[a + step]), None, None, None)
-            large = np.flatnonzero(mixed_up & (many > SMALL_GROUP))
-            if len(large):
-                yield rows(name[large], None, None, signature[large], group[large], many[large])
-
-    def rows(a: np.ndarray, *others: np.ndarray | None) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.nulls(len(a), pa.int64()) if x is None else _ints(x) for x in (a, *others)],
-                                          ["a", "b", "need", "signature", "group", "many"])
-
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = batch.column("a_size").to_numpy() + batch.column("b_size").to_numpy()
-            both = zip(batch.column("a_sketch").to_pylist(), batch.column("b_sketch").to_pylist(), sizes)
-            may = [bool(may_link(np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8), n, percent)) for a, b, n in both]
-            yield batch.select(["a", "b"]).filter(pa.array(may, pa.bool_()))
-
+    Sets that can't be similar to any other are left out.  Tasks compare the sketches of those
+    that share a signature, if many in pairs of blocks.  Only pairs that sketches leave open
+    become rows; they have to share as many signatures as similar sets do."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unit, held = None, []
-        for batch in batches:
-            for row in batch.to_pylist():
-                key = row["signature"], row["left"], row["right"]
-                if key != unit:
-                    yield from settle(held)
-                    unit, held = key, []
-                held.append(row)
-        yield from settle(held)
-
-    def settle(held: list[dict]) -> Iterator[pa.RecordBatch]:
-        if len(held) < 2:
-            return
-        short = min(len(row["sketch"]) for row in held)
-        bits = np.stack([np.bitwise_xor.reduce(np.frombuffer(row["sketch"], np.uint8).reshape(-1, short), axis=0) for row in held])
-        name, size, group, block = (np.array([row[c] for row in held]) for c in ("name", "size", "group", "block"))
-        one = held[0]["left"] == held[0]["right"]
-        for i in range(len(held)):
-            other = np.flatnonzero((group != group[i]) & ((name > name[i]) if one else (block > block[i])))
-            other = other[may_link(bits[i], bits[other], size[i] + size[other], percent)]
-            if len(other):
-                yield pa.RecordBatch.from_arrays([_ints(np.full(len(other), name[i])), _ints(name[other])], ["a", "b"])
+        for table in _whole_groups(batches, "unit"):
+            unit, group, name, need, size, block, one = (table.column(c).to_numpy() for c in ("unit", "group", "name", "need", "size", "block", "one"))
+            starts = np.flatnonzero(np.append(True, unit[1:] != unit[:-1]))
+            rows = np.diff(np.append(starts, len(unit)))
+            ends = np.repeat(starts + rows, rows)
+            cuts = np.flatnonzero(np.append((unit[1:] != unit[:-1]) | (group[1:] != group[:-1]), True)) + 1
+            following = np.repeat(cuts, np.diff(cuts, prepend=0))
+            sketches = table.column("sketch").to_pylist()
+            lengths = np.array([len(x) for x in sketches])
+            short = np.repeat(np.minimum.reduceat(lengths, starts), rows)
+            for length in np.unique(short):
+                a = np.flatnonzero(short == length)
+                bits, at = _folded([sketches[i] for i in a], length), np.cumsum(short == length) - 1
+                b = following[a]
+                while len(a := a[inside := b < ends[a]]):
+                    b = b[inside]
+                    met_here = one[a] | (block[a] != block[b])
+                    x, y = a[met_here], b[met_here]
+                    may = may_link(bits[at[x]], bits[at[y]], size[x] + size[y], percent)
+                    if may.any():
+                        x, y = x[may], y[may]
+                        yield pa.RecordBatch.from_arrays([_ints(name[x]), _ints(name[y]), _ints(np.minimum(need[x], need[y]))], ["a", "b", "need"])
+                    b = b + 1
 
     placed = met.join(groups, met["name"] == groups["node"], "left").select("signature", "name", "need", F.coalesce("component", "name").alias("group"))
-    found = materialize(_sorted(placed).mapInArrow(split, "a long, b long, need long, signature long, group long, many long"), "open-groups")
-    few = found.where("b is not null").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.min("need").alias("need")).where("shared >= need")
-    few = _both(few.select("a", "b"), elements, "size", "sketch").mapInArrow(prune, "a long, b long")
-    blocks = F.ceil(F.col("many") / BLOCK_ROWS)
-    large = (found.where("b is null").join(elements, F.col("a") == F.col("name"))
+    found = _with_partners(materialize(_several_groups(placed), "open-groups"), elements, percent)
+    blocks = F.when(F.col("many") > SMALL_GROUP, F.ceil(F.col("many") / BLOCK_ROWS)).otherwise(F.lit(1).cast("long"))
+    pairs = (found.join(elements.select("name", "sketch"), "name")
              .withColumn("block", F.pmod(F.xxhash64("name"), blocks))
-             .select("signature", "group", "name", "size", "sketch", "block", F.inline(block_pairs(F.col("block"), blocks)))
-             .repartition("signature", "left", "right").sortWithinPartitions("signature", "left", "right")
-             .mapInArrow(compare, "a long, b long"))
-    return few.unionAll(large).distinct()
+             .select("signature", "group", "name", "need", "size", "sketch", "block", F.inline(block_pairs(F.col("block"), blocks)))
+             .select(F.xxhash64("signature", "left", "right").alias("unit"), "group", "name", "need", "size", "sketch", "block",
+                     (F.col("left") == F.col("right")).alias("one"))
+             .repartition("unit").sortWithinPartitions("unit", "group")
+             .mapInArrow(compare, "a long, b long, need long"))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"), F.min("need").alias("need")).where("shared >= need").select("a", "b")
+
+
+def _folded(sketches: list[bytes], length: int) -> np.ndarray:
+    """Sketches of at least ``length`` bytes, each folded to that length, as rows of 64-bit numbers."""
+    return np.stack([np.bitwise_xor.reduce(np.frombuffer(x, np.uint64).reshape(-1, length // 8), axis=0) for x in sketches])
+
+
+def _several_groups(placed: DataFrame) -> DataFrame:
+    """The rows at signatures where sets of different groups meet, with the number of sets there."""
+    all_at = Window.partitionBy("signature")
+    return (placed.select("*", F.min("group").over(all_at).alias("least"), F.max("group").over(all_at).alias("most"),
+                          F.count(F.lit(1)).over(all_at).alias("many"))
+            .where("least < most").drop("least", "most"))
+
+
+def _with_partners(found: DataFrame, elements: DataFrame, percent: int) -> DataFrame:
+    """Without sets that have too many elements of their own to be similar to any other.
+
+    What no other set has is in no intersection.  The rest of a set limits how large a similar
+    one can be; where all sets at a signature are larger, the set has no partner there."""
+    sets = elements.join(found.select("name").distinct(), "name")
+    alone = (sets.select("name", F.explode("elements").alias("element")).groupBy("element")
+             .agg(F.min("name").alias("name"), F.count(F.lit(1)).alias("sets")).where("sets = 1").groupBy("name").agg(F.count(F.lit(1)).alias("alone")))
+    sizes = materialize(sets.select("name", "size").join(alone, "name", "left").select(
+        "name", "size", F.expr(f"(size - coalesce(alone, 0)) * {100 + percent} div {percent} - size").alias("largest")), "partner-sizes")
+    sized = found.drop("many").join(sizes, "name")
+    smallest = sized.groupBy("signature").agg(F.min("size").alias("smallest"))
+    return _several_groups(sized.join(smallest, "signature").where("smallest <= largest"))

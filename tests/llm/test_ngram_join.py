@@ -114,6 +114,27 @@ def test_texts_with_a_passage_in_common_are_hardly_compared(spark, monkeypatch):
     assert compared[0] <= 400 and compared[1] <= 40
 
 
+def test_edited_copies_that_are_not_similar_are_not_written_in_pairs(spark, monkeypatch):
+    """Each text has other words of one base replaced, too many for two to be similar."""
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(60):
+        changed = set(rng.sample(range(150), 5))
+        rows.append((i, " ".join(f"new{i}" if at in changed else word for at, word in enumerate(base))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    written, materialize = {}, ngram_join.materialize
+
+    def counted(df, name):
+        table = materialize(df, name)
+        written[name] = table.count()
+        return table
+
+    monkeypatch.setattr(ngram_join, "materialize", counted)
+    assert result(ngram_join.similar_documents(docs)) == expected(rows, 5, 80)
+    assert 0 < written["open-groups"] <= written["shared-signatures"]
+
+
 def test_odd_texts(spark, odd_docs):
     rows = [(r["doc_id"], r["text"]) for r in odd_docs.where("doc_id is not null").collect()]
     found = ngram_join.similar_documents(odd_docs)
