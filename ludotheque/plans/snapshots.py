next_snapshot: count old rows while they are written

Symptom: next_snapshot read each old table again after writing it, only to count its rows and the changed ones.
Evidence: each count repeated the removal of repeated rows, and for rental lines and games also the joins with their changes.
Fix: the counts are taken as the rows are written. Totals still come from the written tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2418 -> 1628 s, shuffle 6.36 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 5.72 -> 3.34 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 751 -> 751 MB; at 6 GB of input CPU 10758 -> 7237 s, shuffle 66.81 -> 43.53 GB, spill 0.00 -> 0.00 GB, read 40.54 -> 21.02 GB, longest task 44 -> 52 s, peak JVM execution memory of a task 1511 -> 1511 MB; with hot keys, at 1 GB of input CPU 2182 -> 1524 s, shuffle 5.99 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 2.91 GB, longest task 50 -> 11 s, peak JVM execution memory of a task 751 -> 751 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ludotheque.operators import workflows as W
@@ -43,10 +43,12 @@ def next_snapshot(spark: SparkSession, base_dir: str, target: str | None = None)
     version = uuid.uuid4().hex
     reports = []
     for name in SHOP_TABLES:
-        rows = final[name].drop("_before")
+        # Old rows are counted while they are written; the joins and the distinct run once for each table.
+        differs = ~F.col("_before").eqNullSafe(F.col(changed[name])) if name in changed else F.lit(False)
+        counts = Observation()
+        rows = final[name].observe(counts, F.count(F.lit(1)).alias("before"), F.count_if(differs).alias("differ")).drop("_before")
         written = write_table(rows.unionByName(new[name]) if name in new else rows, name, f"{target}/{version}")
-        before = old[name].count()
-        differ = final[name].where(~F.col("_before").eqNullSafe(F.col(changed[name]))).count() if name in changed else 0
+        before, differ = counts.get["before"], counts.get["differ"]
         total = F.sum(TOTALS[name]).cast("double") if name in TOTALS else F.lit(None).cast("double")
         after = F.count(F.lit(1))
         reports.append(written.agg(after.alias("rows_after"), total.alias("total")).select(

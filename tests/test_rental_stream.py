@@ -3,12 +3,14 @@ micro-batches with a restart, and as part of the month-end run."""
 
 import os
 import tempfile
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from ludotheque.operators.commands import apply_commands
 from ludotheque.plans import snapshots
+from ludotheque.schema import SCHEMAS
 from ludotheque.sources.tables import read_table
 from ludotheque.streaming import rentals as RS
 from tests.models import command_serial
@@ -81,3 +83,22 @@ def test_next_snapshot_and_a_rerun(spark, data_root, folder):
     again = {r["table_name"]: r for r in snapshots.next_snapshot(spark, base, target).collect()}
     assert again == report
     assert {name: sorted(map(str, df.collect())) for name, df in snapshots.current_snapshot(spark, target).items()} == tables
+
+
+def test_next_snapshot_counts_old_rows_while_it_writes_them(spark, monkeypatch):
+    day = date(2024, 7, 1)
+    line = (10, 1, 1, 2, 4.0, day, day, None)
+    rows = {"users": [(1, "a", "b", "a@x", day, "h", True), (2, None, None, None, None, "h", None)],
+            "games": [(1, "One", "Console", 2.0, 3), (2, None, None, None, None)],
+            "rentals": [(10, 1), (11, None)],
+            # The first line is there twice; a line of no rental and one that is back already stay as they are.
+            "rental_lines": [line, line, (None, 1, 1, 2, 4.0, day, day, None), (11, 2, 1, 2, None, day, day, day)],
+            "invoices": [(5, 10, day, 4.0), (6, None, None, None)], "payments": [], "registrations": [], "payment_requests": [],
+            "rental_commands": [(1, "return", None, 1, None, 10, None, None, day)]}
+    base = tempfile.mkdtemp(prefix="counted-snapshot-test-")
+    for name, values in rows.items():
+        spark.createDataFrame(values, SCHEMAS[name]).write.parquet(f"{base}/{name}.parquet")
+    monkeypatch.setattr(type(spark.range(1)), "count", lambda self: pytest.fail("a table was read again to count it"))
+    report = {r["table_name"]: tuple(r)[1:] for r in snapshots.next_snapshot(spark, base).collect()}
+    assert report == {"users": (2, 0, 0, 2, None), "games": (2, 0, 1, 2, 4.0), "rentals": (2, 0, 0, 2, None),
+                      "rental_lines": (3, 0, 1, 3, 8.0), "invoices": (2, 0, 0, 2, 4.0), "payments": (0, 0, 0, 0, None)}
