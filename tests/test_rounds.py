@@ -35,6 +35,26 @@ def test_later_rounds_fold_only_changed_members(spark):
     assert sizes == {1: 41, 2: 2, 3: 1}
 
 
+def test_only_rentals_in_play_are_folded(spark):
+    # Rental 10 is back, 11 has one of two lines open, 12 is back but named by a return, 13 is of a member without commands.
+    line = lambda rental, game, back: (rental, game, 1, 2, 4.0, DAY, DAY, back)
+    users, games, _, _, invoices = shop(spark, 2)
+    rentals = spark.createDataFrame([(10, 1), (11, 1), (12, 1), (13, 2), (14, None)], SCHEMAS["rentals"])
+    lines = [line(10, 1, DAY), line(11, 2, DAY), line(11, 3, None), line(11, 3, None), line(12, 1, DAY), line(13, 1, None), line(None, 1, None),
+             line(14, 2, None)]
+    commands = [(1, "rent", 1, 2, 1, None, None, None, DAY), (2, "return", None, None, None, 12, None, "u1@x", DAY),
+                (3, "rent", 1, 1, 4, None, None, None, DAY), (4, "return", None, 2, None, 14, None, None, DAY), (5, "return", None, 2, None, 99, None, None, DAY)]
+    pattern = f"{checkpoint_dir(spark).removeprefix('file:')}/account-lines-*"
+    before = set(glob.glob(pattern))
+    run = apply_commands(users, games, rentals, spark.createDataFrame(lines, SCHEMAS["rental_lines"]), invoices,
+                         spark.createDataFrame(commands, SCHEMAS["rental_commands"]))
+    # The rental that is open since today takes no second line of the same game.
+    assert {r["seq"]: r["outcome"] for r in run.outcomes.collect()} == {
+        1: "DUPLICATE_LINE", 2: "NOT_FOUND_OR_NOT_OWNER", 3: "INSUFFICIENT_STOCK", 4: "ACCEPTED", 5: "NO_OPEN_LINE"}
+    (stored,) = set(glob.glob(pattern)) - before
+    assert sorted((r["rental_id"], r["game_id"]) for r in spark.read.parquet(stored).collect()) == [(11, 2), (11, 3), (12, 1), (14, 2)]
+
+
 def test_requests_meet_the_shop_without_broadcasts(spark):
     requests = spark.createDataFrame([(1, 1, 1, 1, DAY)], SCHEMAS["rent_requests"])
     context = RN._snapshot_context(*shop(spark, 3), RN.prepare_requests(RN.rent_requests_frame(requests)))
