load_shop_snapshot: shuffle only key columns to find shared keys and missing parents

Symptom: load_shop_snapshot shuffled every whole row once for each key and each reference it checks.
Evidence: the removal of repeated rows ran again for each unique key, and each join sorted the whole table by another key, though few rows break a rule.
Fix: rows without repeats are written once. Shared keys and missing parents are found from the key columns, and rows meet them by broadcast as long as the planner finds them small enough.
Effect: at 1 GB of input CPU 914 -> 758 s, shuffle 4.08 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 1.39 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 830 -> 214 MB; at 6 GB of input CPU 3010 -> 2540 s, shuffle 27.62 -> 9.68 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 8.28 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 872 -> 797 MB; with hot keys, at 1 GB of input CPU 859 -> 776 s, shuffle 4.00 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.96 -> 1.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 831 -> 259 MB.

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ludotheque.functions import text as X
 from ludotheque.schema import BANKS, CATEGORIES, SCHEMAS, SHOP_TABLES
+from ludotheque.session import materialize
 from ludotheque.sources.tables import Shop
 
 # (table, key name, key columns, text columns among them)
@@ -195,9 +196,13 @@ def classify_rows(table: str, rows: DataFrame, parents: dict[str, DataFrame]) ->
     """Distinct rows of ``table`` with ``reason``: null for a row the shop's
     database would accept, else the first rule it breaks (a domain rule, a
     key value shared with another distinct row, or a reference to a parent
-    row missing from ``parents``, the already loaded parent tables)."""
+    row missing from ``parents``, the already loaded parent tables).
+
+    Shared keys and missing parents are found from the key columns alone and
+    written first.  So the planner knows how many there are, and shuffles whole
+    rows to meet them only where they are too many to broadcast."""
     cols = rows.columns
-    d = rows.distinct()
+    d = distinct = materialize(rows.distinct(), "distinct-rows")
     v = domain_violations(table)
     d = d.withColumn("_domain", F.when(F.size(v) > 0, F.concat(v[0]["rule"], F.lit(":"),
                                                                 v[0]["column_name"])))
@@ -206,10 +211,11 @@ def classify_rows(table: str, rows: DataFrame, parents: dict[str, DataFrame]) ->
         flag = f"_dup{i}"
         keys = _key_exprs(kcols, text_cols)
         knames = [f"_k{j}" for j in range(len(kcols))]
-        shared = (d.filter(F.forall(F.array(*[F.col(c).isNotNull() for c in kcols]), lambda b: b))
+        shared = (distinct.filter(F.forall(F.array(*[F.col(c).isNotNull() for c in kcols]), lambda b: b))
                   .select(*keys).groupBy(*knames).count().filter("count > 1")
                   .select(*[F.col(k).alias(f"{flag}_{k}") for k in knames],
                           F.lit(f"DUPLICATE_KEY:{name}").alias(flag)))
+        shared = materialize(shared, "shared-keys")
         cond = None
         for j, k in enumerate(keys):
             c = k == F.col(f"{flag}_{knames[j]}")
@@ -218,11 +224,10 @@ def classify_rows(table: str, rows: DataFrame, parents: dict[str, DataFrame]) ->
         reasons.append(F.col(flag))
     for i, (_c, name, col, parent, pcol) in enumerate(f for f in FOREIGN_KEYS if f[0] == table):
         flag = f"_fk{i}"
-        keys = parents[parent].select(F.col(pcol).alias(f"{flag}_p")).distinct()
-        d = (d.join(keys, F.col(col) == F.col(f"{flag}_p"), "left")
-             .withColumn(flag, F.when(F.col(col).isNotNull() & F.col(f"{flag}_p").isNull(),
-                                      F.lit(f"FOREIGN_KEY:{name}")))
-             .drop(f"{flag}_p"))
+        known = parents[parent].select(F.col(pcol).alias(f"{flag}_p"))
+        missing = (distinct.select(F.col(col).alias(f"{flag}_p")).filter(F.col(f"{flag}_p").isNotNull()).distinct()
+                   .join(known, f"{flag}_p", "left_anti").withColumn(flag, F.lit(f"FOREIGN_KEY:{name}")))
+        d = d.join(materialize(missing, "missing-parents"), F.col(col) == F.col(f"{flag}_p"), "left").drop(f"{flag}_p")
         reasons.append(F.col(flag))
     return d.select(*cols, F.coalesce(*reasons).alias("reason"))
 

@@ -94,3 +94,20 @@ def test_deletes_write_what_stays(spark, data_root, tmp_path):
         before, after = ([spark.read.parquet(f"{folder}/{t}.parquet").count() for t in tables]
                          for folder in (base, tmp_path / taken))
         assert [b - a for b, a in zip(before, after)] == [len(gone), sum(r[taken] for r in report)]
+
+
+def test_whole_rows_meet_few_bad_keys_without_a_shuffle(spark):
+    from ludotheque.operators import quality as Q
+
+    row = lambda rental, game, quantity: (rental, game, quantity, 2, 4.0, None, None, None)
+    # (10, 1) is there twice with different quantities, (10, 2) twice exactly, 11 and game 9 are unknown.
+    lines = spark.createDataFrame([row(10, 1, 1), row(10, 1, None), row(10, 2, 1), row(10, 2, 1), row(11, 1, 1), row(10, 9, 1),
+                                   row(None, 1, 1), row(None, 1, 2)], SCHEMAS["rental_lines"])
+    parents = {"rentals": spark.createDataFrame([(10, 1), (None, 1)], SCHEMAS["rentals"]),
+               "games": spark.createDataFrame([(1, "A", "Console", 1.0, 1), (2, "B", "Console", 1.0, 1)], SCHEMAS["games"])}
+    found = Q.classify_rows("rental_lines", lines, parents)
+    twice, orphan = "DUPLICATE_KEY:rental_lines.rental_id_game_id", "FOREIGN_KEY:rental_lines."
+    assert sorted((r["rental_id"] or 0, r["game_id"], r["quantity"] or 0, r["reason"]) for r in found.collect()) == [
+        (0, 1, 1, "NOT_NULL:rental_id"), (0, 1, 2, "NOT_NULL:rental_id"), (10, 1, 0, twice), (10, 1, 1, twice), (10, 2, 1, None),
+        (10, 9, 1, f"{orphan}game_id"), (11, 1, 1, f"{orphan}rental_id")]
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
